@@ -58,17 +58,19 @@ def parse_variant(text: Column) -> Column:
 
 
 def json_kind(v: Column, path: str | None = None) -> Column:
-    """JSON type of the whole variant or of one field.
+    """JSON type of the whole variant or of one field: STRING, BIGINT, DECIMAL,
+    DOUBLE, BOOLEAN, ARRAY, OBJECT or VOID (JSON null); null when absent.
 
-    One of STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, ARRAY, OBJECT, VOID (JSON null),
-    NONFINITE (a bare NaN / Infinity), or null when the field is absent.
+    A bare NaN / Infinity shows as a STRING starting with the marker, see
+    is_bare_non_finite.
     """
     node = v if path is None else F.variant_get(v, path, "variant")
-    kind = F.regexp_extract(F.schema_of_variant(node), r"^([A-Z]+)", 1)
-    as_text = F.try_variant_get(node, "$", "string")
-    return F.when(node.isNull(), F.lit(None)).when(
-        (kind == "STRING") & as_text.startswith(_BARE_MARK), F.lit("NONFINITE")
-    ).otherwise(kind)
+    return F.regexp_extract(F.schema_of_variant(node), r"^([A-Z]+)", 1)
+
+
+def is_bare_non_finite(text: Column) -> Column:
+    """True for the text of a field that held a bare NaN / Infinity token."""
+    return text.startswith(_BARE_MARK)
 
 
 def is_number_kind(kind: Column) -> Column:
@@ -77,8 +79,7 @@ def is_number_kind(kind: Column) -> Column:
 
 def field_text(v: Column, name: str) -> Column:
     """A text field: the string itself, or the JSON text of a number."""
-    raw = F.try_variant_get(v, f"$.{name}", "string")
-    return F.when(raw.startswith(_BARE_MARK), F.substring(raw, 2, 1 << 30)).otherwise(raw)
+    return F.try_variant_get(v, f"$.{name}", "string")
 
 
 def parse_event_time(text: Column) -> Column:

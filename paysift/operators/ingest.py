@@ -45,8 +45,7 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 def screen_records(records: DataFrame) -> DataFrame:
     """Every record with its parsed fields and reject_reason (null when accepted).
 
-    Records are not deduplicated here, so the caller can fold deduplication
-    into the shuffle it needs anyway.  Output columns: tx_id, kafka_ts, value,
+    Records are not deduplicated here.  Output columns: tx_id, kafka_ts, value,
     the payment columns, and reject_reason.
     """
     text = P.payload_text(F.col("value"))
@@ -68,21 +67,34 @@ def screen_records(records: DataFrame) -> DataFrame:
         *[P.json_kind(v, f"$.{name}").alias(f"_k_{name}") for name in P.PAYLOAD_FIELDS],
     )
 
-    amount_text = F.try_variant_get(v, "$.amount", "string")
-    amount = F.when(P.is_number_kind(kinds["amount"]), F.try_variant_get(v, "$.amount", "double"))
-    ts_text = F.when(kinds["timestamp"] == "STRING", F.try_variant_get(v, "$.timestamp", "string"))
-    event_ts = P.parse_event_time(ts_text)
-    texts = {name: F.when(kinds[name] == "STRING", P.field_text(v, name)).when(
-        P.is_number_kind(kinds[name]) | (kinds[name] == "NONFINITE"), P.field_text(v, name))
-        for name in P.TEXT_FIELDS}
+    # Derived fields are materialised step by step; each is referenced several
+    # times below and must not be re-inlined into every output column.
+    parsed = parsed.select(
+        "*",
+        F.try_variant_get(v, "$.amount", "string").alias("_amount_text"),
+        F.when(P.is_number_kind(kinds["amount"]), F.try_variant_get(v, "$.amount", "double")).alias("_amount"),
+        F.when(kinds["timestamp"] == "STRING", F.try_variant_get(v, "$.timestamp", "string")).alias("_ts_text"),
+        *[
+            F.when(
+                (kinds[name] == "STRING") | P.is_number_kind(kinds[name]), P.field_text(v, name)
+            ).alias(f"_t_{name}")
+            for name in P.TEXT_FIELDS
+        ],
+    ).drop("_v")
+    parsed = parsed.select("*", P.parse_event_time(F.col("_ts_text")).alias("_event_ts"))
 
     def container(kind):
         return kind.isin("BOOLEAN", "ARRAY", "OBJECT")
 
+    bare_amount = (kinds["amount"] == "STRING") & P.is_bare_non_finite(F.col("_amount_text"))
+    bare_text = F.lit(False)
+    for name in P.TEXT_FIELDS:
+        bare_text = bare_text | P.is_bare_non_finite(F.col(f"_t_{name}"))
     malformed = (
-        v.isNull()
+        F.col("_k_root").isNull()
         | (F.col("_k_root") != "OBJECT")
-        | ((kinds["amount"] == "STRING") & ~amount_text.isin(*P.NON_FINITE_TEXTS))
+        | ((kinds["amount"] == "STRING") & ~F.col("_amount_text").isin(*P.NON_FINITE_TEXTS) & ~bare_amount)
+        | F.coalesce(bare_text, F.lit(False))
         | container(kinds["amount"])
         | container(kinds["user_id"])
         | container(kinds["merchant_category"])
@@ -91,57 +103,59 @@ def screen_records(records: DataFrame) -> DataFrame:
     missing = F.lit(False)
     for name in ("user_id", "merchant_category", "location", "amount"):
         missing = missing | kinds[name].isNull() | (kinds[name] == "VOID")
-    bad_ts = event_ts.isNull()
     bad_amount = (
-        (kinds["amount"] == "NONFINITE")
-        | (kinds["amount"] == "STRING")
-        | P.cents(amount).isNull()
+        (kinds["amount"] == "STRING")
+        | P.cents(F.col("_amount")).isNull()
     )
     too_long = (
-        (F.char_length(texts["user_id"]) > C.MAX_USER_ID_CHARS)
-        | (F.char_length(texts["merchant_category"]) > C.MAX_TEXT_CHARS)
-        | (F.char_length(texts["location"]) > C.MAX_TEXT_CHARS)
+        (F.char_length("_t_user_id") > C.MAX_USER_ID_CHARS)
+        | (F.char_length("_t_merchant_category") > C.MAX_TEXT_CHARS)
+        | (F.char_length("_t_location") > C.MAX_TEXT_CHARS)
     )
     reason = (
         F.when(malformed, F.lit(C.MALFORMED_JSON))
         .when(missing, F.lit(C.MISSING_FIELD))
-        .when(bad_ts, F.lit(C.BAD_TIMESTAMP))
+        .when(F.col("_event_ts").isNull(), F.lit(C.BAD_TIMESTAMP))
         .when(bad_amount, F.lit(C.BAD_AMOUNT))
         .when(too_long, F.lit(C.TOO_LONG))
     )
-    ok = reason.isNull()
+    parsed = parsed.select("*", reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
     return parsed.select(
         "tx_id",
         "kafka_ts",
         "value",
-        F.when(ok, texts["user_id"]).alias("user_id"),
-        F.when(ok, ts_text).alias("timestamp"),
-        F.when(ok, event_ts).alias("event_ts"),
-        F.when(ok, texts["merchant_category"]).alias("merchant_category"),
-        F.when(ok, amount).alias("amount"),
-        F.when(ok, texts["location"]).alias("location"),
-        reason.alias("reject_reason"),
+        F.when(ok, F.col("_t_user_id")).alias("user_id"),
+        F.when(ok, F.col("_ts_text")).alias("timestamp"),
+        F.when(ok, F.col("_event_ts")).alias("event_ts"),
+        F.when(ok, F.col("_t_merchant_category")).alias("merchant_category"),
+        F.when(ok, F.col("_amount")).alias("amount"),
+        F.when(ok, F.col("_t_location")).alias("location"),
+        "reject_reason",
     )
 
 
-def accepted_records(records: DataFrame, with_kafka_ts: bool = False) -> DataFrame:
-    """Accepted payments, not yet deduplicated by tx_id."""
-    cols = list(PAYMENT_COLUMNS) + (["kafka_ts"] if with_kafka_ts else [])
-    return screen_records(records).filter(F.col("reject_reason").isNull()).select(*cols)
+def screen_distinct_records(records: DataFrame) -> DataFrame:
+    """screen_records with each msg_id once.
+
+    Deduplicating before any filter on reject_reason also keeps Catalyst from
+    pushing that filter below the parse and inlining the parse into it.
+    """
+    return screen_records(records).dropDuplicates(["tx_id"])
 
 
 def parse_payloads(records: DataFrame, with_kafka_ts: bool = False) -> DataFrame:
     """Accepted payments, one row per msg_id (tx_id)."""
-    return accepted_records(records, with_kafka_ts).dropDuplicates(["tx_id"])
+    cols = list(PAYMENT_COLUMNS) + (["kafka_ts"] if with_kafka_ts else [])
+    return screen_distinct_records(records).filter(F.col("reject_reason").isNull()).select(*cols)
 
 
 def rejected_payloads(records: DataFrame) -> DataFrame:
     """Quarantine: one row per rejected msg_id with the raw value and its reason."""
     return (
-        screen_records(records)
+        screen_distinct_records(records)
         .filter(F.col("reject_reason").isNotNull())
         .select(*REJECT_COLUMNS)
-        .dropDuplicates(["tx_id"])
     )
 
 
