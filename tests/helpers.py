@@ -39,3 +39,18 @@ def payment(tx_id, user, clock, category, amount, location, arrival=None):
         "location": location,
     }
     return record(tx_id, body, kafka_ts=arrival)
+
+
+def write_batch_files(spark, folder, batches):
+    """Write each list of records as one Parquet file, with increasing modification
+    times so that a file stream reads them in order, one per micro-batch."""
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    paths = []
+    for k, rows in enumerate(batches):
+        path = os.path.join(folder, f"batch_{k:05d}.parquet")
+        records_df(spark, rows).toPandas().to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_000_000 + k, 1_000_000 + k))
+        paths.append(path)
+    return paths
