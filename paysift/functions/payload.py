@@ -65,7 +65,14 @@ def json_kind(v: Column, path: str | None = None) -> Column:
     is_bare_non_finite.
     """
     node = v if path is None else F.variant_get(v, path, "variant")
-    return F.regexp_extract(F.schema_of_variant(node), r"^([A-Z]+)", 1)
+    schema = F.schema_of_variant(node)
+    # "DECIMAL(7,3)" -> "DECIMAL", "ARRAY<BIGINT>" -> "ARRAY".
+    return F.substring_index(F.substring_index(schema, "(", 1), "<", 1)
+
+
+def is_json_object(text: Column, v: Column) -> Column:
+    """Parsed JSON whose text is one object: starts with '{' and ends with '}'."""
+    return v.isNotNull() & text.rlike(r"^\s*\{")
 
 
 def is_bare_non_finite(text: Column) -> Column:

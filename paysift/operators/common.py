@@ -6,6 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than the cluster has
+    cores (e.g. one large Parquet row group), so per-row work runs in parallel.
+
+    Large inputs already come in many splits and are returned unchanged, so the
+    extra shuffle is only paid where the input is small.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
+
+
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a global aggregate to every row of df.
 

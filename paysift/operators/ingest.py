@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paysift import config as C
 from paysift.functions import payload as P
-from paysift.operators.common import with_totals
+from paysift.operators.common import spread, with_totals
 
 # Columns of an accepted payment.
 PAYMENT_COLUMNS = ("tx_id", "user_id", "timestamp", "event_ts", "merchant_category", "amount", "location")
@@ -52,7 +52,7 @@ def screen_records(records: DataFrame) -> DataFrame:
     v = F.col("_v")
     kinds = {name: F.col(f"_k_{name}") for name in P.PAYLOAD_FIELDS}
 
-    parsed = records.select(
+    parsed = spread(records).select(
         F.col("msg_id").alias("tx_id"),
         "kafka_ts",
         "value",
@@ -63,7 +63,7 @@ def screen_records(records: DataFrame) -> DataFrame:
     )
     parsed = parsed.select(
         "*",
-        P.json_kind(v).alias("_k_root"),
+        F.when(P.is_json_object(text, v), F.lit("OBJECT")).alias("_k_root"),
         *[P.json_kind(v, f"$.{name}").alias(f"_k_{name}") for name in P.PAYLOAD_FIELDS],
     )
 
@@ -171,12 +171,13 @@ def payload_field_census(records: DataFrame) -> DataFrame:
         .dropDuplicates(["msg_id"])
         .select(
             "msg_id",
+            "value",
             F.when(
                 F.col("value").isNotNull() & F.is_valid_utf8(text) & text.rlike(r"\}\s*$"),
                 P.parse_variant(text),
             ).alias("_v"),
         )
-        .filter(P.json_kind(F.col("_v")) == "OBJECT")
+        .filter(P.is_json_object(text, F.col("_v")))
     )
     total = objects.agg(F.count(F.lit(1)).alias("objects"))
     fields = (

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from paysift import config as C
 from paysift.operators import approx, backtest, disputes, ingest, profiles, rules, synthetic
-from paysift.plans.screening import classified_payments, parse_payloads, payments_with_previous
+from paysift.plans.screening import (
+    classified_payments,
+    parse_payloads,
+    parsed_payments_checkpoint,
+    payments_with_previous,
+)
 from paysift.sources import tables
 
 
 def _payments_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.parse_payloads(tables.tx_messages(spark, tables_dir), with_kafka_ts=True)
+    return parsed_payments_checkpoint(spark, tables_dir, with_kafka_ts=True)
 
 
 def alerts_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +187,7 @@ def inject_high_value(spark: SparkSession, tables_dir: str, seed: int = 42, shar
 
 def inject_travel(spark: SparkSession, tables_dir: str, seed: int = 42, share: float = 0.04) -> DataFrame:
     """Accepted payments with impossible-travel fraud injected into a seeded share."""
-    return synthetic.inject_travel(parse_payloads(spark, tables_dir), seed, share)
+    return synthetic.inject_travel(parsed_payments_checkpoint(spark, tables_dir), seed, share)
 
 
 def classify_injected(injected: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paysift import config as C
 from paysift.functions.timeutil import run_instant
 from paysift.operators import ingest, ledger, reports, rules
+from paysift.plans.screening import ensure_checkpoint_dir
 from paysift.sinks import files
 from paysift.sources import tables
 
@@ -19,13 +20,18 @@ log = logging.getLogger("paysift.ledgers")
 QUARANTINE = "quarantine"
 
 
-def screened_outcomes(records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+def screened_outcomes(
+    records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES, checkpoint: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """(routed ledger rows, rejected records) of one screening of `records`.
 
-    Both come from one parse and one deduplication of the records; Spark
-    reuses that shuffle for the two branches.
+    Both come from one parse and deduplication of the records, checkpointed to
+    the session's checkpoint folder so the branches read it instead of parsing
+    again.
     """
     distinct = ingest.screen_distinct_records(records)
+    if checkpoint:
+        distinct = distinct.checkpoint(eager=True)
     accepted = distinct.filter(F.col("reject_reason").isNull()).select(*ingest.PAYMENT_COLUMNS)
     rejected = distinct.filter(F.col("reject_reason").isNotNull()).select(*ingest.REJECT_COLUMNS)
     classified = rules.classify(rules.with_previous_event(accepted), params)
@@ -50,6 +56,7 @@ def batch_screening(
     base = files.output_base(spark, out_dir)
     run_id = run_id or files.new_run_id()
     created = F.lit(run_instant(as_of)).cast("timestamp")
+    ensure_checkpoint_dir(spark)
     routed, rejected = screened_outcomes(tables.tx_messages(spark, tables_dir), params)
     ledger_rows = routed.select(
         *ledger.LEDGER_ROW_COLUMNS, created.alias("created_at"),
@@ -113,6 +120,7 @@ def ledger_backfill_merge(
     so the window is replaced in both ledgers at once.  By default the window
     spans the re-screened payments: earliest event time to just past the latest.
     """
+    ensure_checkpoint_dir(spark)
     routed, _ = screened_outcomes(tables.tx_messages(spark, tables_dir))
     if start is None or end is None:
         bounds = routed.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysift import config as C
 from paysift.operators import ingest, rules
+from paysift.sinks import files
 from paysift.sources import tables
 
 
@@ -42,9 +43,28 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payments_with_previous(
     spark: SparkSession, tables_dir: str, bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """Accepted payments, one per record id, each with its user's previous payment."""
-    accepted = ingest.parse_payloads(tables.tx_messages(spark, tables_dir))
-    return rules.with_previous_event(accepted, bucket_seconds)
+    """Accepted payments, one per record id, each with its user's previous payment.
+
+    The parsed payments are checkpointed (written once to the session's shared
+    checkpoint folder) because the bucketed window and its per-bucket summary
+    both read them; without it the JSON parse would run twice.
+    """
+    return rules.with_previous_event(parsed_payments_checkpoint(spark, tables_dir), bucket_seconds)
+
+
+def parsed_payments_checkpoint(spark: SparkSession, tables_dir: str, with_kafka_ts: bool = False) -> DataFrame:
+    """Accepted payments, parsed once and checkpointed for reuse by several branches."""
+    ensure_checkpoint_dir(spark)
+    return ingest.parse_payloads(tables.tx_messages(spark, tables_dir), with_kafka_ts).checkpoint(eager=True)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Checkpoints go to spark.checkpoint.dir; the warehouse folder is the fallback."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or files.shared_dir(spark) + "/paysift-checkpoints")
 
 
 def classified_payments(
@@ -69,7 +89,7 @@ def previous_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's payments numbered in event-time order."""
-    return rules.user_sequence(parse_payloads(spark, tables_dir))
+    return rules.user_sequence(parsed_payments_checkpoint(spark, tables_dir))
 
 
 def high_value(spark: SparkSession, tables_dir: str, threshold: float = 5000.0) -> DataFrame:

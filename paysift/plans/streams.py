@@ -17,7 +17,7 @@ from paysift import config as C
 from paysift.functions.timeutil import gap_seconds
 from paysift.operators import backtest, ingest, ledger, reports, stream_model
 from paysift.operators.common import exact_sum
-from paysift.plans.screening import classified_payments
+from paysift.plans.screening import classified_payments, parsed_payments_checkpoint
 from paysift.sources import tables
 
 
@@ -26,7 +26,7 @@ def stream_rows(
     slot_minutes: int = stream_model.DEFAULT_SLOT_MINUTES,
 ) -> DataFrame:
     """Accepted payments with slot, watermark, late flag and stream verdict."""
-    payments = ingest.parse_payloads(tables.tx_messages(spark, tables_dir), with_kafka_ts=True)
+    payments = parsed_payments_checkpoint(spark, tables_dir, with_kafka_ts=True)
     return stream_model.stream_classify(payments, params, slot_minutes)
 
 
@@ -133,5 +133,5 @@ def stream_alert_rate(spark: SparkSession, tables_dir: str, window_minutes: int
 def watermark_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each parameter set's allowed lateness: payments and users the stream would drop."""
     sets = backtest.load_rule_sets(tables.rule_sets(spark, tables_dir))
-    payments = ingest.parse_payloads(tables.tx_messages(spark, tables_dir), with_kafka_ts=True)
+    payments = parsed_payments_checkpoint(spark, tables_dir, with_kafka_ts=True)
     return stream_model.late_rows_per_rule_set(payments, [(i, p.watermark_minutes) for i, _, p in sets])
