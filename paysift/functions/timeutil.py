@@ -57,3 +57,27 @@ def run_instant(as_of: datetime | None) -> datetime:
 def iso_utc_text(moment: datetime) -> str:
     """ISO-8601 text of a UTC instant without offset, e.g. 2026-03-02T06:00:00.123456."""
     return moment.astimezone(timezone.utc).replace(tzinfo=None).isoformat()
+
+
+def iso_utc(ts: Column) -> Column:
+    """ISO-8601 text of an instant in UTC with six fraction digits and +00:00,
+    e.g. 2026-05-10T10:00:00.000000+00:00, whatever the session time zone."""
+    us = F.unix_micros(ts)
+    day = F.floor(us / F.lit(MICROS_PER_DAY))
+    rem = us - day * F.lit(MICROS_PER_DAY)
+
+    def pad(value: Column, width: int) -> Column:
+        return F.lpad(value.cast("long").cast("string"), width, "0")
+
+    return F.concat(
+        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"),
+        F.lit("T"),
+        pad(F.floor(rem / F.lit(MICROS_PER_HOUR)), 2),
+        F.lit(":"),
+        pad(F.floor((rem % F.lit(MICROS_PER_HOUR)) / F.lit(MICROS_PER_MINUTE)), 2),
+        F.lit(":"),
+        pad(F.floor((rem % F.lit(MICROS_PER_MINUTE)) / F.lit(MICROS_PER_SECOND)), 2),
+        F.lit("."),
+        pad(rem % F.lit(MICROS_PER_SECOND), 6),
+        F.lit("+00:00"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysift import config as C
 from paysift.operators import ingest, rules
-from paysift.sinks import files
+from paysift.sinks import files, topic
 from paysift.sources import tables
 
 
@@ -113,3 +113,11 @@ def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classified payments without a fraud reason."""
     return rules.validated_transactions(classified_payments(spark, tables_dir))
+
+
+def publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted payments encoded as keyed JSON messages for the transactions topic.
+
+    Publishing them is paysift.sinks.topic.publish; this returns the messages.
+    """
+    return topic.encode_messages(parse_payloads(spark, tables_dir))

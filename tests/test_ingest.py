@@ -145,3 +145,22 @@ def test_odd_table_matches_brute_force(spark, odd_dir):
 def test_decode_replaces_invalid_bytes(spark, raw, expected):
     got = ingest.decode_payloads(records_df(spark, [record(1, raw if raw is not None else None)])).first().payload
     assert got == expected
+
+
+def test_published_messages_parse_back_unchanged(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from paysift.sinks import topic
+
+    payments = ingest.parse_payloads(tables.tx_messages(spark, odd_dir))
+    # Messages travel through the topic, so the test materialises them first.
+    messages = topic.encode_messages(payments).checkpoint(eager=True)
+    as_records = messages.select(
+        F.col("tx_id").alias("msg_id"), F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"),
+        F.col("tx_id").alias("kafka_offset"), F.current_timestamp().alias("kafka_ts"), "key", "value",
+    )
+    back = ingest.parse_payloads(as_records).select("tx_id", "user_id", "event_ts", "merchant_category", "amount", "location")
+    original = payments.select("tx_id", "user_id", "event_ts", "merchant_category", "amount", "location")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, original.collect()))
+    keyed = messages.join(payments.select("tx_id", "user_id"), "tx_id")
+    assert keyed.filter(F.col("key") != F.encode("user_id", "UTF-8")).count() == 0
