@@ -23,21 +23,23 @@ in event time:
 from __future__ import annotations
 
 import logging
+from decimal import Decimal
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paysift import config as C
-from paysift.operators import ingest, ledger, rules
+from paysift.operators import ingest, ledger, rules, scoring
 
 log = logging.getLogger("paysift.streaming")
 
 QUARANTINE = "quarantine"
 COMPLETED = "_completed"
+CATEGORY_COUNTS = "category_counts"
 
 _PREV_SCHEMA = T.StructType(
     [
@@ -99,13 +101,7 @@ def _attach_previous(ttl_minutes: int):
     return step
 
 
-def screen_stream(
-    records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES
-) -> DataFrame:
-    """Streaming DataFrame of screening outcomes, one row per record: routed ledger
-    rows (ledger = fraud_alerts / validated_transactions) and rejects
-    (ledger = quarantine, with value and reject_reason)."""
-    screened = ingest.screen_records(records)
+def _classify_accepted(screened: DataFrame, params: C.RuleParams) -> DataFrame:
     accepted = (
         screened.filter(F.col("reject_reason").isNull())
         .select(*ingest.PAYMENT_COLUMNS, "kafka_ts", F.unix_micros("event_ts").alias("event_us"))
@@ -118,8 +114,37 @@ def screen_stream(
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    with_prev = with_prev.withColumn("prev_event_ts", F.timestamp_micros("prev_event_us"))
-    classified = rules.classify(with_prev, params)
+    return rules.classify(with_prev.withColumn("prev_event_ts", F.timestamp_micros("prev_event_us")), params)
+
+
+def classified_stream(records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> DataFrame:
+    """Accepted payments of a record stream with prev_* columns, fraud_reason and is_fraud."""
+    return _classify_accepted(ingest.screen_records(records), params)
+
+
+def start_scoring(records: DataFrame, model, table_path: str, checkpoint_dir: str,
+                  params: C.RuleParams = C.DEFAULT_RULES, available_now: bool = False):
+    """Score the live payment stream with a trained model next to the rule verdicts,
+    appending (tx_id, user_id, event_ts, amount, fraud_reason, score) to a table."""
+    scored = scoring.score(model, scoring.features(classified_stream(records, params), params, keep=("fraud_reason",)))
+    writer = (
+        scored.select("tx_id", "user_id", "event_ts", "amount", "fraud_reason", "score")
+        .writeStream.format("parquet").outputMode("append")
+        .option("path", table_path).option("checkpointLocation", checkpoint_dir)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def screen_stream(
+    records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES
+) -> DataFrame:
+    """Streaming DataFrame of screening outcomes, one row per record: routed ledger
+    rows (ledger = fraud_alerts / validated_transactions) and rejects
+    (ledger = quarantine, with value and reject_reason)."""
+    screened = ingest.screen_records(records)
+    classified = _classify_accepted(screened, params)
     routed = ledger.route(classified).select(
         "*", F.col("id").alias("tx_id"), F.lit(None).cast("binary").alias("value"),
         F.lit(None).cast("string").alias("reject_reason"), F.lit(None).cast("timestamp").alias("kafka_ts"),
@@ -143,10 +168,14 @@ def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            counts = {r["ledger"]: r["n"] for r in batch.groupBy("ledger").agg(F.count(F.lit(1)).alias("n")).collect()}
+            stats = {
+                r["ledger"]: r
+                for r in batch.dropDuplicates(["ledger", "id"]).groupBy("ledger")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+                .collect()
+            }
             for name in (QUARANTINE, C.ALERT_LEDGER, C.VALIDATED_LEDGER):
-                rows = counts.get(name, 0)
-                if rows == 0:
+                if name not in stats:
                     continue
                 part = batch.filter(F.col("ledger") == name).dropDuplicates(["id"])
                 if name == QUARANTINE:
@@ -155,11 +184,28 @@ def _write_batch(out_dir: str):
                     part = part.select(*ledger.LEDGER_ROW_COLUMNS)
                 # A retried batch overwrites what its earlier attempt wrote here.
                 part.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
-                log.info("batch %s: wrote %s rows to %s", batch_id, rows, name)
+                log.info("batch %s: wrote %s rows to %s", batch_id, stats[name]["n"], name)
+            if C.ALERT_LEDGER in stats:
+                (
+                    batch.filter(F.col("ledger") == C.ALERT_LEDGER).dropDuplicates(["id"])
+                    .groupBy("merchant_category").agg(F.count(F.lit(1)).alias("fraud_attempts"))
+                    .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{CATEGORY_COUNTS}/batch_id={batch_id}")
+                )
+
+            def count(name):
+                return int(stats[name]["n"]) if name in stats else 0
+
+            def amount(name):
+                value = stats[name]["amount"] if name in stats else None
+                return Decimal(value) if value is not None else Decimal(0)
+
             marker = batch.sparkSession.createDataFrame(
-                [(batch_id, counts.get(QUARANTINE, 0), counts.get(C.ALERT_LEDGER, 0), counts.get(C.VALIDATED_LEDGER, 0))],
-                "batch_id long, rejected long, alerts long, validated long",
+                [(batch_id, count(QUARANTINE), count(C.ALERT_LEDGER), count(C.VALIDATED_LEDGER),
+                  amount(C.ALERT_LEDGER), amount(C.VALIDATED_LEDGER))],
+                "batch_id long, rejected long, alerts long, validated long, "
+                "fraud_amount decimal(38,2), validated_amount decimal(38,2)",
             )
+            # Written last: a batch counts as complete only once both ledgers are written.
             marker.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{COMPLETED}/batch={batch_id}")
         finally:
             batch.unpersist()
@@ -228,6 +274,29 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.join(F.broadcast(done), "batch_id", "left_semi").select(*ingest.REJECT_COLUMNS).dropDuplicates(["tx_id"])
 
 
+def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Live reconciliation totals of the stream's ledgers over completed batches."""
+    done = completed_batches(spark, out_dir)
+    sums = done.agg(
+        F.coalesce(F.sum("validated"), F.lit(0)).cast("long").alias("validated_rows"),
+        F.coalesce(F.sum("alerts"), F.lit(0)).cast("long").alias("alert_rows"),
+        F.coalesce(F.sum("validated_amount"), F.lit(0)).cast("decimal(38,2)").alias("validated_amount"),
+        F.coalesce(F.sum("fraud_amount"), F.lit(0)).cast("decimal(38,2)").alias("fraud_amount"),
+    )
+    return sums.withColumn(
+        "total_ingress_amount", (F.col("validated_amount") + F.col("fraud_amount")).cast("decimal(38,2)")
+    )
+
+
+def fraud_by_category(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Live fraud attempts per category: per-batch counts summed over completed batches, ranked."""
+    done = completed_batches(spark, out_dir).select("batch_id")
+    counts = spark.read.parquet(f"{out_dir}/{CATEGORY_COUNTS}").join(F.broadcast(done), "batch_id", "left_semi")
+    totals = counts.groupBy("merchant_category").agg(F.sum("fraud_attempts").cast("long").alias("fraud_attempts"))
+    rank = F.row_number().over(Window.orderBy(F.desc("fraud_attempts"), F.asc("merchant_category")))
+    return totals.select(rank.cast("long").alias("rank"), "merchant_category", "fraud_attempts")
+
+
 def ledger_schema() -> str:
     return (
         "id long, ledger string, user_id string, timestamp timestamp, amount decimal(14,2), "

@@ -83,6 +83,9 @@ def test_live_stream_replay_and_restart(spark):
     assert stream_verdicts(spark, out2) == expected
     done = screening.completed_batches(spark, out2).agg(F.sum("alerts"), F.sum("validated")).first()
     assert (done[0], done[1]) == (2, 5)
+    totals = screening.running_totals(spark, out2).first()
+    assert (totals.alert_rows, totals.validated_rows, float(totals.total_ingress_amount)) == (2, 5, 70.0)
+    assert [(r.merchant_category, r.fraud_attempts) for r in screening.fraud_by_category(spark, out2).collect()] == [("grocery", 2)]
 
 
 def test_live_stream_quarantines_rejects(spark):
