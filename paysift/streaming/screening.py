@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paysift import config as C
+from paysift.functions import payload as P
 from paysift.operators import ingest, ledger, rules, scoring
 
 log = logging.getLogger("paysift.streaming")
@@ -40,6 +41,8 @@ log = logging.getLogger("paysift.streaming")
 QUARANTINE = "quarantine"
 COMPLETED = "_completed"
 CATEGORY_COUNTS = "category_counts"
+# Accepted rows the stream dropped as late, kept for reporting.
+LATE = "late_drops"
 
 _PREV_SCHEMA = T.StructType(
     [
@@ -55,6 +58,7 @@ _PREV_SCHEMA = T.StructType(
         T.StructField("prev_tx_id", T.LongType()),
         T.StructField("prev_event_us", T.LongType()),
         T.StructField("prev_location", T.StringType()),
+        T.StructField("late", T.BooleanType()),
     ]
 )
 # Carried per user: the last row's event time (epoch microseconds), location and id.
@@ -81,6 +85,16 @@ def _attach_previous(ttl_minutes: int):
         # Event time travels as epoch microseconds, independent of time zones.
         rows = pd.concat(parts, ignore_index=True).drop_duplicates("tx_id")
         rows = rows.sort_values(["event_us", "tx_id"], kind="mergesort").reset_index(drop=True)
+        # Rows behind this batch's watermark are late: they are reported, never
+        # classified or carried.  (Spark's own filter trails by one batch.)
+        watermark_ms = state.getCurrentWatermarkMs()
+        late = rows["event_us"] < watermark_ms * 1000 if watermark_ms > 0 else pd.Series(False, index=rows.index)
+        dropped = rows[late].assign(prev_tx_id=pd.NA, prev_event_us=pd.NA, prev_location=None, late=True)
+        rows = rows[~late].reset_index(drop=True)
+        if len(dropped):
+            yield dropped[[f.name for f in _PREV_SCHEMA.fields]]
+        if not len(rows):
+            return
         prev_tx = rows["tx_id"].shift(1).astype("Int64")
         prev_us = rows["event_us"].shift(1).astype("Int64")
         prev_loc = rows["location"].shift(1)
@@ -89,12 +103,11 @@ def _attach_previous(ttl_minutes: int):
             prev_tx.iloc[0] = last_tx
             prev_us.iloc[0] = last_us
             prev_loc.iloc[0] = last_loc
-        out = rows.assign(prev_tx_id=prev_tx, prev_event_us=prev_us, prev_location=prev_loc)
+        out = rows.assign(prev_tx_id=prev_tx, prev_event_us=prev_us, prev_location=prev_loc, late=False)
         last = rows.iloc[-1]
         last_us = int(last["event_us"])
         state.update((last_us, str(last["location"]), int(last["tx_id"])))
         # The timer must lie after the current watermark, or Spark rejects it.
-        watermark_ms = state.getCurrentWatermarkMs()
         state.setTimeoutTimestamp(int(max(last_us // 1000 + ttl_ms, watermark_ms + 1)))
         yield out[[f.name for f in _PREV_SCHEMA.fields]]
 
@@ -102,6 +115,8 @@ def _attach_previous(ttl_minutes: int):
 
 
 def _classify_accepted(screened: DataFrame, params: C.RuleParams) -> DataFrame:
+    """Accepted rows with predecessor and verdict; rows behind the watermark come
+    out with late = true and no verdict."""
     accepted = (
         screened.filter(F.col("reject_reason").isNull())
         .select(*ingest.PAYMENT_COLUMNS, "kafka_ts", F.unix_micros("event_ts").alias("event_us"))
@@ -114,7 +129,10 @@ def _classify_accepted(screened: DataFrame, params: C.RuleParams) -> DataFrame:
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    return rules.classify(with_prev.withColumn("prev_event_ts", F.timestamp_micros("prev_event_us")), params)
+    classified = rules.classify(with_prev.withColumn("prev_event_ts", F.timestamp_micros("prev_event_us")), params)
+    return classified.withColumn("fraud_reason", F.when(~F.col("late"), F.col("fraud_reason"))).withColumn(
+        "is_fraud", F.col("fraud_reason").isNotNull()
+    )
 
 
 def classified_stream(records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> DataFrame:
@@ -126,7 +144,8 @@ def start_scoring(records: DataFrame, model, table_path: str, checkpoint_dir: st
                   params: C.RuleParams = C.DEFAULT_RULES, available_now: bool = False):
     """Score the live payment stream with a trained model next to the rule verdicts,
     appending (tx_id, user_id, event_ts, amount, fraud_reason, score) to a table."""
-    scored = scoring.score(model, scoring.features(classified_stream(records, params), params, keep=("fraud_reason",)))
+    on_time = classified_stream(records, params).filter(~F.col("late"))
+    scored = scoring.score(model, scoring.features(on_time, params, keep=("fraud_reason",)))
     writer = (
         scored.select("tx_id", "user_id", "event_ts", "amount", "fraud_reason", "score")
         .writeStream.format("parquet").outputMode("append")
@@ -141,13 +160,24 @@ def screen_stream(
     records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES
 ) -> DataFrame:
     """Streaming DataFrame of screening outcomes, one row per record: routed ledger
-    rows (ledger = fraud_alerts / validated_transactions) and rejects
-    (ledger = quarantine, with value and reject_reason)."""
+    rows (ledger = fraud_alerts / validated_transactions), accepted rows dropped
+    as late (ledger = late_drops) and rejects (ledger = quarantine, with value
+    and reject_reason)."""
     screened = ingest.screen_records(records)
     classified = _classify_accepted(screened, params)
-    routed = ledger.route(classified).select(
-        "*", F.col("id").alias("tx_id"), F.lit(None).cast("binary").alias("value"),
-        F.lit(None).cast("string").alias("reject_reason"), F.lit(None).cast("timestamp").alias("kafka_ts"),
+    routed = classified.select(
+        F.col("tx_id").alias("id"),
+        F.when(F.col("late"), F.lit(LATE)).otherwise(ledger.ledger_name(F.col("fraud_reason"))).alias("ledger"),
+        "user_id",
+        F.col("event_ts").alias("timestamp"),
+        P.cents(F.col("amount")).alias("amount"),
+        "merchant_category",
+        "location",
+        "fraud_reason",
+        "tx_id",
+        F.lit(None).cast("binary").alias("value"),
+        F.lit(None).cast("string").alias("reject_reason"),
+        "kafka_ts",
     )
     rejects = screened.filter(F.col("reject_reason").isNotNull()).select(
         F.col("tx_id").alias("id"),
@@ -174,12 +204,14 @@ def _write_batch(out_dir: str):
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
                 .collect()
             }
-            for name in (QUARANTINE, C.ALERT_LEDGER, C.VALIDATED_LEDGER):
+            for name in (QUARANTINE, LATE, C.ALERT_LEDGER, C.VALIDATED_LEDGER):
                 if name not in stats:
                     continue
                 part = batch.filter(F.col("ledger") == name).dropDuplicates(["id"])
                 if name == QUARANTINE:
                     part = part.select(F.col("id").alias("tx_id"), "kafka_ts", "value", "reject_reason")
+                elif name == LATE:
+                    part = part.select(F.col("id").alias("tx_id"), "user_id", F.col("timestamp").alias("event_ts"), "kafka_ts")
                 else:
                     part = part.select(*ledger.LEDGER_ROW_COLUMNS)
                 # A retried batch overwrites what its earlier attempt wrote here.
@@ -200,9 +232,9 @@ def _write_batch(out_dir: str):
                 return Decimal(value) if value is not None else Decimal(0)
 
             marker = batch.sparkSession.createDataFrame(
-                [(batch_id, count(QUARANTINE), count(C.ALERT_LEDGER), count(C.VALIDATED_LEDGER),
+                [(batch_id, count(QUARANTINE), count(LATE), count(C.ALERT_LEDGER), count(C.VALIDATED_LEDGER),
                   amount(C.ALERT_LEDGER), amount(C.VALIDATED_LEDGER))],
-                "batch_id long, rejected long, alerts long, validated long, "
+                "batch_id long, rejected long, late long, alerts long, validated long, "
                 "fraud_amount decimal(38,2), validated_amount decimal(38,2)",
             )
             # Written last: a batch counts as complete only once both ledgers are written.

@@ -67,8 +67,11 @@ def test_live_stream_replay_and_restart(spark):
 
     source = os.path.join(work, "in")
     write_batch_files(spark, source, batches)
-    run_stream(spark, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    query = run_stream(spark, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
     assert stream_verdicts(spark, os.path.join(work, "out")) == expected
+    # Late rows are counted by Spark (its filter trails one batch) or by the stream itself.
+    flagged = screening.completed_batches(spark, os.path.join(work, "out")).agg(F.sum("late")).first()[0]
+    assert flagged + screening.late_rows_dropped(query) == 1
 
     # Stop after micro-batch 0, then resume from the checkpoint with the rest.
     source2 = os.path.join(work, "in2")
@@ -88,6 +91,20 @@ def test_live_stream_replay_and_restart(spark):
     assert [(r.merchant_category, r.fraud_attempts) for r in screening.fraud_by_category(spark, out2).collect()] == [("grocery", 2)]
 
 
+def test_live_stream_drops_against_current_watermark(spark):
+    # Without micro-batch 4 the watermark in force at the last batch is already
+    # 11:00 - 15 min, so row 8 (10:10) is late even though Spark's own filter
+    # would still admit it.
+    work = tempfile.mkdtemp(prefix="paysift-stream-", dir="/tmp")
+    batches = [b for k, b in enumerate(replay_batches()) if k != 4]
+    write_batch_files(spark, os.path.join(work, "in"), batches)
+    run_stream(spark, os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    got = stream_verdicts(spark, os.path.join(work, "out"))
+    assert 8 not in got and got[5] == "IMPOSSIBLE_TRAVEL"
+    late = spark.read.parquet(os.path.join(work, "out", screening.LATE)).collect()
+    assert [r.tx_id for r in late] == [8]
+
+
 def test_live_stream_quarantines_rejects(spark):
     from helpers import record
 
