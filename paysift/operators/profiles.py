@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from paysift import config as C
@@ -172,7 +173,7 @@ def fraud_by_category_location(classified: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def fold_text(texts: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, lower-cased."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip().lower())
