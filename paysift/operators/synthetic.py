@@ -33,6 +33,25 @@ TRAVEL_COUNTRIES = (
 )
 INJECTED_COLUMNS = ("tx_id", "user_id", "event_ts", "merchant_category", "amount", "location", "injected")
 
+# Merchant categories of generated baseline payments (the generator's category list).
+BASELINE_CATEGORIES = (
+    "electronics",
+    "grocery",
+    "travel",
+    "fashion",
+    "fuel",
+    "healthcare",
+    "gaming",
+    "utilities",
+    "restaurants",
+)
+# Generated users are U1001 .. U1200.
+FIRST_USER, USER_COUNT = 1001, 200
+# Share of generated payments made by a recently active user, and how far back "recent" reaches.
+REPEAT_SHARE, REPEAT_WINDOW = 0.65, 1000
+# Generated amounts: max(1, Normal(180, 120)), in cents.
+AMOUNT_MEAN, AMOUNT_SD = 180.0, 120.0
+
 
 def high_value_amount(seed: int, tx_id: Column, threshold: float) -> Column:
     """Uniform in [threshold + 50, 15000], rounded to cents."""
@@ -97,3 +116,69 @@ def inject_travel(
         F.when(travel, pick).otherwise(F.col("location")).alias("location"),
         F.when(travel, F.lit(C.IMPOSSIBLE_TRAVEL)).when(fallback, F.lit(C.HIGH_VALUE)).alias("injected"),
     )
+
+
+def _pick(values: tuple[str, ...], draw: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.floor(draw * len(values)) + 1).cast("int"))
+
+
+def _base_user(seed: int, row: Column) -> Column:
+    index = F.floor(uniform(seed, row, "user") * USER_COUNT) + FIRST_USER
+    return F.concat(F.lit("U"), index.cast("long").cast("string"))
+
+
+def baseline_transactions(
+    spark, rows: int, start, seed: int = 42, per_second: float = 5.0, num_partitions: int | None = None
+) -> DataFrame:
+    """Generate clean payments: tx_id, user_id, event_ts, merchant_category, amount, location.
+
+    Row i happens at start + i / per_second.  A user is uniform over the 200
+    users, except that with probability 0.65 it is the user of a row up to 1000
+    rows earlier (recently active users come back).  Category and country are
+    uniform; the amount is max(1, Normal(180, 120)) in cents (Box-Muller on two
+    draws).  Every value is a function of (seed, row), so the output does not
+    depend on partitioning.
+    """
+    ids = spark.range(0, rows, numPartitions=num_partitions)
+    row = F.col("id")
+    back = uniform_int(seed, row, "back", 1, REPEAT_WINDOW)
+    repeat = (uniform(seed, row, "repeat") < F.lit(REPEAT_SHARE)) & (row - back >= 0)
+    user = F.when(repeat, _base_user(seed, row - back)).otherwise(_base_user(seed, row))
+    u1 = F.greatest(uniform(seed, row, "n1"), F.lit(1e-12))
+    u2 = uniform(seed, row, "n2")
+    normal = F.sqrt(-2.0 * F.log(u1)) * F.cos(F.lit(6.283185307179586) * u2)
+    amount = F.round(F.greatest(F.lit(1.0), F.lit(AMOUNT_MEAN) + F.lit(AMOUNT_SD) * normal), 2)
+    offset_us = (row * F.lit(1_000_000.0 / per_second)).cast("long")
+    return ids.select(
+        row.alias("tx_id"),
+        user.alias("user_id"),
+        F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000)) + offset_us).alias("event_ts"),
+        _pick(BASELINE_CATEGORIES, uniform(seed, row, "category")).alias("merchant_category"),
+        amount.alias("amount"),
+        _pick(TRAVEL_COUNTRIES, uniform(seed, row, "country")).alias("location"),
+    )
+
+
+def inject_mix(
+    payments: DataFrame,
+    seed: int = 42,
+    share: float = 0.08,
+    threshold: float = 5000.0,
+    bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Inject fraud into a seeded share of rows, half high value and half impossible
+    travel (travel without an anchor falls back to high value)."""
+    travel = inject_travel(payments, seed, share / 2.0, threshold, bucket_seconds)
+    # A row drawn for travel keeps its travel injection; the remaining rows may get
+    # high value from an independent draw of the other half of the share.
+    other = uniform(seed + 1, F.col("tx_id"), "select") < F.lit(share / 2.0)
+    return travel.select(
+        "tx_id",
+        "user_id",
+        "event_ts",
+        "merchant_category",
+        F.when(F.col("injected").isNull() & other, high_value_amount(seed + 1, F.col("tx_id"), threshold))
+        .otherwise(F.col("amount")).alias("amount"),
+        "location",
+        F.when(F.col("injected").isNull() & other, F.lit(C.HIGH_VALUE)).otherwise(F.col("injected")).alias("injected"),
+    )

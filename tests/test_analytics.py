@@ -136,3 +136,19 @@ def test_fraud_score_beats_rules_on_held_out_rows(spark, sf001, out_dir):
     rule_auc = evaluator.setRawPredictionCol("rule").evaluate(held)
     assert model_auc >= rule_auc - 0.02
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_generator_is_partition_independent_with_expected_shares(spark):
+    from datetime import datetime, timezone
+
+    start = datetime(2026, 5, 10, tzinfo=timezone.utc)
+    a = synthetic.baseline_transactions(spark, 20000, start, num_partitions=1).orderBy("tx_id").collect()
+    b = synthetic.baseline_transactions(spark, 20000, start, num_partitions=7).orderBy("tx_id").collect()
+    assert a == b
+    users = {r.user_id for r in a}
+    assert users <= {f"U{i}" for i in range(1001, 1201)} and len(users) > 150
+    amounts = [r.amount for r in a]
+    assert min(amounts) >= 1.0 and 170 < sum(amounts) / len(amounts) < 200
+    mixed = synthetic.inject_mix(synthetic.baseline_transactions(spark, 100000, start)).groupBy("injected").count()
+    shares = {r.injected: r["count"] / 100000 for r in mixed.collect()}
+    assert abs(shares.get("HIGH_VALUE", 0) + shares.get("IMPOSSIBLE_TRAVEL", 0) - 0.08) < 0.005
