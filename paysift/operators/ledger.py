@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paysift import config as C
 from paysift.functions import payload as P
-from paysift.functions.timeutil import bucket_index, run_instant
+from paysift.functions.timeutil import run_instant
 from paysift.operators import rules, sequence
 
 LEDGER_ROW_COLUMNS = ("id", "ledger", "user_id", "timestamp", "amount", "merchant_category", "location", "fraud_reason")
@@ -58,7 +58,7 @@ def ledger_reverify(
     validated: DataFrame,
     alerts: DataFrame,
     params: C.RuleParams = C.DEFAULT_RULES,
-    bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS,
+    rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Ledger rows whose stored verdict differs from the rules re-run on the ledgers.
 
@@ -75,12 +75,13 @@ def ledger_reverify(
             F.col("fraud_reason").alias("stored_reason"),
         )
     )
+    split = sequence.hot_key_buckets(both, "user_id", F.unix_micros("timestamp"), rows_per_bucket)
     with_prev = sequence.previous_row(
-        both,
+        split,
         key="user_id",
         order=("timestamp", "_ledger_order", "id"),
         carry=("id", "timestamp", "location"),
-        bucket=bucket_index(F.col("timestamp"), bucket_seconds * C.MICROS_PER_SECOND),
+        bucket=F.col("_hot_bucket"),
     )
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     travel = F.coalesce(

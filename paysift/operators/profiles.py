@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from paysift import config as C
-from paysift.functions.timeutil import MICROS_PER_HOUR, bucket_index, gap_seconds, utc_hour
+from paysift.functions.timeutil import MICROS_PER_HOUR, gap_seconds, utc_hour
 from paysift.operators import rules, sequence
 from paysift.operators.common import double_sum, with_totals
 
@@ -107,7 +107,7 @@ def user_activity_summary(payments: DataFrame) -> DataFrame:
 def location_switches_by_user(
     with_prev: DataFrame,
     window_seconds: int = 600,
-    bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Per user: country changes between consecutive payments, fast ones, longest stay.
 
@@ -126,13 +126,14 @@ def location_switches_by_user(
         ),
         starts.alias("_start"),
     )
+    split, bucket = rules.ordering_buckets(rows, bucket_seconds)
     runs = sequence.last_marked(
-        rows,
+        split,
         key="user_id",
         order=rules.ORDER,
         mark=F.col("_start"),
         carry=("tx_id",),
-        bucket=rules.event_bucket(bucket_seconds),
+        bucket=bucket,
         prefix="run_",
         include_current=True,
     )
@@ -235,19 +236,23 @@ def late_arrival_profile(payments_with_arrival: DataFrame) -> DataFrame:
 
 
 def out_of_order_arrivals(
-    payments_with_arrival: DataFrame, bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS
+    payments_with_arrival: DataFrame, rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Payments that arrive after a later event of the same user.
 
     Arrival order is (kafka_ts, tx_id); a row is out of order when its event_ts
     is before the latest event_ts among the user's earlier arrivals.
     """
-    with_max = sequence.running_max_before(
+    rows = sequence.hot_key_buckets(
         payments_with_arrival.select("tx_id", "user_id", "event_ts", "kafka_ts"),
+        "user_id", F.unix_micros("kafka_ts"), rows_per_bucket,
+    )
+    with_max = sequence.running_max_before(
+        rows,
         key="user_id",
         order=("kafka_ts", "tx_id"),
         value="event_ts",
-        bucket=bucket_index(F.col("kafka_ts"), bucket_seconds * C.MICROS_PER_SECOND),
+        bucket=F.col("_hot_bucket"),
         out_col="_latest_before",
     )
     return with_max.filter(F.col("event_ts") < F.col("_latest_before")).select(
@@ -292,7 +297,7 @@ def travel_route_counts(explained: DataFrame) -> DataFrame:
     )
 
 
-def travel_bursts(classified: DataFrame, bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def travel_bursts(classified: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Runs of consecutive impossible-travel alerts per user, with their anchor.
 
     A run's anchor is the row just before it, i.e. the latest row without a
@@ -301,13 +306,14 @@ def travel_bursts(classified: DataFrame, bucket_seconds: int = C.DEFAULT_BUCKET_
     """
     is_travel = F.coalesce(_is(C.IMPOSSIBLE_TRAVEL), F.lit(False))
     rows = classified.select("tx_id", "user_id", "event_ts", "location", is_travel.alias("_travel"))
+    split, bucket = rules.ordering_buckets(rows, bucket_seconds)
     anchored = sequence.last_marked(
-        rows,
+        split,
         key="user_id",
         order=rules.ORDER,
         mark=~F.col("_travel"),
         carry=("tx_id", "event_ts", "location"),
-        bucket=rules.event_bucket(bucket_seconds),
+        bucket=bucket,
         prefix="anchor_",
     ).filter(F.col("_travel"))
     order_key = F.struct("event_ts", "tx_id")

@@ -26,22 +26,42 @@ def event_bucket(bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS) -> Column:
     return bucket_index(F.col("event_ts"), bucket_seconds * C.MICROS_PER_SECOND)
 
 
+def ordering_buckets(
+    payments: DataFrame, bucket_seconds: int | None = None, rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET
+) -> tuple[DataFrame, Column]:
+    """(payments, bucket column) for per-user ordered work.
+
+    By default only users with more than rows_per_bucket payments are split, into
+    event-time slices of about that many rows; with bucket_seconds every user is
+    cut into fixed event-time buckets instead.
+    """
+    if bucket_seconds is not None:
+        return payments, event_bucket(bucket_seconds)
+    split = sequence.hot_key_buckets(payments, "user_id", F.unix_micros("event_ts"), rows_per_bucket, "_user_bucket")
+    return split, F.col("_user_bucket")
+
+
 def with_previous_event(
-    payments: DataFrame, bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS, dedupe: bool = False
+    payments: DataFrame,
+    bucket_seconds: int | None = None,
+    dedupe: bool = False,
+    rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Payments plus prev_tx_id, prev_event_ts, prev_location.
 
     With dedupe, input may hold copies of a record under one tx_id (redelivery);
     they are dropped inside the same shuffle that orders the user's rows.
     """
-    return sequence.previous_row(
-        payments,
+    rows, bucket = ordering_buckets(payments, bucket_seconds, rows_per_bucket)
+    out = sequence.previous_row(
+        rows,
         key="user_id",
         order=ORDER,
         carry=PREV_CARRY,
-        bucket=event_bucket(bucket_seconds),
+        bucket=bucket,
         dedupe_on="tx_id" if dedupe else None,
     )
+    return out.drop("_user_bucket")
 
 
 def high_value(amount: Column, threshold: float) -> Column:
@@ -115,13 +135,13 @@ def validated_transactions(classified: DataFrame) -> DataFrame:
     )
 
 
-def user_sequence(payments: DataFrame, bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def user_sequence(
+    payments: DataFrame,
+    bucket_seconds: int | None = None,
+    rows_per_bucket: int = sequence.DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
     """Number each user's payments 1..n in (event_ts, tx_id) order."""
+    rows, bucket = ordering_buckets(payments.select("tx_id", "user_id", "event_ts"), bucket_seconds, rows_per_bucket)
     return sequence.position(
-        payments.select("tx_id", "user_id", "event_ts"),
-        key="user_id",
-        order=ORDER,
-        bucket=event_bucket(bucket_seconds),
-        seq="seq",
-        total="user_rows",
-    )
+        rows, key="user_id", order=ORDER, bucket=bucket, seq="seq", total="user_rows"
+    ).drop("_user_bucket")

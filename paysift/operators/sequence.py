@@ -23,6 +23,51 @@ from pyspark.sql import functions as F
 
 _B = "_bucket"
 
+# Rows one (key, bucket) partition should hold at most, for the adaptive buckets.
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# Largest number of hot keys whose bucket widths are broadcast; beyond it they are joined.
+HOT_KEY_BROADCAST_LIMIT = 200_000
+
+
+def hot_key_buckets(
+    df: DataFrame,
+    key: str,
+    position: Column,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    out_col: str = "_hot_bucket",
+) -> DataFrame:
+    """Add a bucket column that splits only keys with more than rows_per_bucket rows.
+
+    position: a number that never decreases along the ordering (e.g. epoch
+    microseconds of the first order column).  A key with at most
+    rows_per_bucket rows gets bucket 0 and is ordered by one task, as usual.  A
+    bigger key's range of positions is cut into equal slices sized to hold about
+    rows_per_bucket rows each.  There are at most rows / rows_per_bucket such
+    keys; their slice widths are broadcast when that count is within
+    HOT_KEY_BROADCAST_LIMIT (checked here), else joined by key.
+    """
+    pos = "_pos"
+    with_pos = df.withColumn(pos, position)
+    hot = (
+        with_pos.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
+        .filter(F.col("_n") > F.lit(rows_per_bucket))
+        .select(
+            key,
+            "_lo",
+            F.greatest(
+                F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n"))
+            ).alias("_width"),
+        )
+    )
+    hot_count = hot.count()
+    side = F.broadcast(hot) if hot_count <= HOT_KEY_BROADCAST_LIMIT else hot
+    joined = with_pos.join(side, key, "left")
+    bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+        F.floor((F.col(pos) - F.col("_lo")) / F.col("_width"))
+    )
+    return joined.select(*df.columns, bucket.cast("long").alias(out_col))
+
 
 def _bucketed(df: DataFrame, key: str, bucket: Column) -> DataFrame:
     return df.withColumn(_B, bucket).repartition(key, _B)

@@ -31,8 +31,6 @@ from paysift.functions.timeutil import MICROS_PER_MINUTE
 from paysift.operators import rules, sequence
 
 DEFAULT_SLOT_MINUTES = 5
-# Slots per ordering bucket when sequencing a user's rows (one hour of 5-minute slots).
-SLOTS_PER_BUCKET = 12
 
 
 def slot_index(arrival: Column, slot_minutes: int = DEFAULT_SLOT_MINUTES) -> Column:
@@ -87,14 +85,14 @@ def stream_classify(
     """Every accepted payment with slot, watermark, late flag and, when not late,
     the stream's predecessor and verdict (fraud_reason, is_fraud)."""
     rows = with_lateness(payments_with_arrival, params.watermark_minutes, slot_minutes)
-    kept = rows.filter(~F.col("late"))
+    kept = sequence.hot_key_buckets(rows.filter(~F.col("late")), "user_id", F.col("slot"))
     with_prev = sequence.previous_row(
         kept,
         key="user_id",
         order=("slot", "event_ts", "tx_id"),
         carry=rules.PREV_CARRY,
-        bucket=F.floor(F.col("slot") / F.lit(SLOTS_PER_BUCKET)),
-    )
+        bucket=F.col("_hot_bucket"),
+    ).drop("_hot_bucket")
     classified = rules.classify(with_prev, params)
     late = rows.filter(F.col("late")).select(
         *rows.columns,

@@ -80,7 +80,7 @@ def inject_travel(
     seed: int = 42,
     share: float = 0.04,
     threshold: float = 5000.0,
-    bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Move a seeded share of payments to another country minutes after the user's
     latest earlier unselected payment (the anchor).
@@ -91,13 +91,14 @@ def inject_travel(
     """
     selected = uniform(seed, F.col("tx_id"), "select") < F.lit(share)
     marked = payments.select(*[c for c in INJECTED_COLUMNS if c != "injected"], selected.alias("_sel"))
+    split, bucket = rules.ordering_buckets(marked, bucket_seconds)
     anchored = sequence.last_marked(
-        marked,
+        split,
         key="user_id",
         order=rules.ORDER,
         mark=~F.col("_sel"),
         carry=("event_ts", "location"),
-        bucket=rules.event_bucket(bucket_seconds),
+        bucket=bucket,
         prefix="anchor_",
     )
     has_anchor = F.col("anchor_event_ts").isNotNull()
@@ -164,7 +165,7 @@ def inject_mix(
     seed: int = 42,
     share: float = 0.08,
     threshold: float = 5000.0,
-    bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Inject fraud into a seeded share of rows, half high value and half impossible
     travel (travel without an anchor falls back to high value)."""

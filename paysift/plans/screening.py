@@ -41,7 +41,7 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payments_with_previous(
-    spark: SparkSession, tables_dir: str, bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS
+    spark: SparkSession, tables_dir: str, bucket_seconds: int | None = None
 ) -> DataFrame:
     """Accepted payments, one per record id, each with its user's previous payment.
 
@@ -71,7 +71,7 @@ def classified_payments(
     spark: SparkSession,
     tables_dir: str,
     params: C.RuleParams = C.DEFAULT_RULES,
-    bucket_seconds: int = C.DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Accepted payments with prev_* columns, fraud_reason and is_fraud."""
     return rules.classify(payments_with_previous(spark, tables_dir, bucket_seconds), params)

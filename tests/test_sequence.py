@@ -33,6 +33,23 @@ def test_previous_row(payments, expected, bucket_seconds):
     assert (got["prev_tx_id"].astype("float").fillna(-1) == want.reindex(got.index).astype("float").fillna(-1)).all()
 
 
+@pytest.mark.parametrize("rows_per_bucket", [1, 20, 10**9])
+def test_previous_row_adaptive_buckets(payments, expected, rows_per_bucket):
+    got = rules.with_previous_event(payments, rows_per_bucket=rows_per_bucket)
+    assert "_user_bucket" not in got.columns
+    got = got.select("tx_id", "prev_tx_id").toPandas().set_index("tx_id")
+    want = expected[0]["prev_tx_id"]
+    assert (got["prev_tx_id"].astype("float").fillna(-1) == want.reindex(got.index).astype("float").fillna(-1)).all()
+
+
+def test_hot_key_buckets_split_only_big_keys(payments):
+    split = sequence.hot_key_buckets(payments, "user_id", F.unix_micros("event_ts"), rows_per_bucket=100)
+    per_user = split.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("_hot_bucket").alias("b"))
+    rows = per_user.collect()
+    assert all(r.b == 1 for r in rows if r.n <= 100)
+    assert any(r.b > 1 for r in rows if r.n > 100)
+
+
 @pytest.mark.parametrize("bucket_seconds", [60, 86400])
 def test_position(payments, expected, bucket_seconds):
     got = rules.user_sequence(payments, bucket_seconds).toPandas().set_index("tx_id")
