@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift import config as C
-from paysift.operators import approx, backtest, disputes, ingest, profiles, rules, synthetic
+from paysift.operators import approx, backtest, disputes, profiles, rules, synthetic
 from paysift.plans.screening import (
     classified_payments,
     parse_payloads,
     parsed_payments_checkpoint,
     payments_with_previous,
+    rejected_from,
+    screened_records_checkpoint,
 )
 from paysift.sources import tables
 
@@ -87,12 +89,12 @@ def travel_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screening_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts of a screening run: rejects by reason, alerts by reason, validated."""
-    records = tables.tx_messages(spark, tables_dir)
-    classified = classified_payments(spark, tables_dir)
+    screened = screened_records_checkpoint(spark, tables_dir)
+    classified = classified_payments(spark, tables_dir, screened=screened)
     accepted = classified.select(
         F.coalesce("fraud_reason", F.lit("VALIDATED")).alias("outcome"), "amount"
     )
-    rejected = ingest.rejected_payloads(records).select(
+    rejected = rejected_from(screened).select(
         F.col("reject_reason").alias("outcome"), F.lit(None).cast("double").alias("amount")
     )
     counts = accepted.unionByName(rejected).groupBy("outcome").agg(
@@ -115,8 +117,8 @@ def screening_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = tables.tx_messages(spark, tables_dir)
-    return disputes.record_verdicts(classified_payments(spark, tables_dir), ingest.rejected_payloads(records))
+    screened = screened_records_checkpoint(spark, tables_dir)
+    return disputes.record_verdicts(classified_payments(spark, tables_dir, screened=screened), rejected_from(screened))
 
 
 def missed_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysift import config as C
 from paysift.functions.timeutil import run_instant
 from paysift.operators import ingest, ledger, reports, rules
-from paysift.plans.screening import ensure_checkpoint_dir
+from paysift.plans.screening import accepted_from, rejected_from, screened_records_checkpoint
 from paysift.sinks import files
 from paysift.sources import tables
 
@@ -56,8 +56,9 @@ def batch_screening(
     base = files.output_base(spark, out_dir)
     run_id = run_id or files.new_run_id()
     created = F.lit(run_instant(as_of)).cast("timestamp")
-    ensure_checkpoint_dir(spark)
-    routed, rejected = screened_outcomes(tables.tx_messages(spark, tables_dir), params)
+    screened = screened_records_checkpoint(spark, tables_dir)
+    routed = ledger.route(rules.classify(rules.with_previous_event(accepted_from(screened)), params))
+    rejected = rejected_from(screened)
     ledger_rows = routed.select(
         *ledger.LEDGER_ROW_COLUMNS, created.alias("created_at"),
         F.lit(None).cast("timestamp").alias("kafka_ts"), F.lit(None).cast("binary").alias("value"),
@@ -120,8 +121,8 @@ def ledger_backfill_merge(
     so the window is replaced in both ledgers at once.  By default the window
     spans the re-screened payments: earliest event time to just past the latest.
     """
-    ensure_checkpoint_dir(spark)
-    routed, _ = screened_outcomes(tables.tx_messages(spark, tables_dir))
+    screened = screened_records_checkpoint(spark, tables_dir)
+    routed = ledger.route(rules.classify(rules.with_previous_event(accepted_from(screened))))
     if start is None or end is None:
         bounds = routed.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
         start = start or bounds["lo"]

@@ -41,7 +41,7 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payments_with_previous(
-    spark: SparkSession, tables_dir: str, bucket_seconds: int | None = None
+    spark: SparkSession, tables_dir: str, bucket_seconds: int | None = None, screened: DataFrame | None = None
 ) -> DataFrame:
     """Accepted payments, one per record id, each with its user's previous payment.
 
@@ -49,13 +49,36 @@ def payments_with_previous(
     checkpoint folder) because the bucketed window and its per-bucket summary
     both read them; without it the JSON parse would run twice.
     """
-    return rules.with_previous_event(parsed_payments_checkpoint(spark, tables_dir), bucket_seconds)
+    if screened is None:
+        screened = screened_records_checkpoint(spark, tables_dir)
+    return rules.with_previous_event(accepted_from(screened), bucket_seconds)
+
+
+def screened_records_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct record with its parsed fields and reject reason, parsed once
+    and checkpointed to the shared checkpoint folder for reuse by several branches.
+
+    The raw value is kept only for rejected records (a small share), since only
+    the quarantine needs it.
+    """
+    ensure_checkpoint_dir(spark)
+    screened = ingest.screen_distinct_records(tables.tx_messages(spark, tables_dir))
+    slim = screened.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+    return slim.checkpoint(eager=True)
+
+
+def accepted_from(screened: DataFrame, with_kafka_ts: bool = False) -> DataFrame:
+    cols = list(ingest.PAYMENT_COLUMNS) + (["kafka_ts"] if with_kafka_ts else [])
+    return screened.filter(F.col("reject_reason").isNull()).select(*cols)
+
+
+def rejected_from(screened: DataFrame) -> DataFrame:
+    return screened.filter(F.col("reject_reason").isNotNull()).select(*ingest.REJECT_COLUMNS)
 
 
 def parsed_payments_checkpoint(spark: SparkSession, tables_dir: str, with_kafka_ts: bool = False) -> DataFrame:
     """Accepted payments, parsed once and checkpointed for reuse by several branches."""
-    ensure_checkpoint_dir(spark)
-    return ingest.parse_payloads(tables.tx_messages(spark, tables_dir), with_kafka_ts).checkpoint(eager=True)
+    return accepted_from(screened_records_checkpoint(spark, tables_dir), with_kafka_ts)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -72,9 +95,10 @@ def classified_payments(
     tables_dir: str,
     params: C.RuleParams = C.DEFAULT_RULES,
     bucket_seconds: int | None = None,
+    screened: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted payments with prev_* columns, fraud_reason and is_fraud."""
-    return rules.classify(payments_with_previous(spark, tables_dir, bucket_seconds), params)
+    return rules.classify(payments_with_previous(spark, tables_dir, bucket_seconds, screened), params)
 
 
 def classify_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 
 from paysift import config as C
 from paysift.functions.timeutil import gap_seconds
-from paysift.operators import backtest, ingest, ledger, reports, stream_model
+from paysift.operators import backtest, ledger, reports, stream_model
 from paysift.operators.common import exact_sum
-from paysift.plans.screening import classified_payments, parsed_payments_checkpoint
+from paysift.plans.screening import (
+    accepted_from,
+    classified_payments,
+    parsed_payments_checkpoint,
+    screened_records_checkpoint,
+)
 from paysift.sources import tables
 
 
 def stream_rows(
     spark: SparkSession, tables_dir: str, params: C.RuleParams = C.DEFAULT_RULES,
-    slot_minutes: int = stream_model.DEFAULT_SLOT_MINUTES,
+    slot_minutes: int = stream_model.DEFAULT_SLOT_MINUTES, screened: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted payments with slot, watermark, late flag and stream verdict."""
-    payments = parsed_payments_checkpoint(spark, tables_dir, with_kafka_ts=True)
+    if screened is None:
+        screened = screened_records_checkpoint(spark, tables_dir)
+    payments = accepted_from(screened, with_kafka_ts=True)
     return stream_model.stream_classify(payments, params, slot_minutes)
 
 
@@ -47,11 +54,14 @@ def stream_late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_batch_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments whose stream verdict differs from the batch verdict, or that the stream dropped."""
-    streamed = stream_rows(spark, tables_dir).select(
+    screened = screened_records_checkpoint(spark, tables_dir)
+    streamed = stream_rows(spark, tables_dir, screened=screened).select(
         "tx_id", "user_id", "event_ts", "kafka_ts", F.col("fraud_reason").alias("stream_reason"),
         F.col("late").alias("dropped"),
     )
-    batch = classified_payments(spark, tables_dir).select("tx_id", F.col("fraud_reason").alias("batch_reason"))
+    batch = classified_payments(spark, tables_dir, screened=screened).select(
+        "tx_id", F.col("fraud_reason").alias("batch_reason")
+    )
     return (
         streamed.join(batch, "tx_id")
         .filter(F.col("dropped") | ~F.col("batch_reason").eqNullSafe(F.col("stream_reason")))
@@ -67,14 +77,14 @@ def stream_final_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch (arrival slot): records read, rejected, late, alerted, validated, watermark."""
     slot_minutes = stream_model.DEFAULT_SLOT_MINUTES
-    records = tables.tx_messages(spark, tables_dir)
-    distinct = ingest.screen_distinct_records(records).select(
+    screened = screened_records_checkpoint(spark, tables_dir)
+    distinct = screened.select(
         "tx_id", stream_model.slot_index(F.col("kafka_ts"), slot_minutes).alias("slot"), "reject_reason"
     )
     per_slot_records = distinct.groupBy("slot").agg(
         F.count(F.lit(1)).alias("records"), F.count("reject_reason").alias("rejected")
     )
-    rows = stream_rows(spark, tables_dir)
+    rows = stream_rows(spark, tables_dir, screened=screened)
     per_slot_rows = rows.groupBy("slot").agg(
         F.count(F.when(F.col("late"), 1)).alias("late"),
         F.count(F.when(~F.col("late") & F.col("is_fraud"), 1)).alias("alerts"),
