@@ -75,13 +75,13 @@ def ledger_reverify(
             F.col("fraud_reason").alias("stored_reason"),
         )
     )
-    split = sequence.hot_key_buckets(both, "user_id", F.unix_micros("timestamp"), rows_per_bucket)
+    split, bucket = sequence.split_hot_keys(both, "user_id", F.unix_micros("timestamp"), rows_per_bucket)
     with_prev = sequence.previous_row(
         split,
         key="user_id",
         order=("timestamp", "_ledger_order", "id"),
         carry=("id", "timestamp", "location"),
-        bucket=F.col("_hot_bucket"),
+        bucket=bucket,
     )
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     travel = F.coalesce(

@@ -243,7 +243,7 @@ def out_of_order_arrivals(
     Arrival order is (kafka_ts, tx_id); a row is out of order when its event_ts
     is before the latest event_ts among the user's earlier arrivals.
     """
-    rows = sequence.hot_key_buckets(
+    rows, bucket = sequence.split_hot_keys(
         payments_with_arrival.select("tx_id", "user_id", "event_ts", "kafka_ts"),
         "user_id", F.unix_micros("kafka_ts"), rows_per_bucket,
     )
@@ -252,7 +252,7 @@ def out_of_order_arrivals(
         key="user_id",
         order=("kafka_ts", "tx_id"),
         value="event_ts",
-        bucket=F.col("_hot_bucket"),
+        bucket=bucket,
         out_col="_latest_before",
     )
     return with_max.filter(F.col("event_ts") < F.col("_latest_before")).select(

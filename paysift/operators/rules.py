@@ -37,8 +37,7 @@ def ordering_buckets(
     """
     if bucket_seconds is not None:
         return payments, event_bucket(bucket_seconds)
-    split = sequence.hot_key_buckets(payments, "user_id", F.unix_micros("event_ts"), rows_per_bucket, "_user_bucket")
-    return split, F.col("_user_bucket")
+    return sequence.split_hot_keys(payments, "user_id", F.unix_micros("event_ts"), rows_per_bucket, "_user_bucket")
 
 
 def with_previous_event(
@@ -61,7 +60,7 @@ def with_previous_event(
         bucket=bucket,
         dedupe_on="tx_id" if dedupe else None,
     )
-    return out.drop("_user_bucket")
+    return out.select(*payments.columns, *[c for c in out.columns if c.startswith("prev_")])
 
 
 def high_value(amount: Column, threshold: float) -> Column:
@@ -144,4 +143,4 @@ def user_sequence(
     rows, bucket = ordering_buckets(payments.select("tx_id", "user_id", "event_ts"), bucket_seconds, rows_per_bucket)
     return sequence.position(
         rows, key="user_id", order=ORDER, bucket=bucket, seq="seq", total="user_rows"
-    ).drop("_user_bucket")
+    ).select("tx_id", "user_id", "event_ts", "seq", "user_rows")

@@ -29,22 +29,25 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 HOT_KEY_BROADCAST_LIMIT = 200_000
 
 
-def hot_key_buckets(
+def split_hot_keys(
     df: DataFrame,
     key: str,
     position: Column,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     out_col: str = "_hot_bucket",
-) -> DataFrame:
-    """Add a bucket column that splits only keys with more than rows_per_bucket rows.
+) -> tuple[DataFrame, Column | None]:
+    """Bucket rows so that only keys with more than rows_per_bucket rows are split.
 
     position: a number that never decreases along the ordering (e.g. epoch
-    microseconds of the first order column).  A key with at most
-    rows_per_bucket rows gets bucket 0 and is ordered by one task, as usual.  A
-    bigger key's range of positions is cut into equal slices sized to hold about
-    rows_per_bucket rows each.  There are at most rows / rows_per_bucket such
-    keys; their slice widths are broadcast when that count is within
-    HOT_KEY_BROADCAST_LIMIT (checked here), else joined by key.
+    microseconds of the first order column).  A bigger key's range of positions
+    is cut into equal slices sized to hold about rows_per_bucket rows each;
+    every other key gets bucket 0 and is ordered whole.  There are at most
+    rows / rows_per_bucket such keys; their slice widths are broadcast when that
+    count is within HOT_KEY_BROADCAST_LIMIT (checked here), else joined by key.
+
+    Returns (rows with out_col, that column), or (df, None) when no key is that
+    big, in which case the operators below order each key whole and need no
+    carry between buckets.
     """
     pos = "_pos"
     with_pos = df.withColumn(pos, position)
@@ -61,12 +64,14 @@ def hot_key_buckets(
         )
     )
     hot_count = hot.count()
+    if hot_count == 0:
+        return df, None
     side = F.broadcast(hot) if hot_count <= HOT_KEY_BROADCAST_LIMIT else hot
     joined = with_pos.join(side, key, "left")
     bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((F.col(pos) - F.col("_lo")) / F.col("_width"))
     )
-    return joined.select(*df.columns, bucket.cast("long").alias(out_col))
+    return joined.select(*df.columns, bucket.cast("long").alias(out_col)), F.col(out_col)
 
 
 def _bucketed(df: DataFrame, key: str, bucket: Column) -> DataFrame:
@@ -82,7 +87,7 @@ def previous_row(
     key: str,
     order: Sequence[str],
     carry: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     prefix: str = "prev_",
     dedupe_on: str | None = None,
 ) -> DataFrame:
@@ -91,10 +96,19 @@ def previous_row(
 
     dedupe_on: a column that identifies copies of one row (copies are equal in
     every column, so they sort next to each other); all but one copy is dropped.
+    bucket None: keys are small enough to be ordered whole (no carry needed).
     """
+    row = F.struct(*[F.col(c) for c in carry])
+    if bucket is None:
+        w = Window.partitionBy(key).orderBy(*order)
+        out = df.withColumn("_prev", F.lag(row).over(w))
+        if dedupe_on is not None:
+            out = out.withColumn("_lag_id", F.lag(dedupe_on).over(w)).filter(
+                F.col("_lag_id").isNull() | (F.col("_lag_id") != F.col(dedupe_on))
+            )
+        return out.select(*df.columns, *[F.col(f"_prev.{c}").alias(prefix + c) for c in carry])
     data = _bucketed(df, key, bucket)
     w = Window.partitionBy(key, _B).orderBy(*order)
-    row = F.struct(*[F.col(c) for c in carry])
     local = data.withColumn("_lag", F.lag(row).over(w))
     if dedupe_on is not None:
         local = local.withColumn("_lag_id", F.lag(dedupe_on).over(w)).filter(
@@ -112,10 +126,16 @@ def previous_row(
 
 
 def position(
-    df: DataFrame, key: str, order: Sequence[str], bucket: Column, seq: str = "seq", total: str = "key_rows"
+    df: DataFrame, key: str, order: Sequence[str], bucket: Column | None, seq: str = "seq", total: str = "key_rows"
 ) -> DataFrame:
     """Add the 1-based position of each row within its key in `order`, and the
     number of rows of the key."""
+    if bucket is None:
+        return df.select(
+            *df.columns,
+            F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long").alias(seq),
+            F.count(F.lit(1)).over(Window.partitionBy(key)).cast("long").alias(total),
+        )
     data = _bucketed(df, key, bucket)
     local = data.withColumn("_rn", F.row_number().over(Window.partitionBy(key, _B).orderBy(*order)))
     per_key = Window.partitionBy(key).orderBy(_B)
@@ -134,9 +154,12 @@ def position(
 
 
 def running_max_before(
-    df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column, out_col: str
+    df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column | None, out_col: str
 ) -> DataFrame:
     """Add the largest `value` among the same key's rows strictly before each row."""
+    if bucket is None:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(*df.columns, F.max(value).over(w).alias(out_col))
     data = _bucketed(df, key, bucket)
     w = Window.partitionBy(key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = data.withColumn("_local", F.max(value).over(w))
@@ -157,16 +180,20 @@ def last_marked(
     order: Sequence[str],
     mark: Column,
     carry: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     prefix: str,
     include_current: bool = False,
 ) -> DataFrame:
     """Add prefix+c for each carry column c, taken from the latest row of the
     same key, before each row (or at it, with include_current), for which
     `mark` is true; null when there is none."""
-    data = _bucketed(df.withColumn("_mark", mark), key, bucket)
     row = F.when(F.col("_mark"), F.struct(*[F.col(c) for c in carry]))
     end = 0 if include_current else -1
+    if bucket is None:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        out = df.withColumn("_mark", mark).withColumn("_hit", F.last(row, ignorenulls=True).over(w))
+        return out.select(*df.columns, *[F.col(f"_hit.{c}").alias(prefix + c) for c in carry])
+    data = _bucketed(df.withColumn("_mark", mark), key, bucket)
     w = Window.partitionBy(key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = data.withColumn("_local", F.last(row, ignorenulls=True).over(w))
     last = (

@@ -85,14 +85,14 @@ def stream_classify(
     """Every accepted payment with slot, watermark, late flag and, when not late,
     the stream's predecessor and verdict (fraud_reason, is_fraud)."""
     rows = with_lateness(payments_with_arrival, params.watermark_minutes, slot_minutes)
-    kept = sequence.hot_key_buckets(rows.filter(~F.col("late")), "user_id", F.col("slot"))
+    kept, bucket = sequence.split_hot_keys(rows.filter(~F.col("late")), "user_id", F.col("slot"))
     with_prev = sequence.previous_row(
         kept,
         key="user_id",
         order=("slot", "event_ts", "tx_id"),
         carry=rules.PREV_CARRY,
-        bucket=F.col("_hot_bucket"),
-    ).drop("_hot_bucket")
+        bucket=bucket,
+    ).select(*rows.columns, "prev_tx_id", "prev_event_ts", "prev_location")
     classified = rules.classify(with_prev, params)
     late = rows.filter(F.col("late")).select(
         *rows.columns,

@@ -18,8 +18,11 @@ def classified_pdf(spark, odd_dir):
     return pdf.sort_values(["user_id", "event_ts", "tx_id"]).reset_index(drop=True)
 
 
-def test_location_switches(spark, odd_dir, classified_pdf):
-    got = analytics.location_switches_by_user(spark, odd_dir).toPandas().set_index("user_id").sort_index()
+@pytest.mark.parametrize("bucket_seconds", [None, 60])
+def test_location_switches(spark, odd_dir, classified_pdf, bucket_seconds):
+    with_prev = screening.payments_with_previous(spark, odd_dir)
+    got = profiles.location_switches_by_user(with_prev, bucket_seconds=bucket_seconds)
+    got = got.toPandas().set_index("user_id").sort_index()
     rows = []
     for user, g in classified_pdf.groupby("user_id", sort=True):
         locs = list(g["location"])
@@ -35,8 +38,11 @@ def test_location_switches(spark, odd_dir, classified_pdf):
     pd.testing.assert_frame_equal(got.astype("int64"), want.astype("int64"))
 
 
-def test_travel_bursts(spark, odd_dir, classified_pdf):
-    got = analytics.travel_bursts(spark, odd_dir).toPandas().sort_values("first_tx_id").reset_index(drop=True)
+@pytest.mark.parametrize("bucket_seconds", [None, 60])
+def test_travel_bursts(spark, odd_dir, classified_pdf, bucket_seconds):
+    classified = screening.classified_payments(spark, odd_dir)
+    got = profiles.travel_bursts(classified, bucket_seconds=bucket_seconds)
+    got = got.toPandas().sort_values("first_tx_id").reset_index(drop=True)
     rows = []
     for user, g in classified_pdf.groupby("user_id", sort=True):
         recs = g.to_dict("records")

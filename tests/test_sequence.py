@@ -43,16 +43,22 @@ def test_previous_row_adaptive_buckets(payments, expected, rows_per_bucket):
 
 
 def test_hot_key_buckets_split_only_big_keys(payments):
-    split = sequence.hot_key_buckets(payments, "user_id", F.unix_micros("event_ts"), rows_per_bucket=100)
-    per_user = split.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("_hot_bucket").alias("b"))
+    split, bucket = sequence.split_hot_keys(payments, "user_id", F.unix_micros("event_ts"), rows_per_bucket=100)
+    assert bucket is not None
+    per_user = split.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct(bucket).alias("b"))
     rows = per_user.collect()
     assert all(r.b == 1 for r in rows if r.n <= 100)
     assert any(r.b > 1 for r in rows if r.n > 100)
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 86400])
+def test_no_hot_keys_means_no_buckets(payments):
+    _, bucket = sequence.split_hot_keys(payments, "user_id", F.unix_micros("event_ts"), rows_per_bucket=10**9)
+    assert bucket is None
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 86400, None])
 def test_position(payments, expected, bucket_seconds):
-    got = rules.user_sequence(payments, bucket_seconds).toPandas().set_index("tx_id")
+    got = rules.user_sequence(payments, bucket_seconds, rows_per_bucket=50).toPandas().set_index("tx_id")
     assert (got["seq"] == expected[0]["seq"].reindex(got.index)).all()
     counts = expected[0].groupby("user_id").size()
     assert (got["user_rows"].values == counts.reindex(got["user_id"]).values).all()
