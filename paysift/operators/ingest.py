@@ -42,11 +42,15 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     )
 
 
-def screen_records(records: DataFrame) -> DataFrame:
+def screen_records(records: DataFrame, barrier: bool = False) -> DataFrame:
     """Every record with its parsed fields and reject_reason (null when accepted).
 
     Records are not deduplicated here.  Output columns: tx_id, kafka_ts, value,
     the payment columns, and reject_reason.
+
+    barrier: pass the rows through a generator, which filters on reject_reason
+    cannot be pushed below; without it (or an aggregate such as deduplication in
+    between) Catalyst inlines the whole parse into such a filter.  Streams use it.
     """
     text = P.payload_text(F.col("value"))
     v = F.col("_v")
@@ -121,18 +125,21 @@ def screen_records(records: DataFrame) -> DataFrame:
     )
     parsed = parsed.select("*", reason.alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
-    return parsed.select(
-        "tx_id",
-        "kafka_ts",
-        "value",
+    out = [
+        F.col("tx_id"),
+        F.col("kafka_ts"),
+        F.col("value"),
         F.when(ok, F.col("_t_user_id")).alias("user_id"),
         F.when(ok, F.col("_ts_text")).alias("timestamp"),
         F.when(ok, F.col("_event_ts")).alias("event_ts"),
         F.when(ok, F.col("_t_merchant_category")).alias("merchant_category"),
         F.when(ok, F.col("_amount")).alias("amount"),
         F.when(ok, F.col("_t_location")).alias("location"),
-        "reject_reason",
-    )
+        F.col("reject_reason"),
+    ]
+    if barrier:
+        return parsed.select(F.inline(F.array(F.struct(*out))))
+    return parsed.select(*out)
 
 
 def screen_distinct_records(records: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def start_landing(
 
 def quarantine_rows(records: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
     """Rejected records with their reason, each msg_id once."""
-    rejected = ingest.screen_records(records).filter(F.col("reject_reason").isNotNull())
+    rejected = ingest.screen_records(records, barrier=True).filter(F.col("reject_reason").isNotNull())
     return (
         rejected.select(*ingest.REJECT_COLUMNS)
         .withWatermark("kafka_ts", dedupe_delay)

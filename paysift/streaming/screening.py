@@ -137,7 +137,7 @@ def _classify_accepted(screened: DataFrame, params: C.RuleParams) -> DataFrame:
 
 def classified_stream(records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> DataFrame:
     """Accepted payments of a record stream with prev_* columns, fraud_reason and is_fraud."""
-    return _classify_accepted(ingest.screen_records(records), params)
+    return _classify_accepted(ingest.screen_records(records, barrier=True), params)
 
 
 def start_scoring(records: DataFrame, model, table_path: str, checkpoint_dir: str,
@@ -163,7 +163,7 @@ def screen_stream(
     rows (ledger = fraud_alerts / validated_transactions), accepted rows dropped
     as late (ledger = late_drops) and rejects (ledger = quarantine, with value
     and reject_reason)."""
-    screened = ingest.screen_records(records)
+    screened = ingest.screen_records(records, barrier=True)
     classified = _classify_accepted(screened, params)
     routed = classified.select(
         F.col("tx_id").alias("id"),
