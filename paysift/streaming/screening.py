@@ -27,7 +27,7 @@ from decimal import Decimal
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -40,6 +40,7 @@ log = logging.getLogger("paysift.streaming")
 
 QUARANTINE = "quarantine"
 COMPLETED = "_completed"
+OUTCOMES = "outcomes"
 CATEGORY_COUNTS = "category_counts"
 # Accepted rows the stream dropped as late, kept for reporting.
 LATE = "late_drops"
@@ -198,42 +199,37 @@ def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            stats = {
-                r["ledger"]: r
-                for r in batch.dropDuplicates(["ledger", "id"]).groupBy("ledger")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
-                .collect()
-            }
-            for name in (QUARANTINE, LATE, C.ALERT_LEDGER, C.VALIDATED_LEDGER):
-                if name not in stats:
-                    continue
-                part = batch.filter(F.col("ledger") == name).dropDuplicates(["id"])
-                if name == QUARANTINE:
-                    part = part.select(F.col("id").alias("tx_id"), "kafka_ts", "value", "reject_reason")
-                elif name == LATE:
-                    part = part.select(F.col("id").alias("tx_id"), "user_id", F.col("timestamp").alias("event_ts"), "kafka_ts")
-                else:
-                    part = part.select(*ledger.LEDGER_ROW_COLUMNS)
-                # A retried batch overwrites what its earlier attempt wrote here.
-                part.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
-                log.info("batch %s: wrote %s rows to %s", batch_id, stats[name]["n"], name)
-            if C.ALERT_LEDGER in stats:
+            if batch.isEmpty():
+                log.info("batch %s: no rows, nothing written", batch_id)
+                return
+            rows = batch.dropDuplicates(["ledger", "id"])
+            counts = Observation(f"screening_batch_{batch_id}")
+            is_alert = F.col("ledger") == C.ALERT_LEDGER
+            is_valid = F.col("ledger") == C.VALIDATED_LEDGER
+            observed = rows.observe(
+                counts,
+                F.count(F.when(F.col("ledger") == QUARANTINE, 1)).alias("rejected"),
+                F.count(F.when(F.col("ledger") == LATE, 1)).alias("late"),
+                F.count(F.when(is_alert, 1)).alias("alerts"),
+                F.count(F.when(is_valid, 1)).alias("validated"),
+                F.coalesce(F.sum(F.when(is_alert, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("fraud_amount"),
+                F.coalesce(F.sum(F.when(is_valid, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias(
+                    "validated_amount"
+                ),
+            )
+            # All of the batch's outcomes in one write, one folder per table.  A
+            # retried batch overwrites what its earlier attempt wrote here.
+            observed.write.mode("overwrite").partitionBy("ledger").parquet(f"{out_dir}/{OUTCOMES}/batch_id={batch_id}")
+            stats = counts.get
+            log.info("batch %s: %s", batch_id, stats)
+            if stats["alerts"]:
                 (
-                    batch.filter(F.col("ledger") == C.ALERT_LEDGER).dropDuplicates(["id"])
-                    .groupBy("merchant_category").agg(F.count(F.lit(1)).alias("fraud_attempts"))
+                    rows.filter(is_alert).groupBy("merchant_category").agg(F.count(F.lit(1)).alias("fraud_attempts"))
                     .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{CATEGORY_COUNTS}/batch_id={batch_id}")
                 )
-
-            def count(name):
-                return int(stats[name]["n"]) if name in stats else 0
-
-            def amount(name):
-                value = stats[name]["amount"] if name in stats else None
-                return Decimal(value) if value is not None else Decimal(0)
-
             marker = batch.sparkSession.createDataFrame(
-                [(batch_id, count(QUARANTINE), count(LATE), count(C.ALERT_LEDGER), count(C.VALIDATED_LEDGER),
-                  amount(C.ALERT_LEDGER), amount(C.VALIDATED_LEDGER))],
+                [(batch_id, stats["rejected"], stats["late"], stats["alerts"], stats["validated"],
+                  Decimal(stats["fraud_amount"]), Decimal(stats["validated_amount"]))],
                 "batch_id long, rejected long, late long, alerts long, validated long, "
                 "fraud_amount decimal(38,2), validated_amount decimal(38,2)",
             )
@@ -275,35 +271,34 @@ def completed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/{COMPLETED}")
 
 
+def read_outcomes(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Rows of one table (a ledger, quarantine or late_drops) from completed batches."""
+    done = completed_batches(spark, out_dir).select("batch_id")
+    rows = spark.read.parquet(f"{out_dir}/{OUTCOMES}")
+    return rows.filter(F.col("ledger") == table).join(F.broadcast(done), "batch_id", "left_semi")
+
+
 def read_ledgers(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of both ledgers written by completed micro-batches."""
     done = completed_batches(spark, out_dir).select("batch_id")
-    parts = []
-    for name in (C.ALERT_LEDGER, C.VALIDATED_LEDGER):
-        try:
-            parts.append(
-                spark.read.parquet(f"{out_dir}/{name}").join(F.broadcast(done), "batch_id", "left_semi")
-            )
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-    if not parts:
-        return spark.createDataFrame([], ledger_schema())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*ledger.LEDGER_ROW_COLUMNS)
+    rows = spark.read.parquet(f"{out_dir}/{OUTCOMES}")
+    return (
+        rows.filter(F.col("ledger").isin(C.ALERT_LEDGER, C.VALIDATED_LEDGER))
+        .join(F.broadcast(done), "batch_id", "left_semi")
+        .select(*ledger.LEDGER_ROW_COLUMNS)
+    )
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    done = completed_batches(spark, out_dir).select("batch_id")
-    try:
-        rows = spark.read.parquet(f"{out_dir}/{QUARANTINE}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], "tx_id long, kafka_ts timestamp, value binary, reject_reason string")
-        raise
-    return rows.join(F.broadcast(done), "batch_id", "left_semi").select(*ingest.REJECT_COLUMNS).dropDuplicates(["tx_id"])
+    """Rejected records of completed micro-batches, each once."""
+    return read_outcomes(spark, out_dir, QUARANTINE).select(*ingest.REJECT_COLUMNS).dropDuplicates(["tx_id"])
+
+
+def read_late_drops(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted records the stream dropped behind the current watermark."""
+    return read_outcomes(spark, out_dir, LATE).select(
+        "tx_id", "user_id", F.col("timestamp").alias("event_ts"), "kafka_ts"
+    )
 
 
 def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:

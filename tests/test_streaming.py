@@ -101,7 +101,7 @@ def test_live_stream_drops_against_current_watermark(spark):
     run_stream(spark, os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ckpt"))
     got = stream_verdicts(spark, os.path.join(work, "out"))
     assert 8 not in got and got[5] == "IMPOSSIBLE_TRAVEL"
-    late = spark.read.parquet(os.path.join(work, "out", screening.LATE)).collect()
+    late = screening.read_late_drops(spark, os.path.join(work, "out")).collect()
     assert [r.tx_id for r in late] == [8]
 
 
