@@ -49,8 +49,10 @@ def batch_screening(
     """Screen every broker record and write quarantine and both ledgers in one job.
 
     Rows of the three tables are written by a single write partitioned by
-    table name, so the input is read and parsed once.  The run folder belongs
-    to run_id: rerunning the same run replaces it instead of adding rows.
+    table name, so the input is read and parsed once.  Each execution of a run
+    writes a new attempt folder under the run's folder; readers take the latest
+    committed attempt (read_batch_screening), so rerunning the same run replaces
+    its output instead of adding rows, and nothing is deleted.
     Returns the ledger rows read back (id, ledger, business columns, fraud_reason).
     """
     base = files.output_base(spark, out_dir)
@@ -79,11 +81,24 @@ def batch_screening(
         F.count(F.when(F.col("ledger") == C.VALIDATED_LEDGER, 1)).alias(C.VALIDATED_LEDGER),
         F.count(F.when(F.col("ledger") == QUARANTINE, 1)).alias(QUARANTINE),
     )
-    path = files.run_path(base, "batch_screening", run_id)
-    outcome.write.mode("overwrite").partitionBy("ledger").parquet(path)
+    path = f"{files.run_path(base, 'batch_screening', run_id)}/attempt={files.new_run_id()}"
+    outcome.write.mode("errorifexists").partitionBy("ledger").parquet(path)
     log.info("batch screening %s wrote %s", run_id, counts.get)
-    written = spark.read.parquet(path)
-    return written.filter(F.col("ledger") != QUARANTINE).select(*ledger.LEDGER_ROW_COLUMNS)
+    return read_batch_screening(spark, base, run_id)
+
+
+def read_batch_screening(spark: SparkSession, base: str, run_id: str, table: str | None = None) -> DataFrame:
+    """Ledger rows (or one table's rows) of the latest committed attempt of a run.
+
+    Attempt folders become visible only when their write job commits, so the
+    latest visible attempt is complete.
+    """
+    rows = spark.read.parquet(files.run_path(base, "batch_screening", run_id))
+    latest = rows.agg(F.max("attempt").alias("attempt"))
+    current = rows.join(F.broadcast(latest), "attempt", "left_semi")
+    if table is not None:
+        return current.filter(F.col("ledger") == table)
+    return current.filter(F.col("ledger") != QUARANTINE).select(*ledger.LEDGER_ROW_COLUMNS)
 
 
 def ledger_typing(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:

@@ -35,6 +35,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from paysift import config as C
 from paysift.functions import payload as P
 from paysift.operators import ingest, ledger, rules, scoring
+from paysift.sinks import files
 
 log = logging.getLogger("paysift.streaming")
 
@@ -202,8 +203,12 @@ def _write_batch(out_dir: str):
             if batch.isEmpty():
                 log.info("batch %s: no rows, nothing written", batch_id)
                 return
+            # Every attempt at a batch writes its own folder; the completion record
+            # names the attempt, so a retried batch replaces an earlier attempt for
+            # readers without deleting anything.
+            attempt = files.new_run_id()
             rows = batch.dropDuplicates(["ledger", "id"])
-            counts = Observation(f"screening_batch_{batch_id}")
+            counts = Observation(f"screening_batch_{batch_id}_{attempt}")
             is_alert = F.col("ledger") == C.ALERT_LEDGER
             is_valid = F.col("ledger") == C.VALIDATED_LEDGER
             observed = rows.observe(
@@ -217,24 +222,24 @@ def _write_batch(out_dir: str):
                     "validated_amount"
                 ),
             )
-            # All of the batch's outcomes in one write, one folder per table.  A
-            # retried batch overwrites what its earlier attempt wrote here.
-            observed.write.mode("overwrite").partitionBy("ledger").parquet(f"{out_dir}/{OUTCOMES}/batch_id={batch_id}")
+            folder = f"batch_id={batch_id}/attempt={attempt}"
+            # All of the batch's outcomes in one write, one folder per table.
+            observed.write.mode("errorifexists").partitionBy("ledger").parquet(f"{out_dir}/{OUTCOMES}/{folder}")
             stats = counts.get
-            log.info("batch %s: %s", batch_id, stats)
+            log.info("batch %s attempt %s: %s", batch_id, attempt, stats)
             if stats["alerts"]:
                 (
                     rows.filter(is_alert).groupBy("merchant_category").agg(F.count(F.lit(1)).alias("fraud_attempts"))
-                    .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{CATEGORY_COUNTS}/batch_id={batch_id}")
+                    .coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{CATEGORY_COUNTS}/{folder}")
                 )
             marker = batch.sparkSession.createDataFrame(
-                [(batch_id, stats["rejected"], stats["late"], stats["alerts"], stats["validated"],
+                [(batch_id, attempt, stats["rejected"], stats["late"], stats["alerts"], stats["validated"],
                   Decimal(stats["fraud_amount"]), Decimal(stats["validated_amount"]))],
-                "batch_id long, rejected long, late long, alerts long, validated long, "
+                "batch_id long, attempt string, rejected long, late long, alerts long, validated long, "
                 "fraud_amount decimal(38,2), validated_amount decimal(38,2)",
             )
             # Written last: a batch counts as complete only once both ledgers are written.
-            marker.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{COMPLETED}/batch={batch_id}")
+            marker.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{COMPLETED}/{batch_id}-{attempt}")
         finally:
             batch.unpersist()
 
@@ -268,23 +273,29 @@ def start_screening(
 
 
 def completed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{COMPLETED}")
+    """One completion record per finished batch (the latest attempt when a batch was retried)."""
+    records = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/{COMPLETED}")
+    latest = records.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return records.join(latest, ["batch_id", "attempt"])
+
+
+def _committed(spark: SparkSession, out_dir: str, table_dir: str) -> DataFrame:
+    done = completed_batches(spark, out_dir).select("batch_id", "attempt")
+    rows = spark.read.parquet(f"{out_dir}/{table_dir}")
+    # One row per completed batch: a small, bounded broadcast.
+    return rows.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi")
 
 
 def read_outcomes(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Rows of one table (a ledger, quarantine or late_drops) from completed batches."""
-    done = completed_batches(spark, out_dir).select("batch_id")
-    rows = spark.read.parquet(f"{out_dir}/{OUTCOMES}")
-    return rows.filter(F.col("ledger") == table).join(F.broadcast(done), "batch_id", "left_semi")
+    return _committed(spark, out_dir, OUTCOMES).filter(F.col("ledger") == table)
 
 
 def read_ledgers(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of both ledgers written by completed micro-batches."""
-    done = completed_batches(spark, out_dir).select("batch_id")
-    rows = spark.read.parquet(f"{out_dir}/{OUTCOMES}")
     return (
-        rows.filter(F.col("ledger").isin(C.ALERT_LEDGER, C.VALIDATED_LEDGER))
-        .join(F.broadcast(done), "batch_id", "left_semi")
+        _committed(spark, out_dir, OUTCOMES)
+        .filter(F.col("ledger").isin(C.ALERT_LEDGER, C.VALIDATED_LEDGER))
         .select(*ledger.LEDGER_ROW_COLUMNS)
     )
 
@@ -317,8 +328,7 @@ def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def fraud_by_category(spark: SparkSession, out_dir: str) -> DataFrame:
     """Live fraud attempts per category: per-batch counts summed over completed batches, ranked."""
-    done = completed_batches(spark, out_dir).select("batch_id")
-    counts = spark.read.parquet(f"{out_dir}/{CATEGORY_COUNTS}").join(F.broadcast(done), "batch_id", "left_semi")
+    counts = _committed(spark, out_dir, CATEGORY_COUNTS)
     totals = counts.groupBy("merchant_category").agg(F.sum("fraud_attempts").cast("long").alias("fraud_attempts"))
     rank = F.row_number().over(Window.orderBy(F.desc("fraud_attempts"), F.asc("merchant_category")))
     return totals.select(rank.cast("long").alias("rank"), "merchant_category", "fraud_attempts")

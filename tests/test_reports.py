@@ -92,5 +92,6 @@ def test_batch_screening_rerun_replaces_its_output(spark, sf001, out_dir):
     again = ledgers.batch_screening(spark, sf001, out_dir, run_id="r1", as_of=AS_OF)
     assert again.count() == n
     assert n == screening.parse_payloads(spark, sf001).count()
-    assert n == spark.read.parquet(os.path.join(out_dir, "batch_screening", "run_id=r1")).filter(
-        F.col("ledger") != "quarantine").count()
+    assert len(os.listdir(os.path.join(out_dir, "batch_screening", "run_id=r1"))) >= 2
+    rejected = ledgers.read_batch_screening(spark, out_dir, "r1", table="quarantine")
+    assert rejected.count() == screening.rejected_payloads(spark, sf001).count()

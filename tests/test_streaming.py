@@ -115,3 +115,26 @@ def test_live_stream_quarantines_rejects(spark):
     run_stream(spark, os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ckpt"))
     q = screening.read_quarantine(spark, os.path.join(work, "out")).collect()
     assert [(r.tx_id, r.reject_reason) for r in q] == [(100, "malformed_json")]
+
+
+def test_retried_batch_adds_no_duplicates(spark):
+    from decimal import Decimal
+
+    work = tempfile.mkdtemp(prefix="paysift-stream-", dir="/tmp")
+    out = os.path.join(work, "out")
+    when = datetime(2026, 5, 10, 10, tzinfo=timezone.utc)
+    batch = spark.createDataFrame(
+        [
+            (1, "fraud_alerts", "U1", when, Decimal("6000.00"), "travel", "Peru", "HIGH_VALUE", 1, None, None, when),
+            (2, "validated_transactions", "U1", when, Decimal("10.00"), "fuel", "Peru", None, 2, None, None, when),
+        ],
+        "id long, ledger string, user_id string, timestamp timestamp, amount decimal(14,2), "
+        "merchant_category string, location string, fraud_reason string, tx_id long, value binary, "
+        "reject_reason string, kafka_ts timestamp",
+    )
+    write = screening._write_batch(out)
+    write(batch, 0)
+    write(batch, 0)  # the same micro-batch, retried after a failure
+    assert sorted(r.id for r in screening.read_ledgers(spark, out).collect()) == [1, 2]
+    totals = screening.running_totals(spark, out).first()
+    assert (totals.alert_rows, totals.validated_rows) == (1, 1)
