@@ -12,6 +12,8 @@ from helpers import record, records_df
 from paysift.operators import ingest
 from paysift.sources import tables
 
+# A payment payload made up for the test; the cases below change one thing each,
+# including deliberately corrupted payloads.
 SAMPLE = {
     "user_id": "U1001",
     "timestamp": "2026-05-10T10:00:00+00:00",

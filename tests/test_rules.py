@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from helpers import payment, records_df
 from paysift.operators import ingest, ledger, reports, rules
 
-# (tx_id, user, time, category, amount, location, expected verdict)
+# Payments made up for the test: (tx_id, user, time, category, amount, location, expected verdict).
 CASES = [
     (1, "U1001", "10:00:00", "grocery", 100.00, "Germany", None),  # no predecessor
     (2, "U1001", "10:10:00", "travel", 50.00, "Japan", "IMPOSSIBLE_TRAVEL"),  # exactly 600 s counts

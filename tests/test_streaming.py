@@ -15,6 +15,7 @@ from paysift.streaming import screening
 
 ARRIVAL0 = datetime(2026, 5, 10, 12, 0, tzinfo=timezone.utc)
 
+# Payments made up for the test, by micro-batch:
 # (micro-batch, tx_id, user, time, location, stream verdict, batch verdict); "late" = dropped.
 REPLAY = [
     (0, 1, "U1001", "10:00:00", "Germany", None, None),
