@@ -59,7 +59,8 @@ def batch_screening(
     run_id = run_id or files.new_run_id()
     created = F.lit(run_instant(as_of)).cast("timestamp")
     screened = screened_records_checkpoint(spark, tables_dir)
-    routed = ledger.route(rules.classify(rules.with_previous_event(accepted_from(screened)), params))
+    accepted = accepted_from(screened, distinct=False)
+    routed = ledger.route(rules.classify(rules.with_previous_event(accepted, dedupe=True), params))
     rejected = rejected_from(screened)
     ledger_rows = routed.select(
         *ledger.LEDGER_ROW_COLUMNS, created.alias("created_at"),
@@ -137,7 +138,8 @@ def ledger_backfill_merge(
     spans the re-screened payments: earliest event time to just past the latest.
     """
     screened = screened_records_checkpoint(spark, tables_dir)
-    routed = ledger.route(rules.classify(rules.with_previous_event(accepted_from(screened))))
+    accepted = accepted_from(screened, distinct=False)
+    routed = ledger.route(rules.classify(rules.with_previous_event(accepted, dedupe=True)))
     if start is None or end is None:
         bounds = routed.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
         start = start or bounds["lo"]

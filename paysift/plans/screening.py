@@ -51,29 +51,38 @@ def payments_with_previous(
     """
     if screened is None:
         screened = screened_records_checkpoint(spark, tables_dir)
-    return rules.with_previous_event(accepted_from(screened), bucket_seconds)
+    # Redelivered copies are identical rows, so they meet in the user's ordered
+    # window and are dropped there: no separate shuffle by record id.
+    return rules.with_previous_event(accepted_from(screened, distinct=False), bucket_seconds, dedupe=True)
 
 
 def screened_records_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct record with its parsed fields and reject reason, parsed once
-    and checkpointed to the shared checkpoint folder for reuse by several branches.
-
-    The raw value is kept only for rejected records (a small share), since only
-    the quarantine needs it.
+    """Every record with its parsed fields and reject reason, parsed once and
+    checkpointed to the shared checkpoint folder for reuse by several branches.
+
+    Records are not deduplicated here (that would cost a shuffle by record id);
+    each consumer drops redelivered copies where it is cheapest.  The raw value
+    is kept only for rejected records (a small share), since only the
+    quarantine needs it.  The checkpoint also keeps Catalyst from inlining the
+    parse into later filters on reject_reason.
     """
     ensure_checkpoint_dir(spark)
-    screened = ingest.screen_distinct_records(tables.tx_messages(spark, tables_dir))
+    screened = ingest.screen_records(tables.tx_messages(spark, tables_dir))
     slim = screened.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
     return slim.checkpoint(eager=True)
 
 
-def accepted_from(screened: DataFrame, with_kafka_ts: bool = False) -> DataFrame:
+def accepted_from(screened: DataFrame, with_kafka_ts: bool = False, distinct: bool = True) -> DataFrame:
+    """Accepted payments of a screened-records checkpoint, each record once (with
+    distinct) or with redelivered copies left for the caller to drop."""
     cols = list(ingest.PAYMENT_COLUMNS) + (["kafka_ts"] if with_kafka_ts else [])
-    return screened.filter(F.col("reject_reason").isNull()).select(*cols)
+    accepted = screened.filter(F.col("reject_reason").isNull()).select(*cols)
+    return accepted.dropDuplicates(["tx_id"]) if distinct else accepted
 
 
 def rejected_from(screened: DataFrame) -> DataFrame:
-    return screened.filter(F.col("reject_reason").isNotNull()).select(*ingest.REJECT_COLUMNS)
+    """Rejected records of a screened-records checkpoint, each record once."""
+    return screened.filter(F.col("reject_reason").isNotNull()).select(*ingest.REJECT_COLUMNS).dropDuplicates(["tx_id"])
 
 
 def parsed_payments_checkpoint(spark: SparkSession, tables_dir: str, with_kafka_ts: bool = False) -> DataFrame:

@@ -80,7 +80,7 @@ def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     screened = screened_records_checkpoint(spark, tables_dir)
     distinct = screened.select(
         "tx_id", stream_model.slot_index(F.col("kafka_ts"), slot_minutes).alias("slot"), "reject_reason"
-    )
+    ).dropDuplicates(["tx_id"])
     per_slot_records = distinct.groupBy("slot").agg(
         F.count(F.lit(1)).alias("records"), F.count("reject_reason").alias("rejected")
     )
