@@ -20,7 +20,7 @@ def micros(ts):
     return round(aware.timestamp() * 1_000_000)
 
 
-def replay(rows):
+def replay(rows, lateness_us=LATENESS_US):
     """rows: dicts with tx_id, user_id, ev (us), arrival (us), location, amount."""
     batches = defaultdict(list)
     for r in rows:
@@ -29,7 +29,7 @@ def replay(rows):
     state = {}
     verdicts, late, marks = {}, set(), {}
     for k in sorted(batches):
-        watermark = None if latest is None else latest - LATENESS_US
+        watermark = None if latest is None else latest - lateness_us
         marks[k] = watermark
         for r in batches[k]:
             if watermark is not None and r["ev"] < watermark:
@@ -47,17 +47,29 @@ def replay(rows):
             state[user] = prev
         batch_max = max(r["ev"] for r in batches[k])
         latest = batch_max if latest is None else max(latest, batch_max)
-        next_mark = latest - LATENESS_US
+        next_mark = latest - lateness_us
         state = {u: s for u, s in state.items() if not next_mark > s["ev"] + TTL_US}
     return verdicts, late, state, marks
 
 
 @pytest.fixture(scope="module")
-def replayed(spark, sf001):
+def payment_rows(spark, sf001):
     payments = screening.parsed_payments_checkpoint(spark, sf001, with_kafka_ts=True).collect()
-    rows = [dict(tx_id=r.tx_id, user_id=r.user_id, ev=micros(r.event_ts), arrival=micros(r.kafka_ts),
+    return [dict(tx_id=r.tx_id, user_id=r.user_id, ev=micros(r.event_ts), arrival=micros(r.kafka_ts),
                  location=r.location, amount=r.amount) for r in payments]
-    return replay(rows)
+
+
+@pytest.fixture(scope="module")
+def replayed(payment_rows):
+    return replay(payment_rows)
+
+
+def test_watermark_what_if_matches_replay(spark, sf001, payment_rows):
+    got = {r.rule_set_id: (r.watermark_minutes, r.late_rows, r.late_users) for r in streams.watermark_what_if(spark, sf001).collect()}
+    by_user = {r["tx_id"]: r["user_id"] for r in payment_rows}
+    for rule_set_id, (minutes, late_rows, late_users) in got.items():
+        _, late, _, _ = replay(payment_rows, minutes * 60 * 1_000_000)
+        assert (late_rows, late_users) == (len(late), len({by_user[t] for t in late})), rule_set_id
 
 
 def test_stream_screening_matches_replay(spark, sf001, replayed):
