@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from paysift.sources.tables import TX_MESSAGE_SCHEMA
 
 
+# Records per micro-batch.  The screening stream hands each user's rows of a
+# micro-batch to one state-function call, so a bound on the micro-batch bounds
+# what a hot account can put in one task.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 10_000_000
+
+
 def kafka_records(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = DEFAULT_MAX_OFFSETS_PER_TRIGGER,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Records of a Kafka topic (needs the Kafka connector on the classpath).
