@@ -9,9 +9,11 @@ marked row) is carried over from a per-(key, bucket) summary: one small row
 per bucket, ordered per key by a second, much smaller window.
 
 The bucket column must be monotone in the ordering (rows of a later bucket
-never sort before rows of an earlier one), e.g. the event-time hour when the
-order starts with event time.  Both the bucketed window and the summary
-aggregate read one shuffle of the data, which Spark reuses.
+never sort before rows of an earlier one), e.g. an event-time slice when the
+order starts with event time.  The bucketed window and the summary both read
+the input, so callers pass an input that is cheap to read twice (a
+checkpoint).  With no bucket column (bucket=None) a key is ordered whole by one
+window and no summary is built; split_hot_keys chooses between the two.
 """
 
 from __future__ import annotations
