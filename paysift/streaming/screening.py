@@ -45,6 +45,12 @@ OUTCOMES = "outcomes"
 CATEGORY_COUNTS = "category_counts"
 # Accepted rows the stream dropped as late, kept for reporting.
 LATE = "late_drops"
+# Columns of the per-batch outcome rows, as read back (table name in `ledger`).
+OUTCOME_SCHEMA = (
+    "id long, user_id string, timestamp timestamp, amount decimal(14,2), merchant_category string, "
+    "location string, fraud_reason string, tx_id long, value binary, reject_reason string, "
+    "kafka_ts timestamp, batch_id long, attempt string, ledger string"
+)
 
 _PREV_SCHEMA = T.StructType(
     [
@@ -272,29 +278,52 @@ def start_screening(
     return writer.start()
 
 
+COMPLETION_SCHEMA = (
+    "batch_id long, attempt string, rejected long, late long, alerts long, validated long, "
+    "fraud_amount decimal(38,2), validated_amount decimal(38,2)"
+)
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
 def completed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One completion record per finished batch (the latest attempt when a batch was retried)."""
-    records = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/{COMPLETED}")
+    """One completion record per finished batch (the latest attempt when a batch was retried);
+    empty before the first batch completes."""
+    try:
+        records = spark.read.schema(COMPLETION_SCHEMA).option("recursiveFileLookup", True).parquet(
+            f"{out_dir}/{COMPLETED}"
+        )
+    except Exception as err:
+        if not _missing(err):
+            raise
+        return spark.createDataFrame([], COMPLETION_SCHEMA)
     latest = records.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return records.join(latest, ["batch_id", "attempt"])
 
 
-def _committed(spark: SparkSession, out_dir: str, table_dir: str) -> DataFrame:
+def _committed(spark: SparkSession, out_dir: str, table_dir: str, empty_schema: str) -> DataFrame:
     done = completed_batches(spark, out_dir).select("batch_id", "attempt")
-    rows = spark.read.parquet(f"{out_dir}/{table_dir}")
+    try:
+        rows = spark.read.parquet(f"{out_dir}/{table_dir}")
+    except Exception as err:
+        if not _missing(err):
+            raise
+        return spark.createDataFrame([], empty_schema)
     # One row per completed batch: a small, bounded broadcast.
     return rows.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi")
 
 
 def read_outcomes(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Rows of one table (a ledger, quarantine or late_drops) from completed batches."""
-    return _committed(spark, out_dir, OUTCOMES).filter(F.col("ledger") == table)
+    return _committed(spark, out_dir, OUTCOMES, OUTCOME_SCHEMA).filter(F.col("ledger") == table)
 
 
 def read_ledgers(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of both ledgers written by completed micro-batches."""
     return (
-        _committed(spark, out_dir, OUTCOMES)
+        _committed(spark, out_dir, OUTCOMES, OUTCOME_SCHEMA)
         .filter(F.col("ledger").isin(C.ALERT_LEDGER, C.VALIDATED_LEDGER))
         .select(*ledger.LEDGER_ROW_COLUMNS)
     )
@@ -328,7 +357,9 @@ def running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def fraud_by_category(spark: SparkSession, out_dir: str) -> DataFrame:
     """Live fraud attempts per category: per-batch counts summed over completed batches, ranked."""
-    counts = _committed(spark, out_dir, CATEGORY_COUNTS)
+    counts = _committed(
+        spark, out_dir, CATEGORY_COUNTS, "merchant_category string, fraud_attempts long, batch_id long, attempt string"
+    )
     totals = counts.groupBy("merchant_category").agg(F.sum("fraud_attempts").cast("long").alias("fraud_attempts"))
     rank = F.row_number().over(Window.orderBy(F.desc("fraud_attempts"), F.asc("merchant_category")))
     return totals.select(rank.cast("long").alias("rank"), "merchant_category", "fraud_attempts")

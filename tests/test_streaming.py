@@ -139,3 +139,12 @@ def test_retried_batch_adds_no_duplicates(spark):
     assert sorted(r.id for r in screening.read_ledgers(spark, out).collect()) == [1, 2]
     totals = screening.running_totals(spark, out).first()
     assert (totals.alert_rows, totals.validated_rows) == (1, 1)
+
+
+def test_readers_before_any_batch(spark):
+    out = tempfile.mkdtemp(prefix="paysift-stream-", dir="/tmp")
+    assert screening.read_ledgers(spark, out).count() == 0
+    assert screening.read_quarantine(spark, out).count() == 0
+    totals = screening.running_totals(spark, out).first()
+    assert (totals.alert_rows, totals.validated_rows, totals.total_ingress_amount) == (0, 0, 0)
+    assert screening.fraud_by_category(spark, out).count() == 0
