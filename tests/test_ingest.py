@@ -166,3 +166,17 @@ def test_published_messages_parse_back_unchanged(spark, odd_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, original.collect()))
     keyed = messages.join(payments.select("tx_id", "user_id"), "tx_id")
     assert keyed.filter(F.col("key") != F.encode("user_id", "UTF-8")).count() == 0
+
+
+def test_repeated_keys_with_session_option(spark):
+    # A payload with a repeated field, made up for the test.
+    payload = '{"user_id": "U1", "timestamp": "2026-05-10T10:00:00Z", "merchant_category": "x", ' \
+              '"amount": 1.0, "amount": 2.5, "location": "Peru"}'
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        row = ingest.screen_distinct_records(records_df(spark, [record(1, payload)])).first()
+        assert row.reject_reason is None and row.amount == 2.5
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    row = ingest.screen_distinct_records(records_df(spark, [record(1, payload)])).first()
+    assert row.reject_reason == "malformed_json"
