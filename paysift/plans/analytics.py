@@ -82,6 +82,11 @@ def travel_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.travel_route_counts(travel_alert_explain(spark, tables_dir))
 
 
+def velocity_alerts(spark: SparkSession, tables_dir: str, limit: int = 5) -> DataFrame:
+    """Users with more than `limit` payments inside some 10-minute event-time window."""
+    return profiles.velocity_alerts(parsed_payments_checkpoint(spark, tables_dir), limit)
+
+
 def travel_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive impossible-travel alerts of a user."""
     return profiles.travel_bursts(classified_payments(spark, tables_dir))

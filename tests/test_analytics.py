@@ -1,5 +1,6 @@
 """Jobs without reference SQL, against brute-force pandas versions on the odd tables."""
 
+import bisect
 import unicodedata
 
 import pandas as pd
@@ -158,3 +159,18 @@ def test_generator_is_partition_independent_with_expected_shares(spark):
     mixed = synthetic.inject_mix(synthetic.baseline_transactions(spark, 100000, start)).groupBy("injected").count()
     shares = {r.injected: r["count"] / 100000 for r in mixed.collect()}
     assert abs(shares.get("HIGH_VALUE", 0) + shares.get("IMPOSSIBLE_TRAVEL", 0) - 0.08) < 0.005
+
+
+@pytest.mark.parametrize("rows_per_bucket", [10**9, 25])
+def test_velocity_counts(spark, odd_dir, rows_per_bucket):
+    payments = screening.parsed_payments_checkpoint(spark, odd_dir)
+    got = profiles.velocity(payments, 600, rows_per_bucket).select("tx_id", "in_window").toPandas().set_index("tx_id")
+    pdf = payments.select("tx_id", "user_id", "event_ts").toPandas()
+    pdf["us"] = pd.to_datetime(pdf["event_ts"], utc=True).astype("int64") // 1000
+    want = {}
+    for _, g in pdf.groupby("user_id"):
+        us = sorted(g["us"])
+        for tx, t in zip(g["tx_id"], g["us"]):
+            want[tx] = bisect.bisect_right(us, t) - bisect.bisect_left(us, t - 600_000_000)
+    assert len(got) == len(want)
+    assert all(got.loc[tx, "in_window"] == n for tx, n in want.items())
