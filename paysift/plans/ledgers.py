@@ -148,4 +148,6 @@ def ledger_backfill_merge(
     base = files.output_base(spark, out_dir)
     path = files.run_path(base, "ledgers", files.new_run_id())
     merged.write.mode("errorifexists").partitionBy("ledger").parquet(path)
-    return spark.read.parquet(path).select(*ledger.LEDGER_ROW_COLUMNS)
+    return spark.read.parquet(path).select(
+        "ledger", "id", "user_id", "timestamp", "amount", "merchant_category", "location", "fraud_reason"
+    )
