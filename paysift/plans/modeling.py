@@ -8,7 +8,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift import config as C
 from paysift.operators import scoring
 from paysift.plans.screening import payments_with_previous
 from paysift.sinks import files
@@ -36,10 +35,5 @@ def fraud_score_model(
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a fraud score model saved by fraud_score_model, e.g. to score the live stream."""
     return PipelineModel.load(path)
-
-
-def score_stream(model: PipelineModel, classified_stream: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> DataFrame:
-    """Score a stream of classified payments (with prev_* columns) next to the rule verdict."""
-    feats = scoring.features(classified_stream, params, keep=("fraud_reason",))
-    return scoring.score(model, feats)

@@ -365,13 +365,6 @@ def fraud_by_category(spark: SparkSession, out_dir: str) -> DataFrame:
     return totals.select(rank.cast("long").alias("rank"), "merchant_category", "fraud_attempts")
 
 
-def ledger_schema() -> str:
-    return (
-        "id long, ledger string, user_id string, timestamp timestamp, amount decimal(14,2), "
-        "merchant_category string, location string, fraud_reason string"
-    )
-
-
 def late_rows_dropped(query) -> int:
     """Rows the query's stateful operator dropped behind the watermark, over its progress."""
     total = 0
