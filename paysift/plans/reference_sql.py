@@ -416,6 +416,84 @@ SELECT msg_id, count(*) AS cases, arg_min(dispute_id, (opened_at, dispute_id)) A
 FROM disputes WHERE msg_id IS NOT NULL GROUP BY msg_id HAVING count(*) >= 2
 """
 
+# Accepted payments as the screening stream sees them: micro-batch = 5-minute arrival slot,
+# watermark = latest event time of earlier slots - 15 minutes, predecessor = previous
+# non-late payment of the user in (slot, event_ts, tx_id) order.
+_STREAMED = f"""
+{_CLASSIFIED},
+slots AS (SELECT *, CAST(floor(epoch_us(kafka_ts) / 300000000) AS BIGINT) AS slot FROM pay),
+slot_max AS (SELECT slot, max(event_ts) AS m FROM slots GROUP BY slot),
+marks AS (
+    SELECT slot, max(m) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+    FROM slot_max
+),
+lat AS (
+    SELECT s.*, m.latest_before - INTERVAL 15 MINUTE AS watermark,
+           coalesce(s.event_ts < m.latest_before - INTERVAL 15 MINUTE, false) AS late
+    FROM slots s JOIN marks m USING (slot)
+),
+kept AS (
+    SELECT *, LAG(tx_id) OVER w AS p_tx, LAG(event_ts) OVER w AS p_ts, LAG(location) OVER w AS p_loc
+    FROM lat WHERE NOT late WINDOW w AS (PARTITION BY user_id ORDER BY slot, event_ts, tx_id)
+),
+scls AS (
+    SELECT *, CASE WHEN p_tx IS NOT NULL AND location <> p_loc
+                        AND epoch_us(event_ts) - epoch_us(p_ts) BETWEEN 0 AND 600000000 THEN 'IMPOSSIBLE_TRAVEL'
+                   WHEN amount > 5000 THEN 'HIGH_VALUE' END AS s_reason
+    FROM kept
+)
+"""
+
+STREAM_LATE_DROPS = f"""
+WITH {_STREAMED}
+SELECT tx_id, user_id, event_ts, kafka_ts, watermark, (epoch_us(watermark) - epoch_us(event_ts)) / 1e6 AS behind_seconds
+FROM lat WHERE late
+"""
+
+STREAM_FINAL_STATE = f"""
+WITH {_STREAMED},
+last AS (SELECT user_id, arg_max(tx_id, (slot, event_ts, tx_id)) AS last_tx_id FROM kept GROUP BY user_id),
+held AS (
+    SELECT l.user_id, k.event_ts AS last_event_ts, k.location AS last_location, l.last_tx_id
+    FROM last l JOIN kept k ON k.tx_id = l.last_tx_id
+)
+SELECT * FROM held
+WHERE (SELECT max(event_ts) FROM pay) - INTERVAL 15 MINUTE <= last_event_ts + INTERVAL 20 MINUTE
+"""
+
+STREAM_FRAUD_BY_CATEGORY = f"""
+WITH {_STREAMED}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY count(*) DESC, merchant_category) AS BIGINT) AS rank,
+       merchant_category, count(*) AS fraud_attempts
+FROM scls WHERE s_reason IS NOT NULL GROUP BY merchant_category
+"""
+
+STREAM_ALERT_RATE = f"""
+WITH {_STREAMED}
+SELECT time_bucket(INTERVAL 10 MINUTE, event_ts) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, event_ts) + INTERVAL 10 MINUTE AS window_end,
+       s_reason AS fraud_reason, count(*) AS alerts, sum(amount) AS fraud_amount
+FROM scls WHERE s_reason IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAM_BATCH_DIVERGENCE = f"""
+WITH {_STREAMED}
+SELECT l.tx_id, l.user_id, l.event_ts, l.kafka_ts, c.fraud_reason AS batch_reason, s.s_reason AS stream_reason,
+       l.late AS dropped
+FROM lat l JOIN cls c USING (tx_id) LEFT JOIN scls s USING (tx_id)
+WHERE l.late OR c.fraud_reason IS DISTINCT FROM s.s_reason
+"""
+
+WATERMARK_WHAT_IF = f"""
+WITH {_STREAMED},
+behind AS (SELECT s.user_id, epoch_us(m.latest_before) - epoch_us(s.event_ts) AS b FROM slots s JOIN marks m USING (slot))
+SELECT r.rule_set_id, r.watermark_minutes,
+       count(*) FILTER (WHERE b > CAST(r.watermark_minutes AS BIGINT) * 60000000) AS late_rows,
+       count(DISTINCT user_id) FILTER (WHERE b > CAST(r.watermark_minutes AS BIGINT) * 60000000) AS late_users,
+       count(*) FILTER (WHERE b > CAST(r.watermark_minutes AS BIGINT) * 60000000) / count(*) AS late_share
+FROM behind JOIN rule_sets r ON true GROUP BY r.rule_set_id, r.watermark_minutes
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "parse_payloads": PARSE_PAYLOADS,
@@ -455,4 +533,10 @@ BY_JOB = {
     "validated_incremental_extract": VALIDATED_INCREMENTAL_EXTRACT,
     "validated_snapshot": VALIDATED_SNAPSHOT,
     "dispute_repeat_cases": DISPUTE_REPEAT_CASES,
+    "stream_late_drops": STREAM_LATE_DROPS,
+    "stream_final_state": STREAM_FINAL_STATE,
+    "stream_fraud_by_category": STREAM_FRAUD_BY_CATEGORY,
+    "stream_alert_rate": STREAM_ALERT_RATE,
+    "stream_batch_divergence": STREAM_BATCH_DIVERGENCE,
+    "watermark_what_if": WATERMARK_WHAT_IF,
 }

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from paysift.plans import analytics, ledgers, reports, screening
+from paysift.plans import analytics, ledgers, reports, screening, streams
 from paysift.plans.reference_sql import BY_JOB
 
 TABLES = ("tx_messages", "validated_ledger", "alert_ledger", "disputes", "rule_sets")
@@ -26,6 +26,9 @@ JOBS = {
     **{n: getattr(reports, n) for n in (
         "validated_total", "fraud_total", "fraud_by_category", "category_csv", "ledger_counts",
         "daily_reconciliation", "ledger_duplicates", "validated_incremental_extract", "validated_snapshot")},
+    **{n: getattr(streams, n) for n in (
+        "stream_late_drops", "stream_final_state", "stream_fraud_by_category", "stream_alert_rate",
+        "stream_batch_divergence", "watermark_what_if")},
     "ledger_reverify": ledgers.ledger_reverify,
     "dispute_repeat_cases": analytics.dispute_repeat_cases,
 }
