@@ -40,7 +40,7 @@ valued AS (
     FROM typed
 ),
 screened AS (
-    SELECT msg_id AS tx_id, kafka_ts, value, u, ts_text, ev, c, amt, l,
+    SELECT msg_id AS tx_id, kafka_ts, value, u, ts_text, ev, c, amt, l, amount_text,
         CASE
             WHEN j IS NULL
               OR (k_amt = 'VARCHAR' AND amount_text NOT IN ('NaN', 'Infinity', '-Infinity'))
@@ -75,7 +75,9 @@ _CLASSIFIED = f"""
 {SCREENED_RECORDS},
 pay AS (
     SELECT tx_id, kafka_ts, u AS user_id, ts_text AS "timestamp", ev AS event_ts, c AS merchant_category,
-           amt AS amount, l AS location
+           amt AS amount, l AS location,
+           -- Cents, half away from zero, from the number's shortest decimal text.
+           CAST(round(CAST(amount_text AS DECIMAL(38, 10)), 2) AS DECIMAL(14, 2)) AS cents
     FROM screened WHERE reject_reason IS NULL
 ),
 prev AS (
@@ -494,6 +496,46 @@ SELECT r.rule_set_id, r.watermark_minutes,
 FROM behind JOIN rule_sets r ON true GROUP BY r.rule_set_id, r.watermark_minutes
 """
 
+STREAM_SCREENING = f"""
+WITH {_STREAMED}
+SELECT tx_id AS id, CASE WHEN s_reason IS NULL THEN 'validated_transactions' ELSE 'fraud_alerts' END AS ledger,
+       user_id, event_ts AS "timestamp", cents AS amount, merchant_category, location, s_reason AS fraud_reason
+FROM scls
+"""
+
+STREAM_RUNNING_TOTALS = f"""
+WITH {_STREAMED}
+SELECT count(*) FILTER (WHERE s_reason IS NULL) AS validated_rows,
+       count(*) FILTER (WHERE s_reason IS NOT NULL) AS alert_rows,
+       CAST(coalesce(sum(cents) FILTER (WHERE s_reason IS NULL), 0) AS DECIMAL(38,2)) AS validated_amount,
+       CAST(coalesce(sum(cents) FILTER (WHERE s_reason IS NOT NULL), 0) AS DECIMAL(38,2)) AS fraud_amount,
+       CAST(coalesce(sum(cents), 0) AS DECIMAL(38,2)) AS total_ingress_amount
+FROM scls
+"""
+
+STREAM_BATCH_COUNTS = f"""
+WITH {_STREAMED},
+recs AS (SELECT tx_id, CAST(floor(epoch_us(kafka_ts) / 300000000) AS BIGINT) AS slot, reject_reason FROM screened),
+per_rec AS (SELECT slot, count(*) AS records, count(reject_reason) AS rejected FROM recs GROUP BY slot),
+per_late AS (SELECT slot, count(*) FILTER (WHERE late) AS late FROM lat GROUP BY slot),
+per_cls AS (
+    SELECT slot, count(*) FILTER (WHERE s_reason IS NOT NULL) AS alerts,
+           count(*) FILTER (WHERE s_reason IS NULL) AS validated
+    FROM scls GROUP BY slot
+)
+SELECT to_timestamp(r.slot * 300) AS slot_start, r.records, r.rejected,
+       coalesce(l.late, 0) AS late, coalesce(c.alerts, 0) AS alerts, coalesce(c.validated, 0) AS validated,
+       (SELECT max(m) FROM slot_max WHERE slot_max.slot < r.slot) - INTERVAL 15 MINUTE AS watermark
+FROM per_rec r LEFT JOIN per_late l USING (slot) LEFT JOIN per_cls c USING (slot)
+"""
+
+BATCH_SCREENING = f"""
+WITH {_CLASSIFIED}
+SELECT tx_id AS id, CASE WHEN fraud_reason IS NULL THEN 'validated_transactions' ELSE 'fraud_alerts' END AS ledger,
+       user_id, event_ts AS "timestamp", cents AS amount, merchant_category, location, fraud_reason
+FROM cls
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "parse_payloads": PARSE_PAYLOADS,
@@ -539,4 +581,8 @@ BY_JOB = {
     "stream_alert_rate": STREAM_ALERT_RATE,
     "stream_batch_divergence": STREAM_BATCH_DIVERGENCE,
     "watermark_what_if": WATERMARK_WHAT_IF,
+    "stream_screening": STREAM_SCREENING,
+    "stream_running_totals": STREAM_RUNNING_TOTALS,
+    "batch_screening": BATCH_SCREENING,
+    "stream_batch_counts": STREAM_BATCH_COUNTS,
 }

@@ -28,7 +28,9 @@ JOBS = {
         "daily_reconciliation", "ledger_duplicates", "validated_incremental_extract", "validated_snapshot")},
     **{n: getattr(streams, n) for n in (
         "stream_late_drops", "stream_final_state", "stream_fraud_by_category", "stream_alert_rate",
-        "stream_batch_divergence", "watermark_what_if")},
+        "stream_batch_divergence", "watermark_what_if", "stream_screening", "stream_running_totals",
+        "stream_batch_counts")},
+    "batch_screening": ledgers.batch_screening,
     "ledger_reverify": ledgers.ledger_reverify,
     "dispute_repeat_cases": analytics.dispute_repeat_cases,
 }
