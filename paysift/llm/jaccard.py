@@ -27,28 +27,28 @@ WORDS = 5
 #: Shingles held as frequent, at most; the index is exact with any choice.
 FREQUENT = 200_000
 #: Documents in which a shingle counts as frequent.
-MANY = 8
+MANY = 6
 #: Shingles that are counted at a time.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 #: Sets below this size use single shingles even where these are frequent.
 SMALL_BAND = 5
-#: Cells of the histogram that bounds how far two sets differ.
-CELLS = 128
-#: Ids up to this number are broadcast (8 bytes each); beyond it, Spark joins them by a shuffle.
+#: Cells of the histogram that bounds how far two sets differ, at least and at most.
+CELLS = 16, 2048
+#: Rows of ids and keys up to this number are broadcast (8 to 32 bytes each); beyond it, Spark joins them by a shuffle.
 BROADCAST_ROWS = 500_000
 
 
 def frequent_shingles(documents: DataFrame, words: int = WORDS) -> np.ndarray:
     """The most frequent shingles of all documents, at most `FREQUENT`, as sorted hashes.
 
-    Tasks count whole texts and report what they saw at least three times; equal sets count once in a task.
+    Tasks count whole texts and report what they saw more than once; equal sets count once in a task.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seen = [], 0, set()
 
         def out() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 3
+            often = counts >= 2
             return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
         for batch in batches:
@@ -120,7 +120,7 @@ def _nodes(documents: DataFrame, frequent: np.ndarray, words: int) -> DataFrame:
                     new = keys[-1] is not None and keys[-1] not in seen
                     seen.add(keys[-1])
                     entries.append(index_entries(found, shared.value).view(np.int64) if new else None)
-                    cells.append(np.minimum(np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes() if new else None)
+                    cells.append(histogram(found) if new else None)
                 rows = np.arange(number, number + block.num_rows)
                 number += block.num_rows
                 yield pa.RecordBatch.from_arrays([pa.array(rows), block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(entries, pa.list_(pa.int64())), pa.array(cells, pa.binary())], names=["row", "doc_id", "n", "key", "entries", "cells"])
@@ -128,6 +128,21 @@ def _nodes(documents: DataFrame, frequent: np.ndarray, words: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "row long, doc_id long, n long, key binary, entries array<long>, cells binary")
 
 
+def histogram(found: np.ndarray) -> bytes:
+    """How many of a set's hashes fall in each cell, up to 255; larger sets have more cells, always a power of two."""
+    cells = min(max(1 << max(0, len(found).bit_length() - 2), CELLS[0]), CELLS[1])
+    return np.minimum(np.bincount((found & np.uint64(cells - 1)).astype(np.int64), minlength=cells), 255).astype(np.uint8).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles two sets differ in, at least, by their histograms. The finer one is folded to the coarser."""
+    x, y = (np.frombuffer(cells, np.uint8).astype(np.int32) for cells in (a, b))
+    if x.max() == 255 or y.max() == 255:
+        return 0
+    size = min(len(x), len(y))
+    return int(np.abs(x.reshape(-1, size).sum(0) - y.reshape(-1, size).sum(0)).sum())
+
+
 def _key(found: np.ndarray) -> bytes | None:
     """128 bits that name a set; None for the empty one."""
     if not len(found):
@@ -142,9 +157,9 @@ def _near(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16) for c in ("cells_a", "cells_b"))
             total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(9 * np.abs(x - y).sum(1, dtype=np.int64) <= total))
+            differ = [least_difference(x, y) for x, y in zip(batch.column("cells_a").to_pylist(), batch.column("cells_b").to_pylist(), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(9 * np.array(differ, np.int64) <= total))
 
     return pairs.join(a, "a").join(b, "b").where("5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").mapInArrow(check, "a long, b long")
 
@@ -154,7 +169,8 @@ def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int)
     near = stored(_near(pairs, nodes))
     wanted = stored(near.select(F.col("a").alias("row")).union(near.select("b")).distinct().join(nodes.select("row", "doc_id", "key"), "row"))
     ids = wanted.select("doc_id").distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(ids) if wanted.count() <= BROADCAST_ROWS else ids, "doc_id", "left_semi")
+    few = wanted.count() <= BROADCAST_ROWS
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +178,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int)
                 found = shingle_hashes(data, offsets, words)
                 yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(map(_key, found), pa.binary()), pa.array([x.tobytes() for x in found], pa.binary())], names=["doc_id", "key", "shingles"])
 
-    whole = texts.mapInArrow(sets, "doc_id long, key binary, shingles binary").dropDuplicates(["doc_id", "key"]).join(wanted, ["doc_id", "key"]).select("row", "shingles")
+    whole = texts.mapInArrow(sets, "doc_id long, key binary, shingles binary").join(F.broadcast(wanted) if few else wanted, ["doc_id", "key"]).select("row", "shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +191,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int)
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     both = near.join(whole.select(F.col("row").alias("a"), F.col("shingles").alias("x")), "a").join(whole.select(F.col("row").alias("b"), F.col("shingles").alias("y")), "b")
-    return both.mapInArrow(compare, "a long, b long")
+    return both.mapInArrow(compare, "a long, b long").distinct()  # rows that repeat an id and text repeat its set
 
 
 def near_duplicates(documents: DataFrame, words: int = WORDS) -> DataFrame:
@@ -189,7 +205,9 @@ def near_duplicates(documents: DataFrame, words: int = WORDS) -> DataFrame:
     described = stored(_nodes(documents, frequent_shingles(documents, words), words))
     first = described.where("entries is not null").groupBy("key").agg(F.min("row").alias("node"))
     members = stored(described.select("row", "doc_id", "n", "key").join(first, "key", "left").select("row", "doc_id", "n", "node"))
-    nodes = described.where("entries is not null").join(members.where("row = node").select("row"), "row", "left_semi")
+    again = stored(described.where("entries is not null").select("row").join(members.where("row != node").select("row"), "row", "left_semi"))
+    again = F.broadcast(again) if again.count() <= BROADCAST_ROWS else again
+    nodes = described.where("entries is not null").join(again, "row", "left_anti")
 
     entry = Window.partitionBy("entry")
     ordered = entry.orderBy("n", "row")

@@ -36,7 +36,7 @@ class Encoder:
     other white space beside a space, or with the end-of-text string, are encoded whole.
     """
 
-    WORDS = 300_000
+    WORDS = 120_000
 
     def __init__(self, folder: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

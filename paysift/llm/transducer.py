@@ -27,7 +27,7 @@ END = "</w>"
 #: Contractions, runs of letters, single digits and runs of other signs are words of the vocabulary.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Words kept with their ids in a process, at most, and the longest of these.
-WORDS, LONGEST = 300_000, 40
+WORDS, LONGEST = 120_000, 40
 NONE = 1 << 30
 
 
