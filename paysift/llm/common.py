@@ -55,7 +55,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: columns node, component. `links` has long columns a and b.
-
     Each round gives all neighbours of a node, and the node, the smallest of them as their new
     neighbour, first over all neighbours and then over the smaller ones (alternating large-star and
     small-star). It ends when nothing changes, after about log(longest chain) rounds. No step gathers
@@ -78,5 +77,6 @@ def linked_groups(links: DataFrame) -> DataFrame:
         edges = stored(stars(stars(edges, True).distinct(), False).distinct())
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
-            return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+            found = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+            return found.union(found.select("component", "component").distinct())
         state = now

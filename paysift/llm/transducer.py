@@ -84,6 +84,7 @@ class Transducer:
         self.inner = [vocabulary[letter] for letter in letters]
         self.last = [vocabulary[letter + END] for letter in letters]
         self.size = [0] * self.merges.width
+        self.longest = max(map(len, vocabulary))
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
         self.texts = [""] * (1 + max(self.merges.width - 1, *self.special.values()))
         for token, number in vocabulary.items():
@@ -97,7 +98,7 @@ class Transducer:
 
     def stream(self, word: bytes, buffer: int = 256) -> Iterator[int]:
         """The ids of one word; no more than `buffer` and the lookahead are held at a time."""
-        held, at, room = [], 0, buffer + self.merges.lookahead
+        held, at, room = [], 0, max(buffer, self.longest) + self.merges.lookahead
         while at < len(word):
             taken = word[at : at + room - len(held)]
             at += len(taken)

@@ -117,7 +117,10 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFr
     ratios = stored(log_ratios(stored(runs(texts).groupBy("run").agg(*kinds))))
     scores = runs(texts.select("signs").distinct()).join(F.broadcast(ratios), "run").groupBy("signs").agg(F.avg("ratio").alias("score"))
     scores = stored(scores)
-    least = threshold(texts.where(F.col("action").isNotNull() & held_out).join(scores, "signs").withColumnRenamed("action", "verdict"))
+    decided = texts.where("action is not null")
+    apart = decided.where(held_out)
+    both = apart.select("action").distinct().count() == 2  # else there are too few URLs to hold some out
+    least = threshold((apart if both else decided).join(scores, "signs").withColumnRenamed("action", "verdict"))
     verdict = F.coalesce("action", F.when(F.col("score") >= F.lit(least), "allow").otherwise("block"))
     return parts.join(scores, "signs", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), F.when(F.col("rule").isNull(), F.col("score")).alias("score"))
 
