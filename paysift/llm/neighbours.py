@@ -67,9 +67,9 @@ def _by_group(df: DataFrame, key: str, work: Callable[[pa.Table, np.ndarray], It
 
 
 def _blocks(rows: DataFrame, group: str) -> DataFrame:
-    """Split groups into blocks of about BLOCK rows by a hash of the row: adds block and blocks (how many the group has)."""
+    """Split groups into blocks of about BLOCK rows by a hash of row and group: adds block and blocks (how many the group has)."""
     sizes = rows.groupBy(group).agg((F.count("*") / BLOCK + 1).cast("long").alias("blocks"))
-    return rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
+    return rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("row", group), "blocks"))
 
 
 def _first_lists(points: DataFrame, size: int, dimension: int, total: int) -> DataFrame:
