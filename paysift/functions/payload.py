@@ -20,8 +20,8 @@ PAYLOAD_FIELDS = ("user_id", "timestamp", "merchant_category", "amount", "locati
 
 # ISO-8601 form accepted for the payload timestamp: date, 'T', time, an optional
 # fraction of 1 to 6 digits and an optional 'Z' or +HH:MM / -HH:MM offset.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Quoted amounts that spell a non-finite number; any other quoted amount is malformed.
 NON_FINITE_TEXTS = ("NaN", "Infinity", "-Infinity")
