@@ -1,10 +1,9 @@
 """Column expressions that decode and validate broker payloads.
 
-Everything here is a built-in Spark expression, so parsing runs inside
-whole-stage code generation with no Python on the executors.  A payload is
-parsed once into a VARIANT; the JSON type of each field is read from the
-variant, which tells a quoted "12.5" from the number 12.5 and a boolean
-from a string.
+Everything here is a built-in Spark expression, with no Python on the executors.
+A payload is parsed once into one VARIANT per payment field; the JSON type of
+each field is read from its variant, which tells a quoted "12.5" from the number
+12.5 and a boolean from a string.
 """
 
 from __future__ import annotations
@@ -26,13 +25,20 @@ _OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 # Quoted amounts that spell a non-finite number; any other quoted amount is malformed.
 NON_FINITE_TEXTS = ("NaN", "Infinity", "-Infinity")
 
-# Marker put in front of a bare NaN / Infinity token so that the strict JSON
-# parser accepts the payload and the token can still be recognised.
-_BARE_MARK = "\u0001"
-_BARE_TOKEN = r"(:\s*)(-?Infinity|NaN)(?=\s*[,}\]])"
+# JSON as payloads write it: double quotes only, with bare NaN and Infinity.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# Field that closes a wrapped payload, see parse_pair.
+_END = "end of payload"
+# All up to a number outside strings, and the number.
+_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9NI-]++)*+)(-?[0-9][0-9.eE+-]*+|NaN|-?Infinity)'
+# All up to a byte that is not part of a UTF-8 character, and the byte; one character stands for each byte.
+_INVALID_BYTE = (
+    r"\G((?:[\x00-\x7f]++|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
+    r"|\xed[\x80-\x9f][\x80-\xbf]|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2})*+)"
+    r"[\x80-\xff]"
+)
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-_CONTAINER_KINDS = ("BOOLEAN", "ARRAY", "OBJECT")
 
 
 def payload_text(value: Column) -> Column:
@@ -41,52 +47,53 @@ def payload_text(value: Column) -> Column:
 
 
 def decoded_text(value: Column) -> Column:
-    """Payload bytes decoded as UTF-8, each invalid sequence replaced by U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Payload bytes decoded as UTF-8, each invalid byte replaced by U+FFFD."""
+    text = value.cast("string")
+    replaced = F.regexp_replace(F.decode(value, "ISO-8859-1"), _INVALID_BYTE, "$1\u00ef\u00bf\u00bd")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(replaced, "ISO-8859-1").cast("string"))
 
 
-def parse_variant(text: Column) -> Column:
-    """Parse JSON text into a VARIANT, or null when it is not valid JSON.
+def parse_pair(text: Column, kind: str) -> Column:
+    """Parse text that should hold one JSON object of type `kind`; read the result with parsed_object.
 
-    Bare NaN / Infinity tokens (which strict JSON forbids but producers emit)
-    are retried as marked strings, so such payloads still parse as objects.
+    Spark's parser stops after the first value and would not see what follows it.
+    So the text is parsed as the first element of an array whose second one holds
+    a hash of the text, which text that closes the array early can't foresee.
+    Of a repeated field the last value counts.
     """
-    strict = F.try_parse_json(text)
-    # The marker is written as the JSON escape \u0001 (raw control characters are not allowed).
-    marked = F.try_parse_json(F.regexp_replace(text, _BARE_TOKEN, '$1"\\\\u0001$2"'))
-    return F.when(strict.isNotNull(), strict).otherwise(marked)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), _hash(text), F.lit('"}]'))
+    return F.from_json(wrapped, f"array<{kind}>", _JSON_OPTIONS)
 
 
-def json_kind(v: Column, path: str | None = None) -> Column:
-    """JSON type of the whole variant or of one field: STRING, BIGINT, DECIMAL,
-    DOUBLE, BOOLEAN, ARRAY, OBJECT or VOID (JSON null); null when absent.
+def parsed_object(text: Column, pair: Column) -> Column:
+    """The object that parse_pair found; null when the text is not exactly one JSON object."""
+    whole = (F.size(pair) == 2) & (F.get(pair, F.lit(1))[_END] == _hash(text))
+    return F.when(whole, F.get(pair, F.lit(0)))
 
-    A bare NaN / Infinity shows as a STRING starting with the marker, see
-    is_bare_non_finite.
-    """
-    node = v if path is None else F.variant_get(v, path, "variant")
-    schema = F.schema_of_variant(node)
-    # "DECIMAL(7,3)" -> "DECIMAL", "ARRAY<BIGINT>" -> "ARRAY".
-    return F.substring_index(F.substring_index(schema, "(", 1), "<", 1)
 
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
-def is_json_object(text: Column, v: Column) -> Column:
-    """Parsed JSON whose text is one object: starts with '{' and ends with '}'."""
-    return v.isNotNull() & text.rlike(r"^\s*\{")
 
+#: Type of a payload as parse_pair takes it: a variant per payment field.
+PAYLOAD_TYPE = "struct<" + ", ".join(f"{name}: variant" for name in PAYLOAD_FIELDS) + f", `{_END}`: string>"
 
-def is_bare_non_finite(text: Column) -> Column:
-    """True for the text of a field that held a bare NaN / Infinity token."""
-    return text.startswith(_BARE_MARK)
+
+def json_kind(v: Column) -> Column:
+    """JSON type of a variant: STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, ARRAY,
+    OBJECT or VOID (JSON null); null when absent.  A bare NaN is a DOUBLE."""
+    # "DECIMAL(7,3)" -> "DECIMAL", "ARRAY<BIGINT>" -> "ARRAY".
+    return F.substring_index(F.substring_index(F.schema_of_variant(v), "(", 1), "<", 1)
 
 
 def is_number_kind(kind: Column) -> Column:
     return kind.isin(*_NUMBER_KINDS)
 
 
-def field_text(v: Column, name: str) -> Column:
-    """A text field: the string itself, or the JSON text of a number."""
-    return F.try_variant_get(v, f"$.{name}", "string")
+def number_texts(text: Column) -> Column:
+    """The text fields of a payload, numbers exactly as written (12.50 stays 12.50)."""
+    quoted = F.regexp_replace(text, _NUMBER, '$1"$2"')
+    return F.from_json(quoted, ", ".join(f"{name} string" for name in TEXT_FIELDS), _JSON_OPTIONS)
 
 
 def parse_event_time(text: Column) -> Column:

@@ -53,51 +53,47 @@ def screen_records(records: DataFrame, barrier: bool = False) -> DataFrame:
     between) Catalyst inlines the whole parse into such a filter.  Streams use it.
     """
     text = P.payload_text(F.col("value"))
-    v = F.col("_v")
     kinds = {name: F.col(f"_k_{name}") for name in P.PAYLOAD_FIELDS}
 
+    # Derived fields are materialised step by step; each is referenced several
+    # times below and must not be re-inlined into every output column.
     parsed = spread(records).select(
         F.col("msg_id").alias("tx_id"),
         "kafka_ts",
         "value",
-        F.when(
-            F.col("value").isNotNull() & F.is_valid_utf8(text) & text.rlike(r"\}\s*$"),
-            P.parse_variant(text),
-        ).alias("_v"),
-    )
-    parsed = parsed.select(
-        "*",
-        F.when(P.is_json_object(text, v), F.lit("OBJECT")).alias("_k_root"),
-        *[P.json_kind(v, f"$.{name}").alias(f"_k_{name}") for name in P.PAYLOAD_FIELDS],
+        F.when(F.is_valid_utf8(text), P.parse_pair(text, P.PAYLOAD_TYPE)).alias("_pair"),
     )
+    parsed = parsed.select("*", P.parsed_object(text, F.col("_pair")).alias("_v")).drop("_pair")
+    parsed = parsed.select("*", *[P.json_kind(F.col(f"_v.{name}")).alias(f"_k_{name}") for name in P.PAYLOAD_FIELDS])
+    any_number = F.lit(False)
+    for name in P.TEXT_FIELDS:
+        any_number = any_number | F.coalesce(P.is_number_kind(kinds[name]), F.lit(False))
+    parsed = parsed.select("*", F.when(any_number, P.number_texts(text)).alias("_numbers"))
 
-    # Derived fields are materialised step by step; each is referenced several
-    # times below and must not be re-inlined into every output column.
     parsed = parsed.select(
         "*",
-        F.try_variant_get(v, "$.amount", "string").alias("_amount_text"),
-        F.when(P.is_number_kind(kinds["amount"]), F.try_variant_get(v, "$.amount", "double")).alias("_amount"),
-        F.when(kinds["timestamp"] == "STRING", F.try_variant_get(v, "$.timestamp", "string")).alias("_ts_text"),
+        F.col("_v").isNotNull().alias("_object"),
+        F.when(kinds["amount"] == "STRING", F.try_variant_get("_v.amount", "$", "string")).alias("_amount_text"),
+        F.when(P.is_number_kind(kinds["amount"]), F.try_variant_get("_v.amount", "$", "double")).alias("_amount"),
+        F.when(kinds["timestamp"] == "STRING", F.try_variant_get("_v.timestamp", "$", "string")).alias("_ts_text"),
         *[
-            F.when(
-                (kinds[name] == "STRING") | P.is_number_kind(kinds[name]), P.field_text(v, name)
-            ).alias(f"_t_{name}")
+            F.when(kinds[name] == "STRING", F.try_variant_get(f"_v.{name}", "$", "string"))
+            .when(P.is_number_kind(kinds[name]), F.col(f"_numbers.{name}"))
+            .alias(f"_t_{name}")
             for name in P.TEXT_FIELDS
         ],
-    ).drop("_v")
+    ).drop("_v", "_numbers")
     parsed = parsed.select("*", P.parse_event_time(F.col("_ts_text")).alias("_event_ts"))
 
     def container(kind):
         return kind.isin("BOOLEAN", "ARRAY", "OBJECT")
 
-    bare_amount = (kinds["amount"] == "STRING") & P.is_bare_non_finite(F.col("_amount_text"))
     bare_text = F.lit(False)
     for name in P.TEXT_FIELDS:
-        bare_text = bare_text | P.is_bare_non_finite(F.col(f"_t_{name}"))
+        bare_text = bare_text | (P.is_number_kind(kinds[name]) & F.col(f"_t_{name}").isin(*P.NON_FINITE_TEXTS))
     malformed = (
-        F.col("_k_root").isNull()
-        | (F.col("_k_root") != "OBJECT")
-        | ((kinds["amount"] == "STRING") & ~F.col("_amount_text").isin(*P.NON_FINITE_TEXTS) & ~bare_amount)
+        ~F.col("_object")
+        | ((kinds["amount"] == "STRING") & ~F.col("_amount_text").isin(*P.NON_FINITE_TEXTS))
         | F.coalesce(bare_text, F.lit(False))
         | container(kinds["amount"])
         | container(kinds["user_id"])
@@ -173,26 +169,13 @@ def payload_field_census(records: DataFrame) -> DataFrame:
     holding one JSON object; a field counts whether its value is null or not.
     """
     text = P.payload_text(F.col("value"))
-    objects = (
-        records.select("msg_id", "value")
-        .dropDuplicates(["msg_id"])
-        .select(
-            "msg_id",
-            "value",
-            F.when(
-                F.col("value").isNotNull() & F.is_valid_utf8(text) & text.rlike(r"\}\s*$"),
-                P.parse_variant(text),
-            ).alias("_v"),
-        )
-        .filter(P.is_json_object(text, F.col("_v")))
+    distinct_records = records.select("msg_id", "value").dropDuplicates(["msg_id"])
+    pairs = distinct_records.select("value", F.when(F.is_valid_utf8(text), P.parse_pair(text, "map<string, string>")).alias("_pair"))
+    objects = pairs.select(F.array_distinct(F.map_keys(P.parsed_object(text, F.col("_pair")))).alias("_fields")).filter(
+        F.col("_fields").isNotNull()
     )
     total = objects.agg(F.count(F.lit(1)).alias("objects"))
-    fields = (
-        objects.select("msg_id", F.explode(F.expr("map_keys(cast(_v AS map<string, variant>))")).alias("field"))
-        .dropDuplicates(["msg_id", "field"])
-        .groupBy("field")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    fields = objects.select(F.explode("_fields").alias("field")).groupBy("field").agg(F.count(F.lit(1)).alias("records"))
     return with_totals(fields, total).select(
         "field", "records", (F.col("records") / F.col("objects")).alias("share")
     )

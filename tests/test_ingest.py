@@ -67,6 +67,16 @@ CASES = [
     (with_change(user_id="U" * 33), "too_long"),
     (with_change(location="L" * 129), "too_long"),
     (with_change(location="L" * 128), None),
+    (json.dumps(SAMPLE) + '{"b": 2}', "malformed_json"),
+    (json.dumps(SAMPLE) + " garbage }", "malformed_json"),
+    (json.dumps(SAMPLE) + "] garbage }", "malformed_json"),
+    (json.dumps(SAMPLE) + "," + json.dumps(SAMPLE), "malformed_json"),
+    (json.dumps(SAMPLE) + " \n", None),
+    (json.dumps(SAMPLE).replace('"', "'"), "malformed_json"),
+    (json.dumps(SAMPLE).replace('"amount": 123.45', '"amount": 1.0, "amount": 2.5'), None),
+    (json.dumps(with_change(note="a: NaN, b")).replace("123.45", "NaN"), "bad_amount"),
+    (json.dumps(SAMPLE).replace('"U1001"', "NaN"), "malformed_json"),
+    (with_change(timestamp="2026-05-10T10:00:00Z\n"), "bad_timestamp"),
 ]
 
 
@@ -143,7 +153,17 @@ def test_odd_table_matches_brute_force(spark, odd_dir):
     assert accepted + rejected == recs.select("msg_id").distinct().count()
 
 
-@pytest.mark.parametrize("raw,expected", [(b"A\xff\xfeB", "A��B"), (b"", ""), (None, None)])
+@pytest.mark.parametrize(
+    "raw,expected",
+    [
+        (b"A\xff\xfeB", "A\ufffd\ufffdB"),
+        # Deliberately cut and overlong characters, made up for the test: each byte counts.
+        ("é€😀".encode() + b"\xe2\x82A\xf0\x9f\x98", "é€😀\ufffd\ufffdA\ufffd\ufffd\ufffd"),
+        (b"\xc0\xaf$1\\", "\ufffd\ufffd$1\\"),
+        (b"", ""),
+        (None, None),
+    ],
+)
 def test_decode_replaces_invalid_bytes(spark, raw, expected):
     got = ingest.decode_payloads(records_df(spark, [record(1, raw if raw is not None else None)])).first().payload
     assert got == expected
@@ -168,15 +188,20 @@ def test_published_messages_parse_back_unchanged(spark, odd_dir):
     assert keyed.filter(F.col("key") != F.encode("user_id", "UTF-8")).count() == 0
 
 
-def test_repeated_keys_with_session_option(spark):
-    # A payload with a repeated field, made up for the test.
+def test_repeated_field_counts_once_and_its_last_value_holds(spark):
+    # A payload with repeated fields, made up for the test.
     payload = '{"user_id": "U1", "timestamp": "2026-05-10T10:00:00Z", "merchant_category": "x", ' \
-              '"amount": 1.0, "amount": 2.5, "location": "Peru"}'
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    try:
-        row = ingest.screen_distinct_records(records_df(spark, [record(1, payload)])).first()
-        assert row.reject_reason is None and row.amount == 2.5
-    finally:
-        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
-    row = ingest.screen_distinct_records(records_df(spark, [record(1, payload)])).first()
-    assert row.reject_reason == "malformed_json"
+              '"amount": 1.0, "amount": 2.5, "location": "Peru", "extra": {"a": 1, "a": 2}}'
+    records = records_df(spark, [record(1, payload), record(2, "{}"), record(3, "{} {}"), record(4, "[]"), record(1, payload)])
+    row = ingest.parse_payloads(records).first()
+    assert row.amount == 2.5
+    census = {r.field: (r.records, r.share) for r in ingest.payload_field_census(records).collect()}
+    assert census == {name: (1, 0.5) for name in ("user_id", "timestamp", "merchant_category", "amount", "location", "extra")}
+
+
+@pytest.mark.parametrize("number", ["12.50", "12.0", "1e5", "-0", "123456789012345678901234567890"])
+def test_number_as_text_stays_as_written(spark, number):
+    # Numbers inside a string, made up for the test, must not be taken for the field's.
+    payload = json.dumps(with_change(note='"user_id": 7, \\" 8', location="Area 51")).replace('"U1001"', number)
+    row = ingest.parse_payloads(records_df(spark, [record(1, payload)])).first()
+    assert (row.user_id, row.location, row.amount) == (number, "Area 51", 123.45)
