@@ -4,15 +4,17 @@ One streaming query reads broker records, parses and validates them with the
 same expressions as batch ingestion, and classifies accepted payments per user
 in event time:
 
-* ``withWatermark(event_ts, lateness)``: rows behind the watermark are dropped
-  (and counted by Spark as rows dropped by the watermark);
+* ``withWatermark(event_ts, lateness)`` sets the watermark; rows behind it are not
+  classified but recorded as late, however late they are;
 * ``applyInPandasWithState`` keyed by user_id: within a micro-batch a user's
   rows are sorted by (event_ts, tx_id); the first row's predecessor is the
   user's carried last row; after the batch the carried row becomes the user's
   last row in that order, even when older than before.  The function only
   attaches the predecessor; the verdict is the same Column expression as in
   batch.  An event-time timer drops a user's state once the watermark passes
-  the carried event time plus the state TTL;
+  the carried event time plus the state TTL.  The state also remembers the ids
+  of rows not yet behind the watermark, so a record that is delivered again in a
+  later micro-batch is neither classified nor carried twice;
 * one ``foreachBatch`` sink persists the micro-batch and writes the
   quarantine, alert and validated tables into that batch's own folder, then a
   completion marker with the batch's counts.  A retried batch replaces its own
@@ -45,6 +47,8 @@ OUTCOMES = "outcomes"
 CATEGORY_COUNTS = "category_counts"
 # Accepted rows the stream dropped as late, kept for reporting.
 LATE = "late_drops"
+# Column metadata by which Spark knows the watermark column.
+WATERMARK_KEY = "spark.watermarkDelayMs"
 # Columns of the per-batch outcome rows, as read back (table name in `ledger`).
 OUTCOME_SCHEMA = (
     "id long, user_id string, timestamp timestamp, amount decimal(14,2), merchant_category string, "
@@ -69,22 +73,33 @@ _PREV_SCHEMA = T.StructType(
         T.StructField("late", T.BooleanType()),
     ]
 )
-# Carried per user: the last row's event time (epoch microseconds), location and id.
+# Carried per user: the last row's event time (epoch microseconds), location and id, all null
+# once expired; and event times and ids of the rows that are not behind the watermark.
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("last_event_us", T.LongType()),
         T.StructField("last_location", T.StringType()),
         T.StructField("last_tx_id", T.LongType()),
+        T.StructField("seen_event_us", T.ArrayType(T.LongType())),
+        T.StructField("seen_tx_id", T.ArrayType(T.LongType())),
     ]
 )
 
 
 def _attach_previous(ttl_minutes: int):
     ttl_ms = ttl_minutes * 60 * 1000
+    columns = [f.name for f in _PREV_SCHEMA.fields]
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        watermark_ms = max(0, state.getCurrentWatermarkMs())
+        last_us, last_loc, last_tx, seen_us, seen_tx = state.get if state.exists else (None, None, None, [], [])
+        seen = {tx: us for us, tx in zip(seen_us, seen_tx, strict=True) if us >= watermark_ms * 1000}
         if state.hasTimedOut:
-            state.remove()
+            if seen:
+                state.update((None, None, None, list(seen.values()), list(seen)))
+                state.setTimeoutTimestamp(max(seen.values()) // 1000 + 1)
+            else:
+                state.remove()
             return
         parts = [b for b in batches if len(b)]
         if not parts:
@@ -92,32 +107,28 @@ def _attach_previous(ttl_minutes: int):
         # All of the user's rows of this micro-batch, in (event_ts, tx_id) order.
         # Event time travels as epoch microseconds, independent of time zones.
         rows = pd.concat(parts, ignore_index=True).drop_duplicates("tx_id")
-        rows = rows.sort_values(["event_us", "tx_id"], kind="mergesort").reset_index(drop=True)
-        # Rows behind this batch's watermark are late: they are reported, never
-        # classified or carried.  (Spark's own filter trails by one batch.)
-        watermark_ms = state.getCurrentWatermarkMs()
-        late = rows["event_us"] < watermark_ms * 1000 if watermark_ms > 0 else pd.Series(False, index=rows.index)
+        rows = rows[~rows["tx_id"].isin(seen)].sort_values(["event_us", "tx_id"], kind="mergesort")
+        late = rows["event_us"] < watermark_ms * 1000
         dropped = rows[late].assign(prev_tx_id=pd.NA, prev_event_us=pd.NA, prev_location=None, late=True)
         rows = rows[~late].reset_index(drop=True)
         if len(dropped):
-            yield dropped[[f.name for f in _PREV_SCHEMA.fields]]
-        if not len(rows):
+            yield dropped[columns]
+        if len(rows):
+            prev_tx = rows["tx_id"].shift(1).astype("Int64")
+            prev_us = rows["event_us"].shift(1).astype("Int64")
+            prev_loc = rows["location"].shift(1)
+            if last_us is not None:
+                prev_tx.iloc[0], prev_us.iloc[0], prev_loc.iloc[0] = last_tx, last_us, last_loc
+            yield rows.assign(prev_tx_id=prev_tx, prev_event_us=prev_us, prev_location=prev_loc, late=False)[columns]
+            last = rows.iloc[-1]
+            last_us, last_loc, last_tx = int(last["event_us"]), str(last["location"]), int(last["tx_id"])
+            seen.update(zip(rows["tx_id"].tolist(), rows["event_us"].tolist(), strict=True))
+        elif not state.exists:
             return
-        prev_tx = rows["tx_id"].shift(1).astype("Int64")
-        prev_us = rows["event_us"].shift(1).astype("Int64")
-        prev_loc = rows["location"].shift(1)
-        if state.exists:
-            last_us, last_loc, last_tx = state.get
-            prev_tx.iloc[0] = last_tx
-            prev_us.iloc[0] = last_us
-            prev_loc.iloc[0] = last_loc
-        out = rows.assign(prev_tx_id=prev_tx, prev_event_us=prev_us, prev_location=prev_loc, late=False)
-        last = rows.iloc[-1]
-        last_us = int(last["event_us"])
-        state.update((last_us, str(last["location"]), int(last["tx_id"])))
+        state.update((last_us, last_loc, last_tx, list(seen.values()), list(seen)))
         # The timer must lie after the current watermark, or Spark rejects it.
-        state.setTimeoutTimestamp(int(max(last_us // 1000 + ttl_ms, watermark_ms + 1)))
-        yield out[[f.name for f in _PREV_SCHEMA.fields]]
+        expires = last_us // 1000 + ttl_ms if last_us is not None else max(seen.values(), default=0) // 1000
+        state.setTimeoutTimestamp(max(expires, watermark_ms + 1))
 
     return step
 
@@ -125,11 +136,17 @@ def _attach_previous(ttl_minutes: int):
 def _classify_accepted(screened: DataFrame, params: C.RuleParams) -> DataFrame:
     """Accepted rows with predecessor and verdict; rows behind the watermark come
     out with late = true and no verdict."""
-    accepted = (
+    clocked = (
         screened.filter(F.col("reject_reason").isNull())
         .select(*ingest.PAYMENT_COLUMNS, "kafka_ts", F.unix_micros("event_ts").alias("event_us"))
-        .withWatermark("event_ts", f"{params.watermark_minutes} minutes")
+        .withColumn("clock", F.col("event_ts"))
+        .withWatermark("clock", f"{params.watermark_minutes} minutes")
     )
+    # Spark silently drops rows whose watermark column lies behind the previous watermark. Once
+    # event times have moved the watermark, the column is emptied (keeping its mark as the watermark
+    # column), so that late rows reach the function, which reports them.
+    mark = clocked.schema["clock"].metadata or {WATERMARK_KEY: params.watermark_minutes * 60_000}
+    accepted = clocked.withColumn("clock", F.lit(None).cast("timestamp").alias("clock", metadata=mark))
     with_prev = accepted.groupBy("user_id").applyInPandasWithState(
         _attach_previous(params.state_ttl_minutes),
         outputStructType=_PREV_SCHEMA,
@@ -311,8 +328,7 @@ def _committed(spark: SparkSession, out_dir: str, table_dir: str, empty_schema:
         if not _missing(err):
             raise
         return spark.createDataFrame([], empty_schema)
-    # One row per completed batch: a small, bounded broadcast.
-    return rows.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi")
+    return rows.join(done, ["batch_id", "attempt"], "left_semi")
 
 
 def read_outcomes(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -335,8 +351,13 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_late_drops(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Accepted records the stream dropped behind the current watermark."""
-    return read_outcomes(spark, out_dir, LATE).select(
+    """Accepted records that came behind the watermark, each once.
+
+    A record delivered again after the watermark passed it is in a ledger already and not listed.
+    """
+    late = read_outcomes(spark, out_dir, LATE).dropDuplicates(["tx_id"])
+    screened = read_ledgers(spark, out_dir).select(F.col("id").alias("tx_id"))
+    return late.join(screened, "tx_id", "left_anti").select(
         "tx_id", "user_id", F.col("timestamp").alias("event_ts"), "kafka_ts"
     )
 
@@ -363,14 +384,3 @@ def fraud_by_category(spark: SparkSession, out_dir: str) -> DataFrame:
     totals = counts.groupBy("merchant_category").agg(F.sum("fraud_attempts").cast("long").alias("fraud_attempts"))
     rank = F.row_number().over(Window.orderBy(F.desc("fraud_attempts"), F.asc("merchant_category")))
     return totals.select(rank.cast("long").alias("rank"), "merchant_category", "fraud_attempts")
-
-
-def late_rows_dropped(query) -> int:
-    """Rows the query's stateful operator dropped behind the watermark, over its progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
-

@@ -68,11 +68,9 @@ def test_live_stream_replay_and_restart(spark):
 
     source = os.path.join(work, "in")
     write_batch_files(spark, source, batches)
-    query = run_stream(spark, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    run_stream(spark, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
     assert stream_verdicts(spark, os.path.join(work, "out")) == expected
-    # Late rows are counted by Spark (its filter trails one batch) or by the stream itself.
-    flagged = screening.completed_batches(spark, os.path.join(work, "out")).agg(F.sum("late")).first()[0]
-    assert flagged + screening.late_rows_dropped(query) == 1
+    assert screening.completed_batches(spark, os.path.join(work, "out")).agg(F.sum("late")).first()[0] == 1
 
     # Stop after micro-batch 0, then resume from the checkpoint with the rest.
     source2 = os.path.join(work, "in2")
@@ -94,8 +92,7 @@ def test_live_stream_replay_and_restart(spark):
 
 def test_live_stream_drops_against_current_watermark(spark):
     # Without micro-batch 4 the watermark in force at the last batch is already
-    # 11:00 - 15 min, so row 8 (10:10) is late even though Spark's own filter
-    # would still admit it.
+    # 11:00 - 15 min, so row 8 (10:10) is late.
     work = tempfile.mkdtemp(prefix="paysift-stream-", dir="/tmp")
     batches = [b for k, b in enumerate(replay_batches()) if k != 4]
     write_batch_files(spark, os.path.join(work, "in"), batches)
@@ -106,6 +103,29 @@ def test_live_stream_drops_against_current_watermark(spark):
     assert [r.tx_id for r in late] == [8]
 
 
+def test_every_record_is_written_once(spark):
+    # Payments made up for the test. Record 1 comes again while on time, and must not become the
+    # predecessor of 4; records 5 and 6 are late by several watermarks; 2 and 5 come again when late.
+    first, second = payment(1, "U1", "10:00:00", "x", 1.0, "Peru"), payment(2, "U1", "10:05:00", "x", 1.0, "India")
+    late = payment(5, "U1", "09:00:00", "x", 1.0, "Peru")
+    batches = [
+        [first, second],
+        [first],
+        [payment(4, "U1", "10:06:00", "x", 1.0, "India")],
+        [payment(3, "U2", "12:00:00", "x", 1.0, "Peru")],
+        [payment(7, "U2", "12:01:00", "x", 1.0, "Peru")],
+        [late, payment(6, "U3", "08:00:00", "x", 1.0, "Peru")],
+        [late, second],
+    ]
+    work = tempfile.mkdtemp(prefix="paysift-stream-", dir="/tmp")
+    write_batch_files(spark, os.path.join(work, "in"), batches)
+    out = os.path.join(work, "out")
+    run_stream(spark, os.path.join(work, "in"), out, os.path.join(work, "ckpt"))
+    ledgers = sorted((r.id, r.fraud_reason) for r in screening.read_ledgers(spark, out).collect())
+    assert ledgers == [(1, None), (2, "IMPOSSIBLE_TRAVEL"), (3, None), (4, None), (7, None)]
+    assert sorted(r.tx_id for r in screening.read_late_drops(spark, out).collect()) == [5, 6]
+
+
 def test_live_stream_quarantines_rejects(spark):
     from helpers import record
 
