@@ -190,3 +190,13 @@ def test_classifiers_learn_and_take_odd_rows(spark):
         assert {r.score for r in score(documents(spark), fitted).collect()} == {0.5}
         assert score(documents(spark, []), fitted).count() == 0
     assert {r.lang_pred for r in language.identify(documents(spark), language.fit([], [])).collect()} == {"und"}
+
+
+def test_words_merged_together_equal_words_merged_alone():
+    pieces = attention.Subwords(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts: short, long, repeated, non-ASCII and empty words.
+    texts = [b"", b" \n", b"a", b"the other mother bothered the others", b"x" * 41 + b" " + b"ab" * 700, "é中文 naïve é中文".encode(), b"\xff\x00 1,000.50"]
+    alone = [b"".join(pieces._long(word) for word in text.split()) for text in texts]
+    for _ in range(2):  # the second time words are remembered
+        assert [ids[:-1].tobytes() for ids in pieces.encode(texts)] == alone
+        assert all(ids[-1] == pieces.end for ids in pieces.encode(texts))
