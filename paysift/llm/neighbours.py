@@ -3,9 +3,13 @@
 Each vector keeps a short list of its nearest neighbours, at first from random groups of vectors on
 one side of the same planes. Rounds then join the neighbours of every vector with each other, as
 neighbours of neighbours are often near, until lists hardly improve. Pairs at the threshold or above
-link vectors into groups. Where a list is full of links it is too short, so the lists of all grouped
-vectors are enlarged to their whole group, compared in blocks. An audit compares some vectors with
-all others; where too many links are missing, the search goes on with longer lists.
+link vectors into groups.
+
+A list full of links is too short: links to vectors farther away have no room in it. So vectors with
+such lists are searched again, now for neighbours outside their group, which joins groups that belong
+together, until no link leads out of a group. Then the links of all grouped vectors are counted over
+their whole group, compared in blocks. An audit compares some vectors with all others; where too many
+links are missing, the search goes on with longer lists.
 """
 
 from __future__ import annotations
@@ -23,10 +27,12 @@ from paysift.llm.common import linked_groups, stored
 NEIGHBOURS, GROUPINGS = 8, 8
 #: Vectors that are compared with each other at a time.
 BLOCK = 256
-#: Vectors that an audit compares with all others, and the share of their links that must have been found.
+#: Vectors in groups, and as many outside, that an audit compares with all others; and the share of a vector's links that must have been found, on average.
 AUDITED, RECALL = 200, 0.98
 #: Rounds end when the mean similarity in lists grows by less than this.
 GAIN, ROUNDS = 5e-4, 8
+#: Stand for the similarity within a group, which is not searched, and for one below all others.
+OWN, LEAST = -3.0, -2.0
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -72,29 +78,31 @@ def _blocks(rows: DataFrame, group: str) -> DataFrame:
     return rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("row", group), "blocks"))
 
 
-def _first_lists(points: DataFrame, size: int, dimension: int, total: int) -> DataFrame:
-    """Neighbours among vectors on the same side of random planes, for several sets of planes: a, b, near."""
-    planes = np.random.default_rng(size).normal(size=(GROUPINGS, dimension, max(0, int(np.log2(max(1, total / BLOCK))))))
+def _first_lists(points: DataFrame, size: int, dimension: int, total: int, floor: float, seed: int) -> DataFrame:
+    """Neighbours in other groups among vectors on the same side of random planes, for several sets of planes: a, b, near."""
+    planes = np.random.default_rng([size, seed]).normal(size=(GROUPINGS, dimension, max(0, int(np.log2(max(1, total / BLOCK))))))
 
     def side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             v = _matrix(batch.column("v"))
             for number, normal in enumerate(planes):
                 sides = (v @ normal > 0) @ (1 << np.arange(normal.shape[1], dtype=np.int64)) * GROUPINGS + number
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides.astype(np.int64))], names=["row", "v", "side"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides.astype(np.int64))], names=["row", "component", "v", "side"])
 
     def nearest(table: pa.Table, edges: np.ndarray) -> Iterator[dict]:
-        ids, v = table.column("row").to_numpy(), _matrix(table.column("v").combine_chunks())
+        ids, group, v = table.column("row").to_numpy(), table.column("component").to_numpy(), _matrix(table.column("v").combine_chunks())
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             near = v[a:b] @ v[a:b].T
-            np.fill_diagonal(near, -2)
+            near[group[a:b, None] == group[a:b]] = OWN
             count = min(size, b - a - 1)
             if count:
                 best = np.argpartition(-near, count - 1, 1)[:, :count]
-                yield {"a": np.repeat(ids[a:b], count), "b": ids[a:b][best].ravel(), "near": np.take_along_axis(near, best, 1).ravel()}
+                found = np.take_along_axis(near, best, 1)
+                kept = found > floor
+                yield {"a": np.repeat(ids[a:b], kept.sum(1)), "b": ids[a:b][best][kept], "near": found[kept]}
 
-    sided = _blocks(points.select("row", "v").mapInArrow(side, "row long, v array<double>, side long"), "side")
-    return _by_group(sided.select("row", "v", F.xxhash64("side", "block").alias("place")), "place", nearest, "a long, b long, near double")
+    sided = _blocks(points.select("row", "component", "v").mapInArrow(side, "row long, component long, v array<double>, side long"), "side")
+    return _by_group(sided.select("row", "component", "v", F.xxhash64("side", "block").alias("place")), "place", nearest, "a long, b long, near double")
 
 
 def _best(lists: DataFrame, size: int) -> DataFrame:
@@ -104,29 +112,75 @@ def _best(lists: DataFrame, size: int) -> DataFrame:
     return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
 
 
-def _closer(lists: DataFrame, points: DataFrame, size: int) -> DataFrame:
-    """Pairs of each vector's neighbours, either way, that are nearer than the last in one's list."""
+def _closer(lists: DataFrame, points: DataFrame, size: int, floor: float, inner: DataFrame | None) -> DataFrame:
+    """Pairs of each vector's neighbours, either way, that are of two groups and nearer than the last in one's list."""
     back = lists.select(F.col("b").alias("pivot"), F.col("a").alias("row"), "near")
     order = Window.partitionBy("pivot").orderBy(F.desc("near"), "row")
     back = back.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).select("pivot", "row")
-    members = lists.select(F.col("a").alias("pivot"), F.col("b").alias("row")).union(back).distinct()
-    known = points.select("row", "v").join(lists.groupBy(F.col("a").alias("row")).agg(F.min("near").alias("last")), "row")
+    members = lists.select(F.col("a").alias("pivot"), F.col("b").alias("row")).union(back)
+    if inner is not None:
+        members = members.union(inner.select(F.col("a").alias("pivot"), F.col("b").alias("row")).join(members.select("pivot").distinct(), "pivot", "left_semi"))
+        members = members.union(members.select("pivot", F.col("pivot").alias("row")))
+    last = lists.groupBy(F.col("a").alias("row")).agg(F.when(F.count("*") >= size, F.min("near")).alias("last"))
+    known = points.select("row", "component", "v").join(last, "row", "left").fillna(floor, ["last"])
 
     def pairs(table: pa.Table, edges: np.ndarray) -> Iterator[dict]:
-        ids, last, v = table.column("row").to_numpy(), table.column("last").to_numpy(), _matrix(table.column("v").combine_chunks())
+        ids, own, last = (table.column(name).to_numpy() for name in ("row", "component", "last"))
+        v = _matrix(table.column("v").combine_chunks())
         sizes, found = np.diff(edges), []
         for n in np.unique(sizes):
             for starts in np.array_split(edges[:-1][sizes == n], 1 + (sizes == n).sum() * n * n // 1_000_000):
                 rows = starts[:, None] + np.arange(n)
                 near = v[rows] @ v[rows].transpose(0, 2, 1)
-                near[:, np.arange(n), np.arange(n)] = -2
+                near[own[rows][:, :, None] == own[rows][:, None]] = OWN
                 group, x, y = np.nonzero(near > last[rows][:, :, None] + 1e-12)
                 found.append((ids[rows[group, x]], ids[rows[group, y]], near[group, x, y]))
         a, b, near = map(np.concatenate, zip(*found, strict=True))
         _, once = np.unique(np.stack([a, b]), axis=1, return_index=True)
         yield {"a": a[once], "b": b[once], "near": near[once]}
 
-    return _by_group(members.join(known, "row"), "pivot", pairs, "a long, b long, near double")
+    return _by_group(members.distinct().join(known, "row"), "pivot", pairs, "a long, b long, near double")
+
+
+def _search(points: DataFrame, size: int, dimension: int, floor: float = LEAST, inner: DataFrame | None = None, seed: int = 0) -> DataFrame:
+    """Lists of each vector's `size` nearest in other groups (column component), if nearer than `floor`: a, b, near.
+
+    `inner` are neighbours within groups, over which the search gets from one vector of a group to the next.
+    """
+    def state() -> tuple[float, int]:
+        return lists.agg(F.coalesce(F.sum(F.col("near") - LEAST), F.lit(0.0)), F.count("*")).first()
+
+    lists = stored(_best(_first_lists(points, size, dimension, points.count(), floor, seed), size))
+    before, count = state()
+    for _ in range(ROUNDS if count else 0):
+        lists = stored(_best(lists.union(_closer(lists, points, size, floor, inner)), size))
+        now, count = state()
+        if now - before < GAIN * count:
+            break
+        before = now
+    return lists
+
+
+def _joined(points: DataFrame, lists: DataFrame, groups: DataFrame, size: int, dimension: int, least: float) -> DataFrame:
+    """Groups joined where links lead from one to another: node, component.
+
+    Both ends of a link that is in no list have lists full of links, so only such vectors are searched. All in
+    such a list are within the threshold's angle, so the way to a link leads over vectors within twice that angle.
+    """
+    full = lists.groupBy(F.col("a").alias("row")).agg(F.count("*").alias("count"), F.min("near").alias("last")).where((F.col("count") >= size) & (F.col("last") >= least))
+    dense = stored(points.select("row", "v").join(full.select("row"), "row"))
+    floor, seed = 2 * least**2 - 1 - 1e-9 if least > 0 else LEAST, 0
+    while True:
+        seed += 1
+        placed = stored(dense.join(groups.withColumnRenamed("node", "row"), "row"))
+        out = _search(placed, size, dimension, floor, lists, seed).where(F.col("near") >= least)
+        group = placed.select("row", "component")
+        pairs = out.join(group.toDF("a", "x"), "a").join(group.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+        pairs = stored(pairs)
+        if pairs.isEmpty():
+            return groups
+        larger = linked_groups(pairs).toDF("component", "larger")
+        groups = stored(groups.join(larger, "component", "left").select("node", F.coalesce("larger", "component").alias("component")))
 
 
 def _links(points: DataFrame, groups: DataFrame, least: float) -> DataFrame:
@@ -153,21 +207,37 @@ def _links(points: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     return _by_group(met, "place", count, "row long, links long").groupBy("row").agg(F.sum("links").alias("links"))
 
 
-def _recall(points: DataFrame, links: DataFrame, least: float, total: int) -> float:
-    """The share of links of about AUDITED vectors, compared with all others, that were found."""
-    chosen = points.where(F.pmod(F.xxhash64("row", F.lit(9)), F.lit(1_000_000)) < int(1e6 * min(1, AUDITED / total))).select("row", "v").toPandas()
+def _recall(points: DataFrame, groups: DataFrame, links: DataFrame, least: float) -> float:
+    """The share of a vector's links that were found, on average over vectors with links.
+
+    About AUDITED vectors in groups, one of a group, and as many outside are compared with all others. So a
+    large group counts no more than a small one, and links missed altogether count, too.
+    """
+    def some(rows: DataFrame) -> tuple[DataFrame, int]:
+        count = rows.count()
+        return rows.where(F.pmod(F.xxhash64("row", F.lit(9)), F.lit(1_000_000)) < int(1e6 * min(1, AUDITED / max(1, count)))), count
+
+    leaders, grouped = some(groups.where("node = component").select(F.col("node").alias("row")))
+    others, alone = some(points.select("row").join(groups.select(F.col("node").alias("row")), "row", "left_anti"))
+    drawn = leaders.withColumn("grouped", F.lit(True)).union(others.withColumn("grouped", F.lit(False)))
+    chosen = points.select("row", "v").join(drawn, "row").join(links, "row", "left").fillna(0, ["links"]).toPandas()
     if not len(chosen):
         return 1.0
     queries, ids = np.stack(chosen["v"].to_numpy()), chosen["row"].to_numpy()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        true = np.zeros(len(ids), np.int64)
         for batch in batches:
             near = (_matrix(batch.column("v")) @ queries.T >= least) & (batch.column("row").to_numpy()[:, None] != ids)
-            yield pa.RecordBatch.from_pydict({"row": ids, "true": batch.column("copies").to_numpy() @ near})
+            true += batch.column("copies").to_numpy() @ near
+        yield pa.RecordBatch.from_pydict({"row": ids, "true": true})
 
-    true = points.select("row", "v", "copies").mapInArrow(count, "row long, true long").groupBy("row").agg(F.sum("true").alias("true"))
-    sums = true.join(links, "row", "left").agg(F.sum("true").alias("true"), F.sum("links").alias("found")).first()
-    return (sums["found"] or 0) / sums["true"] if sums["true"] else 1.0
+    true = points.select("row", "v", "copies").mapInArrow(count, "row long, true long").groupBy("row").agg(F.sum("true").alias("true")).toPandas()
+    chosen = chosen.merge(true, on="row")
+    inside, outside = chosen[chosen["grouped"] & (chosen["true"] > 0)], chosen[~chosen["grouped"]]
+    found = grouped * (inside["links"] / inside["true"]).mean() if len(inside) else 0.0
+    missed = alone * (outside["true"] > 0).mean() if len(outside) else 0.0
+    return found / (grouped * bool(len(inside)) + missed) if len(inside) or missed else 1.0
 
 
 def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
@@ -197,17 +267,11 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     links = groups = None
     size = NEIGHBOURS
     while total > 1:
-        lists = stored(_best(_first_lists(points, size, dimension, total), size))
-        before = lists.agg(F.avg("near")).first()[0]
-        for _ in range(ROUNDS):
-            lists = stored(_best(lists.union(_closer(lists, points, size)), size))
-            now = lists.agg(F.avg("near")).first()[0]
-            if now - before < GAIN:
-                break
-            before = now
+        lists = _search(points.withColumn("component", F.col("row")), size, dimension)
         groups = stored(linked_groups(lists.where(F.col("near") >= least).select("a", "b")))
+        groups = _joined(points, lists, groups, size, dimension, least)
         links = stored(_links(points, groups, least))
-        if size >= total or _recall(points, links, least, total) >= RECALL:
+        if size >= total or _recall(points, groups, links, least) >= RECALL:
             break
         size *= 2
 

@@ -155,6 +155,26 @@ def test_embeddings_equal_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(900, 904))
 
 
+def test_groups_of_two_dense_halves_stay_whole(spark):
+    draw = np.random.default_rng(4)
+
+    def around(centre: np.ndarray, count: int, spread: float) -> np.ndarray:
+        return centre + draw.normal(size=(count, 32)) * spread
+
+    hot, halves = around(draw.normal(size=32), 600, 0.02), []
+    for centre in draw.normal(size=(30, 32)):
+        halves += [around(centre, 10, 0.002), around(centre + draw.normal(size=32) * 0.2, 10, 0.002)]
+    vectors = np.concatenate([hot, *halves, draw.normal(size=(300, 32))])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.95
+    least = np.arange(len(vectors))
+    while (now := np.where(near, least, len(vectors)).min(1)).tolist() != least.tolist():
+        least = now
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = sorted((r.vec_id, r.n_links, r.component_id) for r in neighbours.near_duplicates(rows).collect())
+    assert found == list(zip(range(len(vectors)), (near.sum(1) - 1).tolist(), least.tolist(), strict=True))
+
+
 @needs_vocabulary
 def test_language_model_is_a_distribution_and_counts_words(spark):
     path = f"{FOLDER}/word_bpe_49k.json"
