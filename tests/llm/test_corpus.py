@@ -191,6 +191,14 @@ def test_language_model_is_a_distribution_and_counts_words(spark):
         assert row.base_score == pytest.approx(base) and math.isfinite(row.score)
 
 
+@needs_vocabulary
+def test_language_model_counts_pairs_of_all_whole_texts(spark):
+    path = f"{FOLDER}/word_bpe_49k.json"
+    some = attention.fit_documents(documents(spark), path, max_rows=2, max_chars=50)
+    whole = attention.fit([t or "" for _, t in texts()], path)
+    assert np.allclose(some.high_after, whole.high_after) and np.allclose(some.low_after, whole.low_after)
+
+
 def test_classifiers_learn_and_take_odd_rows(spark):
     english, german = ([" ".join(words(k, 80, s)) for k in range(150)] for s in ("the ing and tion wh", "sch ung über ein ßt"))
     net = language.fit([*english[:100], *german[:100]], ["en"] * 100 + ["de"] * 100)
