@@ -1,72 +1,62 @@
 """Streams that land broker records: the raw landing table and the quarantine.
 
-Both append to Parquet through Spark's file sink, which commits each
-micro-batch in its own metadata log: together with the source offsets in the
-checkpoint, a restart resumes exactly where the last committed batch ended,
-with no gap and no duplicate.  A record redelivered under the same msg_id is
-dropped by streaming deduplication; the state for a msg_id is kept until the
-arrival-time watermark passes it by `dedupe_delay`.
+Each micro-batch appends the records that were not seen before, whenever they arrive: a partition that
+lags by days loses nothing, and a record that is delivered again any time later adds nothing. The table,
+what was seen and the log of completed micro-batches lie in one folder, so they can't be mixed up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import ingest
+from paysift.sinks import files
+from paysift.streaming import offsets
+from paysift.streaming.journal import Journal, read_completed
+
+LANDED_SCHEMA = "msg_id long, topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, key binary, value binary"
+QUARANTINE_SCHEMA = "tx_id long, kafka_ts timestamp, value binary, reject_reason string"
+
+
+def start_table(records: DataFrame, folder: str, rows: Callable[[DataFrame], DataFrame], available_now: bool = False):
+    """Append `rows` of all records not seen before to the table in `folder`; returns the streaming query."""
+    journal = Journal(records.sparkSession, folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if journal.done(batch_id):
+            return
+        attempt, seen = files.new_run_id(), journal.state("seen", offsets.RANGES)
+        table = f"{journal.folder}/table/attempt={attempt}"
+        batch.persist()  # the source is read once
+        rows(offsets.unseen(batch, seen)).write.parquet(table)
+        journal.write_state(attempt, "seen", offsets.merged(seen.unionByName(offsets.ranges(batch))))
+        batch.unpersist()
+        count = batch.sparkSession.read.parquet(table).agg(F.lit("table").alias("ledger"), F.count("*").alias("rows"))
+        journal.commit(batch_id, attempt, {}, count)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{journal.folder}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_landing(records: DataFrame, folder: str, available_now: bool = False):
+    """Land the topic: every record once, all seven columns untouched."""
+    return start_table(records, folder, lambda fresh: fresh, available_now)
+
+
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_completed(spark, folder, "table", LANDED_SCHEMA)
+
+
+def start_quarantine(records: DataFrame, folder: str, available_now: bool = False):
+    """Append every record that ingestion rejects, once and with its reason, as it arrives."""
+    def rejected(fresh: DataFrame) -> DataFrame:
+        return ingest.screen_records(fresh, barrier=True).filter(F.col("reject_reason").isNotNull()).select(*ingest.REJECT_COLUMNS)
+
+    return start_table(records, folder, rejected, available_now)
+
 
-DEFAULT_DEDUPE_DELAY = "1 day"
-
-
-def _start_file_sink(rows: DataFrame, table_path: str, checkpoint_dir: str, available_now: bool):
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def landing_rows(records: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Broker records, each msg_id once, all seven columns untouched."""
-    return records.withWatermark("kafka_ts", dedupe_delay).dropDuplicatesWithinWatermark(["msg_id"])
-
-
-def start_landing(
-    records: DataFrame,
-    table_path: str,
-    checkpoint_dir: str,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
-    available_now: bool = False,
-):
-    """Land the topic into a raw Parquet table exactly once per record."""
-    return _start_file_sink(landing_rows(records, dedupe_delay), table_path, checkpoint_dir, available_now)
-
-
-def quarantine_rows(records: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Rejected records with their reason, each msg_id once."""
-    rejected = ingest.screen_records(records, barrier=True).filter(F.col("reject_reason").isNotNull())
-    return (
-        rejected.select(*ingest.REJECT_COLUMNS)
-        .withWatermark("kafka_ts", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["tx_id"])
-    )
-
-
-def start_quarantine(
-    records: DataFrame,
-    table_path: str,
-    checkpoint_dir: str,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
-    available_now: bool = False,
-):
-    """Append every record ingestion rejects to a quarantine table as it arrives."""
-    return _start_file_sink(quarantine_rows(records, dedupe_delay), table_path, checkpoint_dir, available_now)
-
-
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read a table written by the file sink (only committed files are listed)."""
-    return spark.read.parquet(table_path)
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return read_completed(spark, folder, "table", QUARANTINE_SCHEMA)
