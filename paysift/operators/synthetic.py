@@ -89,6 +89,28 @@ def inject_travel(
     = max(anchor event_ts + k minutes, own event_ts) with k uniform in 1..10.
     Without one the row gets a high-value amount instead.
     """
+    return _injected(payments, seed, share, F.lit(True), threshold, bucket_seconds)
+
+
+def inject_mix(
+    payments: DataFrame,
+    seed: int = 42,
+    share: float = 0.08,
+    threshold: float = 5000.0,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """Inject fraud into a seeded share of rows: one draw selects a row, another makes it
+    high value or impossible travel, equally likely.
+
+    Travel is as in inject_travel, so no selected row, of either kind, is an anchor.
+    """
+    return _injected(payments, seed, share, uniform(seed, F.col("tx_id"), "kind") < F.lit(0.5), threshold, bucket_seconds)
+
+
+def _injected(
+    payments: DataFrame, seed: int, share: float, for_travel: Column, threshold: float, bucket_seconds: int | None
+) -> DataFrame:
+    """Select a share of rows; those `for_travel` that have an anchor move, the others get a high-value amount."""
     selected = uniform(seed, F.col("tx_id"), "select") < F.lit(share)
     marked = payments.select(*[c for c in INJECTED_COLUMNS if c != "injected"], selected.alias("_sel"))
     split, bucket = rules.ordering_buckets(marked, bucket_seconds)
@@ -101,9 +123,8 @@ def inject_travel(
         bucket=bucket,
         prefix="anchor_",
     )
-    has_anchor = F.col("anchor_event_ts").isNotNull()
-    travel = F.col("_sel") & has_anchor
-    fallback = F.col("_sel") & ~has_anchor
+    travel = F.col("_sel") & for_travel & F.col("anchor_event_ts").isNotNull()
+    high = F.col("_sel") & ~travel
     others = F.array_remove(F.array(*[F.lit(c) for c in TRAVEL_COUNTRIES]), F.col("anchor_location"))
     pick = F.element_at(others, (F.floor(uniform(seed, F.col("tx_id"), "country") * F.size(others)) + 1).cast("int"))
     minutes = uniform_int(seed, F.col("tx_id"), "minutes", 1, 10)
@@ -113,9 +134,9 @@ def inject_travel(
         "user_id",
         F.when(travel, moved_ts).otherwise(F.col("event_ts")).alias("event_ts"),
         "merchant_category",
-        F.when(fallback, high_value_amount(seed, F.col("tx_id"), threshold)).otherwise(F.col("amount")).alias("amount"),
+        F.when(high, high_value_amount(seed, F.col("tx_id"), threshold)).otherwise(F.col("amount")).alias("amount"),
         F.when(travel, pick).otherwise(F.col("location")).alias("location"),
-        F.when(travel, F.lit(C.IMPOSSIBLE_TRAVEL)).when(fallback, F.lit(C.HIGH_VALUE)).alias("injected"),
+        F.when(travel, F.lit(C.IMPOSSIBLE_TRAVEL)).when(high, F.lit(C.HIGH_VALUE)).alias("injected"),
     )
 
 
@@ -158,28 +179,3 @@ def baseline_transactions(
         amount.alias("amount"),
         _pick(TRAVEL_COUNTRIES, uniform(seed, row, "country")).alias("location"),
     )
-
-
-def inject_mix(
-    payments: DataFrame,
-    seed: int = 42,
-    share: float = 0.08,
-    threshold: float = 5000.0,
-    bucket_seconds: int | None = None,
-) -> DataFrame:
-    """Inject fraud into a seeded share of rows, half high value and half impossible
-    travel (travel without an anchor falls back to high value)."""
-    travel = inject_travel(payments, seed, share / 2.0, threshold, bucket_seconds)
-    # A row drawn for travel keeps its travel injection; the remaining rows may get
-    # high value from an independent draw of the other half of the share.
-    other = uniform(seed + 1, F.col("tx_id"), "select") < F.lit(share / 2.0)
-    return travel.select(
-        "tx_id",
-        "user_id",
-        "event_ts",
-        "merchant_category",
-        F.when(F.col("injected").isNull() & other, high_value_amount(seed + 1, F.col("tx_id"), threshold))
-        .otherwise(F.col("amount")).alias("amount"),
-        "location",
-        F.when(F.col("injected").isNull() & other, F.lit(C.HIGH_VALUE)).otherwise(F.col("injected")).alias("injected"),
-    )

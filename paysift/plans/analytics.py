@@ -197,6 +197,11 @@ def inject_travel(spark: SparkSession, tables_dir: str, seed: int = 42, share: f
     return synthetic.inject_travel(parsed_payments_checkpoint(spark, tables_dir), seed, share)
 
 
+def inject_mix(spark: SparkSession, tables_dir: str, seed: int = 42, share: float = 0.08) -> DataFrame:
+    """Accepted payments with high-value and impossible-travel fraud injected into a seeded share, half of each."""
+    return synthetic.inject_mix(parsed_payments_checkpoint(spark, tables_dir), seed, share)
+
+
 def classify_injected(injected: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> DataFrame:
     """Classify an injected table with the screening rules (to check what injection caught)."""
     return rules.classify(rules.with_previous_event(injected), params)

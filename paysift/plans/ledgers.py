@@ -84,6 +84,7 @@ def batch_screening(
     )
     path = f"{files.run_path(base, 'batch_screening', run_id)}/attempt={files.new_run_id()}"
     outcome.write.mode("errorifexists").partitionBy("ledger").parquet(path)
+    files.make_current(spark, base, {"batch_screening": path})
     log.info("batch screening %s wrote %s", run_id, counts.get)
     return read_batch_screening(spark, base, run_id)
 
@@ -136,18 +137,24 @@ def ledger_backfill_merge(
     ledgers, partitioned by ledger); readers switch to it once it is complete,
     so the window is replaced in both ledgers at once.  By default the window
     spans the re-screened payments: earliest event time to just past the latest.
+
+    With out_dir, what is merged into are the ledgers that the last backfill left
+    there, so backfills of several windows add up; else, and the first time, the exports.
     """
     screened = screened_records_checkpoint(spark, tables_dir)
     accepted = accepted_from(screened, distinct=False)
     routed = ledger.route(rules.classify(rules.with_previous_event(accepted, dedupe=True)))
     if start is None or end is None:
-        bounds = routed.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        bounds = accepted.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).first()
         start = start or bounds["lo"]
         end = end or (bounds["hi"] + timedelta(microseconds=1))
-    merged = ledger.backfill_merge(existing_ledger_rows(spark, tables_dir), routed, start, end)
     base = files.output_base(spark, out_dir)
+    merged_before = files.current_path(spark, base, "ledgers") if out_dir else None
+    existing = spark.read.parquet(merged_before) if merged_before else existing_ledger_rows(spark, tables_dir)
+    merged = ledger.backfill_merge(existing, routed, start, end)
     path = files.run_path(base, "ledgers", files.new_run_id())
     merged.write.mode("errorifexists").partitionBy("ledger").parquet(path)
+    files.make_current(spark, base, {"ledgers": path})
     return spark.read.parquet(path).select(
         "ledger", "id", "user_id", "timestamp", "amount", "merchant_category", "location", "fraud_reason"
     )

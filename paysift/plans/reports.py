@@ -2,8 +2,8 @@
 
 The periodic report job reads both ledgers whole, snapshots the validated
 ledger, totals both, and writes the totals JSON, the reconciliation CSV and
-the fraud-by-category CSV.  Each output goes into a new run folder (see
-paysift.sinks.files), so a run never deletes an earlier run's files.
+the fraud-by-category CSV.  Each run's outputs replace the last run's at once
+(see paysift.sinks.files): files.current_path names the folder to read.
 """
 
 from __future__ import annotations
@@ -92,17 +92,17 @@ def validated_incremental_extract(
 ) -> DataFrame:
     """Validated rows inserted since the previous run's high-water id.
 
-    With state_dir, the high-water id of the previous run is read from there
-    when last_id is not given, and the new one is stored for the next run.
+    The new high-water id is stored in state_dir, by default a new one. With a
+    given state_dir the previous run's is read from there unless last_id is given.
+    Rows inserted while this runs have higher ids and are left to the next run.
     """
     validated = tables.validated_ledger(spark, tables_dir)
     if last_id is None and state_dir:
         last_id = read_high_water(spark, state_dir)
     extract = reports.incremental_extract(validated, last_id)
-    if state_dir:
-        new_mark = extract.agg(F.max("id").alias("high_water_id")).first()["high_water_id"]
-        store_high_water(spark, state_dir, new_mark if new_mark is not None else last_id)
-    return extract
+    mark = extract.agg(F.max("id").alias("high_water_id")).first()["high_water_id"]
+    store_high_water(spark, state_dir or f"{files.shared_dir(spark)}/extract-{files.new_run_id()}", mark if mark is not None else last_id)
+    return extract.where(F.col("id") <= F.lit(mark).cast("long"))
 
 
 def read_high_water(spark: SparkSession, state_dir: str) -> int | None:
@@ -126,6 +126,7 @@ def validated_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None
     run_id = run_id or files.new_run_id()
     snapshot = tables.validated_ledger(spark, tables_dir).select(*SNAPSHOT_SCHEMA.fieldNames())
     path = files.write_parquet(snapshot, base, "validated_snapshot", run_id)
+    files.make_current(spark, base, {"validated_snapshot": path})
     return files.read_parquet(spark, path, SNAPSHOT_SCHEMA)
 
 
@@ -134,6 +135,7 @@ def totals_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     base = files.output_base(spark, out_dir)
     run_id = files.new_run_id()
     path = files.write_single_json(reconciliation(spark, tables_dir, as_of), base, "totals", run_id)
+    files.make_current(spark, base, {"totals": path})
     return files.read_json(spark, path, TOTALS_SCHEMA)
 
 
@@ -142,6 +144,7 @@ def reconciliation_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     base = files.output_base(spark, out_dir)
     run_id = files.new_run_id()
     path = files.write_single_csv(reconciliation(spark, tables_dir, as_of), base, "reconciliation_report", run_id)
+    files.make_current(spark, base, {"reconciliation_report": path})
     return files.read_csv(spark, path, TOTALS_SCHEMA)
 
 
@@ -169,6 +172,7 @@ def category_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Write the fraud-by-category report in rank order and read it back with line numbers."""
     base = files.output_base(spark, out_dir)
     path = write_category_report(fraud_by_category(spark, tables_dir), base, files.new_run_id())
+    files.make_current(spark, base, {"fraud_by_merchant_category": path})
     return read_category_report(spark, path)
 
 
@@ -185,7 +189,10 @@ def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     totals = reports.reconciliation(snapshot, alerts, as_of)
     totals_path = files.write_single_json(totals, base, "totals", run_id)
     totals_back = files.read_json(spark, totals_path, TOTALS_SCHEMA)
-    files.write_single_csv(totals_back, base, "reconciliation_report", run_id)
-
-    write_category_report(reports.fraud_by_category(alerts), base, run_id)
+    report_path = files.write_single_csv(totals_back, base, "reconciliation_report", run_id)
+    category_path = write_category_report(reports.fraud_by_category(alerts), base, run_id)
+    files.make_current(spark, base, {
+        "validated_snapshot": snapshot_path, "totals": totals_path,
+        "reconciliation_report": report_path, "fraud_by_merchant_category": category_path,
+    })
     return totals_back

@@ -1,10 +1,11 @@
 """File outputs: snapshots, totals JSON and report CSVs.
 
 Each run writes its outputs into a new run folder, ``<base>/<name>/run_id=<id>``,
-and never deletes what an earlier run wrote: "replacing" a report means a
-newer run folder becomes the current one.  Reports are a handful of rows, so
-they are written as one file each (coalesce(1)); the ledger snapshot keeps
-its parallelism.
+and never deletes what an earlier run wrote.  A manifest under ``<base>/current``
+names the current folder of each output.  It is written last, in one step, so
+readers (``current_path``) see either all outputs of a run or none, and never
+rows of two runs.  Reports are a handful of rows, so they are written as one
+file each (coalesce(1)); the ledger snapshot keeps its parallelism.
 
 The base folder comes from the caller or, by default, from the session's
 checkpoint directory (``spark.checkpoint.dir``), which on a cluster is the
@@ -49,6 +50,32 @@ def run_path(base: str, name: str, run_id: str) -> str:
     return f"{base}/{name}/run_id={run_id}"
 
 
+def current_versions(spark: SparkSession, base: str) -> dict[str, str]:
+    """The current folder of every output under base, by the output's name."""
+    schema = "name string, path string"
+    try:
+        manifests = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{base}/current")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return {}
+        raise
+    # Manifests are named by time; each repeats what it does not change.
+    newest = max(manifests.inputFiles(), default=None)
+    return {row.name: row.path for row in spark.read.schema(schema).parquet(newest).collect()} if newest else {}
+
+
+def current_path(spark: SparkSession, base: str, name: str) -> str | None:
+    """The folder that holds an output's current version; None before its first run."""
+    return current_versions(spark, base.rstrip("/")).get(name)
+
+
+def make_current(spark: SparkSession, base: str, outputs: dict[str, str]) -> None:
+    """Switch these outputs (name to folder) to new versions, all at once. One run at a time may do so."""
+    versions = current_versions(spark, base) | outputs
+    manifest = spark.createDataFrame(list(versions.items()), "name string, path string")
+    manifest.coalesce(1).write.parquet(f"{base}/current/{new_run_id()}")
+
+
 def write_parquet(df: DataFrame, base: str, name: str, run_id: str) -> str:
     path = run_path(base, name, run_id)
     df.write.mode("errorifexists").parquet(path)
