@@ -13,9 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators import scoring
+from paysift.operators import audit, ingest, scoring
 from paysift.plans.screening import payments_with_previous
-from paysift.sinks import files
+from paysift.sinks import files, topic
 from paysift.sources import streams, tables
 from paysift.streaming import landing, screening, slots
 
@@ -36,10 +36,10 @@ def _fed(spark: SparkSession, tables_dir: str, run: Callable[[DataFrame, str], o
     return f"{folder}/out"
 
 
-def _screened(spark: SparkSession, tables_dir: str, parts: int, event_order: bool = False) -> str:
+def _screened(spark: SparkSession, tables_dir: str, parts: int, **options) -> str:
     """Run the screening stream over the whole topic; returns its folder."""
-    folder = _fed(spark, tables_dir, lambda records, out: slots.start(records, out, event_order=event_order, available_now=True), parts)
-    slots.SlotScreening(spark, folder, event_order=event_order).finish()
+    folder = _fed(spark, tables_dir, lambda records, out: slots.start(records, out, available_now=True, **options), parts)
+    slots.SlotScreening(spark, folder, **options).finish()
     return folder
 
 
@@ -80,6 +80,24 @@ def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_screening(spark, tables_dir, parts=2 * PARTS)
 
 
+def publish_fraud_alerts(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
+    """Publish every alert of the live screening stream at once, and read the topic back."""
+    alerts_topic = f"{files.shared_dir(spark)}/topic-{uuid.uuid4().hex}"
+    _screened(spark, tables_dir, parts, publish=lambda alerts: topic.append_to_folder(topic.encode_alerts(alerts), alerts_topic))
+    return topic.decode_alerts(topic.read_folder(spark, alerts_topic))
+
+
+def ingress_audit(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
+    """Follow every record of the topic to what the live screening stream wrote, per partition.
+
+    Records that are in none of its tables, or in several, are listed in the stream's folder.
+    """
+    records, folder = tables.tx_messages(spark, tables_dir), _screened(spark, tables_dir, parts)
+    outcomes = slots.read_outcomes(spark, folder, *audit.TABLES)
+    audit.unaccounted(records, outcomes).write.parquet(f"{folder}/unaccounted")
+    return audit.ingress_audit(records, ingest.parse_payloads(records), outcomes)
+
+
 def live_screening_default_trigger(spark: SparkSession, tables_dir: str, parts: int = PARTS) -> DataFrame:
     """Both ledgers of the immediate screening stream, which alerts as soon as a micro-batch is complete."""
     def run(records: DataFrame, folder: str):

@@ -26,8 +26,11 @@ def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record ingestion does not accept, with its first reject reason."""
-    return ingest.rejected_payloads(tables.tx_messages(spark, tables_dir))
+    """Every record ingestion does not accept, with its first reject reason, written to a quarantine table."""
+    folder = f"{files.shared_dir(spark)}/quarantine-{files.new_run_id()}"
+    rejected = ingest.rejected_payloads(tables.tx_messages(spark, tables_dir))
+    rejected.write.parquet(folder)
+    return spark.read.schema(rejected.schema).parquet(folder)
 
 
 def payload_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,8 +152,10 @@ def validated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted payments encoded as keyed JSON messages for the transactions topic.
+    """Publish accepted payments as keyed JSON messages, and read the topic back.
 
-    Publishing them is paysift.sinks.topic.publish; this returns the messages.
+    The topic is a new folder; with a broker, paysift.sinks.topic.publish takes the same messages.
     """
-    return topic.encode_messages(parse_payloads(spark, tables_dir))
+    folder = f"{files.shared_dir(spark)}/topic-{files.new_run_id()}"
+    topic.append_to_folder(topic.encode_messages(parse_payloads(spark, tables_dir)), folder)
+    return topic.read_folder(spark, folder, "tx_id long, key binary, value binary")

@@ -10,7 +10,7 @@ has delivered a record of a later slot; until then its payments wait. When slots
   time, id). Then a payment waits until the watermark has passed it, so that no earlier one can still come.
 
 Waiting payments, carried payments, the ids of all records seen, and the latest event time are the
-stream's state. Each micro-batch closes any number of slots in one pass: users are spread over tasks, and
+stream's state. Alerts can be published as they are written. Each micro-batch closes any number of slots in one pass: users are spread over tasks, and
 hot ones are split, by the same operators that screen a whole history. A payment is parsed once.
 
 Everything the stream writes lies in one folder: outcomes, log, state and the source's checkpoint.
@@ -18,6 +18,8 @@ Everything the stream writes lies in one folder: outcomes, log, state and the so
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,11 +53,15 @@ def _micros_minus(micros: Column, minutes: int) -> Column:
 
 
 class SlotScreening:
-    """The steps of one screening stream that writes to `folder`."""
+    """The steps of one screening stream that writes to `folder`.
+
+    `publish` gets the alerts of each step (columns of OUTCOMES) before the step is logged, so none is lost;
+    a step that is repeated publishes the same alerts again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, params: C.RuleParams = C.DEFAULT_RULES,
-                 slot_minutes: int = DEFAULT_SLOT_MINUTES, event_order: bool = False) -> None:
-        self.spark, self.params, self.event_order = spark, params, event_order
+                 slot_minutes: int = DEFAULT_SLOT_MINUTES, event_order: bool = False, publish: Callable[[DataFrame], None] | None = None) -> None:
+        self.spark, self.params, self.event_order, self.publish = spark, params, event_order, publish
         self.slot_micros = slot_minutes * _MINUTE
         self.journal = Journal(spark, folder)
 
@@ -126,6 +132,8 @@ class SlotScreening:
         self.journal.write_state(attempt, "carried", last.where(~expired))
 
         written = self.spark.read.schema(OUTCOMES).parquet(f"{self.journal.folder}/outcomes/attempt={attempt}")
+        if self.publish:
+            self.publish(written.where(F.col("ledger") == C.ALERT_LEDGER))
         figures = written.groupBy("ledger", "merchant_category").agg(F.count("*").alias("rows"), exact_sum(F.col("amount")).alias("amount"))
         next_slot = max(first_open, open_slot if open_slot != _END else 1 + (max(arrivals.values(), default=0) // self.slot_micros))
         self.journal.commit(batch_id, attempt, {"open_slot": next_slot, "latest_event": after, "arrivals": arrivals}, figures)
@@ -140,9 +148,9 @@ class SlotScreening:
 
 
 def start(records: DataFrame, folder: str, params: C.RuleParams = C.DEFAULT_RULES, slot_minutes: int = DEFAULT_SLOT_MINUTES,
-          event_order: bool = False, available_now: bool = False):
+          event_order: bool = False, publish: Callable[[DataFrame], None] | None = None, available_now: bool = False):
     """Start or resume the screening stream in `folder`; returns the streaming query."""
-    steps = SlotScreening(records.sparkSession, folder, params, slot_minutes, event_order)
+    steps = SlotScreening(records.sparkSession, folder, params, slot_minutes, event_order, publish)
     writer = records.writeStream.foreachBatch(steps.write_batch).option("checkpointLocation", f"{steps.journal.folder}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
