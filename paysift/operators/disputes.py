@@ -7,7 +7,7 @@ disputes), so the joins shuffle evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.operators.common import exact_sum
@@ -17,6 +17,12 @@ REJECTED_CLAIM = "rejected"
 WITHDRAWN = "withdrawn"
 
 
+def record_labels(disputes: DataFrame) -> DataFrame:
+    """What closed disputes say about a record: msg_id and fraud, true if any was confirmed, false if else any was rejected."""
+    closed = disputes.where(F.col("msg_id").isNotNull() & F.col("outcome").isin(CONFIRMED, REJECTED_CLAIM))
+    return closed.groupBy("msg_id").agg(F.max(F.col("outcome") == CONFIRMED).alias("fraud"))
+
+
 def missed_fraud(disputes: DataFrame, classified: DataFrame) -> DataFrame:
     """Confirmed-fraud disputes on payments screening validated (false negatives)."""
     clean = classified.filter(~F.col("is_fraud")).select(
@@ -116,3 +122,39 @@ def dispute_rule_quality(disputes: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.when(decided > 0, F.col("confirmed") / decided).alias("precision"),
         "confirmed_amount",
     )
+
+
+def dispute_refunds(disputes: DataFrame, payments: DataFrame) -> DataFrame:
+    """The payment and the refund of every dispute that was confirmed as fraud.
+
+    payments: accepted payments (tx_id, user_id, event_ts) with their amount in cents. A dispute without
+    a reference is about its user's last payment of the disputed amount before it was opened. Disputes of
+    one payment are settled in order of closing, until the payment's amount is used up.
+    """
+    confirmed = disputes.where(F.col("outcome") == CONFIRMED).select("dispute_id", "msg_id", "user_id", "disputed_amount", "opened_at", "closed_at")
+    paid = payments.select(F.col("tx_id").alias("payment_id"), "user_id", "event_ts", F.col("amount").alias("payment_amount"))
+    referred = confirmed.where("msg_id is not null").join(paid.drop("user_id", "event_ts"), F.col("msg_id") == F.col("payment_id"), "left")
+
+    # Searches and payments of a user and amount in one order of time: each search takes the last payment before it.
+    searched = confirmed.where("msg_id is null")
+    keys = searched.select("user_id", F.col("disputed_amount").alias("payment_amount")).distinct()
+    candidates = paid.join(keys, ["user_id", "payment_amount"], "left_semi").select(
+        "user_id", F.col("payment_amount").alias("disputed_amount"), F.col("event_ts").alias("at"), F.lit(0).alias("kind"), "payment_id")
+    events = candidates.unionByName(searched.withColumn("at", F.col("opened_at")).withColumn("kind", F.lit(1)), allowMissingColumns=True)
+    earlier = Window.partitionBy("user_id", "disputed_amount").orderBy("at", "kind", "payment_id").rowsBetween(Window.unboundedPreceding, 0)
+    found = events.withColumn("payment_id", F.last("payment_id", ignorenulls=True).over(earlier)).where("kind = 1").drop("at", "kind")
+    found = found.withColumn("payment_amount", F.when(F.col("payment_id").isNotNull(), F.col("disputed_amount")))
+
+    both = referred.unionByName(found)
+    # With D claimed so far and P paid, refunds so far are min(D, P): all claims are 0 or more, and so is what is left.
+    settled = Window.partitionBy("payment_id").orderBy(F.col("closed_at").asc_nulls_last(), "dispute_id")
+    claim, limit = F.greatest("disputed_amount", F.lit(0)), F.greatest("payment_amount", F.lit(0))
+    so_far = F.sum(claim).over(settled.rowsBetween(Window.unboundedPreceding, 0))
+    refund = F.least(so_far, limit) - F.least(so_far - claim, limit)
+    has_payment = F.col("payment_id").isNotNull()
+    how = F.when(has_payment & F.col("msg_id").isNotNull(), "reference").when(has_payment, "search").otherwise("none")
+    settled_now = both.where(has_payment).withColumn("refund", refund).unionByName(both.where(~has_payment).withColumn("refund", F.lit(0)))
+    return settled_now.select(
+        "dispute_id", "payment_id", how.alias("found"), "user_id", "disputed_amount",
+        F.col("payment_amount").cast("decimal(14,2)").alias("payment_amount"), F.col("refund").cast("decimal(14,2)").alias("refund"),
+    )

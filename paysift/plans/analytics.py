@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift import config as C
+from paysift.functions.payload import cents
 from paysift.operators import approx, backtest, disputes, profiles, rules, synthetic
 from paysift.plans.screening import (
     classified_payments,
@@ -131,6 +132,12 @@ def missed_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disputes.missed_fraud(tables.disputes(spark, tables_dir), classified_payments(spark, tables_dir))
 
 
+def dispute_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to refund for each dispute confirmed as fraud, never more than its payment's amount."""
+    payments = parsed_payments_checkpoint(spark, tables_dir).withColumn("amount", cents(F.col("amount")))
+    return disputes.dispute_refunds(tables.disputes(spark, tables_dir), payments)
+
+
 def dispute_repeat_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments disputed more than once."""
     return disputes.dispute_repeat_cases(tables.disputes(spark, tables_dir))
@@ -179,6 +186,12 @@ def rule_backtest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.rule_backtest_changes(payments_with_previous(spark, tables_dir), sets)
 
 
+def rule_set_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed fraud caught and missed, and false alarms, under each screening parameter set."""
+    sets = backtest.load_rule_sets(tables.rule_sets(spark, tables_dir))
+    return backtest.rule_set_evaluation(payments_with_previous(spark, tables_dir), tables.disputes(spark, tables_dir), sets)
+
+
 def high_value_threshold_for_share(spark: SparkSession, tables_dir: str, target: float = 0.04) -> DataFrame:
     """Lowest high-value threshold keeping high-value alerts at or below a share."""
     return backtest.threshold_for_share(parse_payloads(spark, tables_dir), target)
