@@ -7,8 +7,9 @@ in very many documents makes no large index entry, and no link is lost. Candidat
 against a lower bound of their difference, then against the whole sets.
 
 Large groups of copies are not compared pair by pair: within an index entry each node meets its
-neighbour and the smallest node, and only nodes that are still in different groups after that are
-compared with each other.
+neighbour and the node with fewest rare shingles (in a group of edited copies, the text they come
+from), and only nodes that are still in different groups after that are compared with each other. Of
+these, many pairs are known to be too different from how many rare shingles each has to itself.
 """
 
 from __future__ import annotations
@@ -70,9 +71,13 @@ def frequent_shingles(documents: DataFrame, words: int = WORDS) -> np.ndarray:
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def index_entries(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def index_entries(found: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, int]:
     """Entries under which a set of sorted hashes is indexed. Sets with 80 % or more in common share one.
 
+    Returns entries of rare shingles, entries of frequent ones, how many shingles are rare, and the size of
+    the largest set that can be similar without sharing a rare one. Entries of frequent shingles are
+    for such sets alone: where none can exist, there are no entries, and pairs beyond the size don't count.
+
     At most a fifth of a set can be missing from a similar one. With r rare shingles and p[g] frequent
     ones of group g in the prefix, r + sum(p[g] - 1) is above that fifth, so either a rare shingle or
     two of one group are shared. Groups depend on the size of the smaller set of a pair; a set is
@@ -83,9 +88,11 @@ def index_entries(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     place = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
     often = frequent[place] == found if len(frequent) else np.zeros(n, bool)
     rare = found[~often]
-    if len(rare) > missing:
-        return rare[: missing + 1]
-    common, need, entries = found[often], missing + 1 - len(rare), [rare]
+    # Similar sets of n and m share 4 (n + m) / 9 shingles or more.
+    reach = 9 * (n - len(rare)) // 4 - n
+    if len(rare) > missing or 5 * reach < 4 * n:
+        return rare[: missing + 1], found[:0], len(rare), reach
+    common, need, entries = found[often], missing + 1 - len(rare), [found[:0]]
     for band in {(-(-4 * n // 5)).bit_length(), n.bit_length()}:
         if band <= SMALL_BAND:
             entries.append(common[:need])
@@ -100,11 +107,11 @@ def index_entries(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
         while lag < prefix and (same := group[lag:] == group[:-lag]).any():
             entries.append(mix(token[:-lag][same] * np.uint64(0x9E3779B97F4A7C15) + mix(token[lag:][same]) + np.uint64(band)))
             lag += 1
-    return np.unique(np.concatenate(entries))
+    return rare, np.unique(np.concatenate(entries)), len(rare), reach
 
 
 def _nodes(documents: DataFrame, frequent: np.ndarray, words: int) -> DataFrame:
-    """Per document: row (unique), doc_id, n, key of its set; and where a task saw the set first, its entries and histogram."""
+    """Per document: row (unique), doc_id, n, key of its set; and where a task saw the set first, what `index_entries` says and its histogram."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,19 +120,24 @@ def _nodes(documents: DataFrame, frequent: np.ndarray, words: int) -> DataFrame:
         number, seen = TaskContext.get().partitionId() << 40, set()
         for batch in batches:
             for block, data, offsets in text_blocks(batch):
-                keys, sizes, entries, cells = [], [], [], []
+                keys, sizes, indexed, cells = [], [], [], []
                 for found in shingle_hashes(data, offsets, words):
                     keys.append(_key(found))
                     sizes.append(len(found))
                     new = keys[-1] is not None and keys[-1] not in seen
                     seen.add(keys[-1])
-                    entries.append(index_entries(found, shared.value).view(np.int64) if new else None)
+                    indexed.append(index_entries(found, shared.value) if new else (None,) * 4)
                     cells.append(histogram(found) if new else None)
                 rows = np.arange(number, number + block.num_rows)
                 number += block.num_rows
-                yield pa.RecordBatch.from_arrays([pa.array(rows), block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(entries, pa.list_(pa.int64())), pa.array(cells, pa.binary())], names=["row", "doc_id", "n", "key", "entries", "cells"])
+                entries, common, rare, reach = zip(*indexed, strict=True)
+                lists = [pa.array([None if x is None else x.view(np.int64) for x in each], pa.list_(pa.int64())) for each in (entries, common)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows), block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists, pa.array(rare, pa.int64()), pa.array(reach, pa.int64()), pa.array(cells, pa.binary())],
+                    names=["row", "doc_id", "n", "key", "entries", "common", "rare", "reach", "cells"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "row long, doc_id long, n long, key binary, entries array<long>, cells binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        describe, "row long, doc_id long, n long, key binary, entries array<long>, common array<long>, rare long, reach long, cells binary")
 
 
 def histogram(found: np.ndarray) -> bytes:
@@ -211,16 +223,17 @@ def near_duplicates(documents: DataFrame, words: int = WORDS) -> DataFrame:
 
     entry = Window.partitionBy("entry")
     ordered = entry.orderBy("n", "row")
-    index = nodes.select(F.explode("entries").alias("entry"), "n", "row")
-    index = index.select("*", F.lag("row").over(ordered).alias("before"), F.first("row").over(ordered).alias("least"), F.lead("row").over(ordered).alias("after"))
+    any_size = F.lit(2**40).alias("reach")  # sets that share a rare shingle may be similar whatever their other ones
+    index = nodes.select(F.explode("entries").alias("entry"), "n", "row", "rare", any_size).union(nodes.select(F.explode("common"), "n", "row", "rare", "reach"))
+    index = index.select("*", F.lag("row").over(ordered).alias("before"), F.min(F.struct("rare", "n", "row")).over(entry).getField("row").alias("least"), F.lead("row").over(ordered).alias("after"))
     index = stored(index.where("before is not null or after is not null"))
-    met = index.where("before is not null").select(F.explode(F.array("before", "least")).alias("o"), "row").select(F.least("o", "row").alias("a"), F.greatest("o", "row").alias("b")).distinct()
+    met = index.select(F.explode(F.array("before", "least")).alias("o"), "row").where("o != row").select(F.least("o", "row").alias("a"), F.greatest("o", "row").alias("b")).distinct()
     met = stored(met)
     links = stored(_links(met, nodes, documents, words))
-    grouped = index.select("entry", "n", "row").join(linked_groups(links).withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
+    grouped = index.select("entry", "n", "row", "reach").join(linked_groups(links).withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     apart = grouped.select("*", (F.min("component").over(entry) != F.max("component").over(entry)).alias("apart")).where("apart").drop("apart")
-    other = apart.select("entry", F.col("n").alias("m"), F.col("row").alias("other"), F.col("component").alias("theirs"))
-    rest = apart.join(other, "entry").where("component < theirs and 5 * n >= 4 * m and 5 * m >= 4 * n")
+    other = apart.select("entry", F.col("n").alias("m"), F.col("row").alias("other"), F.col("component").alias("theirs"), F.col("reach").alias("their_reach"))
+    rest = apart.join(other, "entry").where("component < theirs and 5 * n >= 4 * m and 5 * m >= 4 * n and m <= reach and n <= their_reach")
     rest = rest.select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct().join(met, ["a", "b"], "left_anti")
     groups = linked_groups(links.union(_links(stored(rest), nodes, documents, words)))
 

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from paysift.llm import attention, fingerprints, jaccard, language, neighbours, packing, quality, toxicity, transducer, urls
 from paysift.llm.common import linked_groups
+from paysift.llm.text import shingle_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, lang string, score string"
@@ -62,6 +63,30 @@ def test_near_duplicates_equal_brute_force(spark):
     assert jaccard.near_duplicates(documents(spark, [])).count() == 0
 
 
+def can_meet(x: np.ndarray, y: np.ndarray, frequent: np.ndarray) -> bool:
+    """Whether the index brings two sets together."""
+    (rare_x, common_x, _, reach_x), (rare_y, common_y, _, reach_y) = (jaccard.index_entries(s, frequent) for s in (x, y))
+    near = len(y) <= reach_x and len(x) <= reach_y and len(np.intersect1d(common_x, common_y))
+    return bool(len(np.intersect1d(rare_x, rare_y)) or near)
+
+
+def test_short_edited_copies_are_not_compared_with_each_other():
+    base = words(5, 34)
+    texts = [" ".join([*base[: k % 34], f"new{k}", *base[k % 34 + 1 :]]) for k in range(2000)]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
+    sets = shingle_hashes(data, offsets, 5)
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    frequent = shingles[counts >= jaccard.MANY]
+    held = {}
+    for row, found in enumerate(sets):
+        rare, common, _, reach = jaccard.index_entries(found, frequent)
+        for entry in [*rare.tolist(), *common.tolist()]:
+            held.setdefault(entry, []).append((row, len(found), reach))
+    pairs = {(a, b) for rows in held.values() for a, n, far in rows for b, m, wide in rows if a < b and m <= far and n <= wide}
+    similar = sum(len(np.intersect1d(sets[a], sets[b])) * 1.8 >= 0.8 * (len(sets[a]) + len(sets[b])) for a, b in pairs)
+    assert len(pairs) < 0.04 * len(sets) ** 2 / 2 and similar > len(pairs) / 4
+
+
 def test_similar_sets_share_an_index_entry_whatever_is_frequent():
     draw = np.random.default_rng(1)
     for size in (1, 4, 9, 31, 33, 40, 130, 700):
@@ -73,7 +98,7 @@ def test_similar_sets_share_an_index_entry_whatever_is_frequent():
                 x, y = (np.unique(np.concatenate([both, draw.integers(0, 2**63, n, dtype=np.uint64)])) for n in (left, room - left))
                 every = np.union1d(x, y)
                 frequent = np.sort(draw.choice(every, int(share * len(every)), replace=False))
-                assert len(np.intersect1d(jaccard.index_entries(x, frequent), jaccard.index_entries(y, frequent)))
+                assert can_meet(x, y, frequent)
 
 
 def test_linked_groups_follow_chains(spark):
