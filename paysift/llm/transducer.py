@@ -8,6 +8,7 @@ memory. Encoding what is left anew gives the same tokens, as no merge crosses a
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 import os
@@ -52,7 +53,7 @@ class Merges:
             a, b, token = vocabulary[left], vocabulary[right], vocabulary[left + right]
             waits[token] = max(waits[token], waits[b], takes[b], max(waits[a], takes[a]) - size[b])
             size[token] = size[a] + size[b]
-            takes[a] = max(takes[a], size[b] + waits[b])
+            takes[a] = max(takes[a], size[b] + max(waits[b], takes[b]))
             self.rank[a * self.width + b] = rank
             self.made.append(token)
         self.lookahead = max([1, *waits.values(), *takes.values()])
@@ -92,6 +93,10 @@ class Transducer:
             self.size[number] = len(token.removesuffix(END))
         for token, number in self.special.items():
             self.texts[number] = token
+        byte = {letter: bytes([b]) for b, letter in enumerate(letters)}
+        self.bytes = [b"".join(byte.get(letter, letter.encode()) for letter in text.removesuffix(END)) + b" " * text.endswith(END) for text in self.texts]
+        for token, number in self.special.items():
+            self.bytes[number] = token.encode()
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.word = regex.compile(WORD)
         self.words: dict[str, bytes] = {"": b""}
@@ -135,6 +140,13 @@ class Transducer:
         known, new = self.words.get, self._chunk
         return b"".join([ids if (ids := known(chunk)) is not None else new(chunk) for chunk in text.split(" ")])
 
+    def read(self, pieces: Iterable[bytes]) -> Iterator[str]:
+        """The text of ids that come in pieces, with a space after each word."""
+        state = codecs.getincrementaldecoder("utf-8")("replace")
+        for ids in pieces:
+            yield state.decode(b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())))
+        yield state.decode(b"", True)
+
     def decode(self, ids: bytes, piece: int = 65_536) -> Iterator[str]:
         """The text of ids, in pieces: each token's bytes as printable characters, a space between tokens."""
         between = ""

@@ -117,6 +117,13 @@ def test_transducer_equals_the_library(spark):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == ids
         assert "".join(own.decode(own.encode(text), piece=7)) == library.decode(ids, skip_special_tokens=False)
     assert list(own.stream(long.encode(), buffer=3)) == library.encode(long, add_special_tokens=False).ids
+    # Merges at this word's end reach back 40 letters; put at the buffer's end they decide tokens long before.
+    chain = "fjvljfvbdxyrpfmkcmhlmncdsdgyswnusscoolilere"
+    for before in range(0, 220, 3):
+        word = "q" * before + 3 * chain
+        assert list(own.stream(word.encode(), buffer=3)) == library.encode(word, add_special_tokens=False).ids
+    ids = own.encode("Été 日本語 🙂 don't")
+    assert "".join(own.read(ids[k : k + 4] for k in range(0, len(ids), 4))) == "été 日本語 🙂 don 't "
     rows = transducer.encoded(documents(spark), path).collect()
     assert len(rows) == len(texts()) and {r["score"] for r in rows} == {"kept"}
     assert [r["n_tokens"] for r in rows if not r["text"]] == [0, 0]
