@@ -26,36 +26,46 @@ LANGUAGE_CHANCE = 0.4
 QUALITY_CHANCE = 0.7
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """Documents as doc_id, text and one column of all others, so that no name clashes with an operator's."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
+def _restored(carried: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs, in their order."""
+    return carried.select([F.col(name) if name in ("doc_id", "text") else F.col("others").getField(name).alias(name) for name in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the network, trained on those with a language label, can tell."""
-    judged = language.identify(docs.withColumnRenamed("lang", "_lang"), language.fit_documents(docs))
-    kept = judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LANGUAGE_CHANCE))
-    return kept.withColumnRenamed("_lang", "lang").select(docs.columns)
+    judged = language.identify(_carried(docs), language.fit_documents(docs.select("doc_id", "text", "lang")))
+    return _restored(judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LANGUAGE_CHANCE)), docs)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text resembles those labelled as good."""
-    model = quality.fit_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score(docs, model).where(F.col("score") >= QUALITY_CHANCE).select(docs.columns)
+    model = quality.fit_documents(docs.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _restored(quality.score(_carried(docs), model).where(F.col("score") >= QUALITY_CHANCE), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without near duplicates, and of each group of near duplicates the one with the smallest id.
 
-    An id that repeats counts as one document: one row of it stays if any of its texts leads a group.
+    Rows that share an id can't be told apart by it: if any of them leads a group, all their different texts stay.
     """
-    groups = stored(jaccard.near_duplicates(docs))
+    groups = stored(jaccard.near_duplicates(docs.select("doc_id", "text")))
     ids = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("rows"))
-    odd = stored(ids.where("not leads or rows > 1").select(F.col("doc_id").alias("_id"), "leads"))
+    odd = stored(ids.where("not leads or rows > 1").select(F.col("doc_id").alias("odd_id"), "leads"))
     few = F.broadcast(odd) if odd.count() <= jaccard.BROADCAST_ROWS else odd
-    marked = docs.join(few, F.col("doc_id") == F.col("_id"), "left").where("leads is null or leads")
-    single = marked.where("_id is null").select(docs.columns)
-    return single.unionByName(marked.where("_id is not null").select(docs.columns).dropDuplicates(["doc_id"]))
+    marked = _carried(docs).join(few, F.col("doc_id") == F.col("odd_id"), "left").where("leads is null or leads")
+    single, repeated = marked.where("odd_id is null"), marked.where("odd_id is not null")
+    return _restored(single.unionByName(repeated.dropDuplicates(["doc_id", "text"])), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their training sequence and place there."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs.select("doc_id", "text"))
 
 
 STAGES = [
