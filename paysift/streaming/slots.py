@@ -10,8 +10,9 @@ has delivered a record of a later slot; until then its payments wait. When slots
   time, id). Then a payment waits until the watermark has passed it, so that no earlier one can still come.
 
 Waiting payments, carried payments, the ids of all records seen, and the latest event time are the
-stream's state. Alerts can be published as they are written. Each micro-batch closes any number of slots in one pass: users are spread over tasks, and
-hot ones are split, by the same operators that screen a whole history. A payment is parsed once.
+stream's state. Each micro-batch closes any number of slots in one pass: users are spread over tasks, and
+hot ones are split, by the same operators that screen a whole history. A payment is parsed once. Alerts
+can be published as they are written.
 
 Everything the stream writes lies in one folder: outcomes, log, state and the source's checkpoint.
 """
