@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import zlib
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,12 +34,30 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int, seed: int = 1) -> tuple[list[str], list, dict]:
+#: Characters of all texts together that a model is trained on, at most.
+SAMPLE_CHARS = 12_000_000
+
+
+def whole_texts(sample: DataFrame, max_chars: int) -> list[Row]:
+    """Rows of a small sample (doc_id, _text and others), their texts whole and together no longer than `max_chars`.
+
+    Rows are taken in an order drawn by id; a text that no longer fits is left out.
+    """
+    sample, room, fitting = stored(sample), max_chars, []
+    sizes = sample.select("doc_id", F.length("_text").alias("size")).collect()
+    for doc_id, size in sorted(sizes, key=lambda row: (zlib.crc32(str(row["doc_id"]).encode()), row["size"])):
+        if size <= room:
+            room -= size
+            fitting.append(doc_id)
+    return sorted(sample.where(F.col("doc_id").isin(fitting)).collect(), key=lambda row: row["doc_id"])
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int = SAMPLE_CHARS, seed: int = 1) -> tuple[list[str], list, dict]:
     """Texts and labels of at most about `max_rows` labelled documents, as many of each label, and all labels' counts.
 
     `labels` holds doc_id and the label column. Rows are drawn by a hash of the id, so a rerun draws
-    the same. Texts are cut at `max_chars`, which bounds what the driver holds. Null labels and texts
-    are left out; a repeated id counts once.
+    the same. Texts are whole, and have at most `max_chars` characters together, which bounds what the
+    driver holds. Null labels and texts are left out; a repeated id counts once.
     """
     known = labels.select("doc_id", F.col(label).alias("_label")).dropna().groupBy("doc_id").agg(F.min("_label").alias("_label"))
     counts = {row["_label"]: row["count"] for row in known.groupBy("_label").count().collect()}
@@ -47,9 +66,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     share = max_rows // len(counts)
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000))
     kept = reduce(lambda a, b: a | b, ((F.col("_label") == value) & (draw < int(1e6 * min(1, share / n))) for value, n in counts.items()))
-    texts = documents.select(F.col("doc_id"), F.substring("text", 1, max_chars).alias("_text")).dropna()
-    rows = texts.join(F.broadcast(known.where(kept)), "doc_id").select("doc_id", "_text", "_label").dropDuplicates(["doc_id"]).collect()
-    rows.sort(key=lambda row: row["doc_id"])
+    texts = documents.select(F.col("doc_id"), F.col("text").alias("_text")).dropna()
+    rows = whole_texts(texts.join(F.broadcast(known.where(kept)), "doc_id").select("doc_id", "_text", "_label").dropDuplicates(["doc_id"]), max_chars)
     return [row["_text"] for row in rows], [row["_label"] for row in rows], counts
 
 

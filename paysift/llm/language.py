@@ -93,15 +93,17 @@ def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def fit(texts: list[str], languages: list[str], max_windows: int = 9_000, epochs: int = 5) -> ByteNet:
-    """Train on the windows of labelled texts, at most `max_windows` of them, drawn evenly."""
+    """Train on the windows of labelled texts, at most `max_windows` of them, drawn from the texts in turn."""
     names = sorted(set(languages))
     net = ByteNet(names)
     if texts:
         encoded = [t.encode() for t in texts]
         windows, owner, held = windows_of(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]))
         labels = np.array([names.index(x) for x in languages])[owner]
-        full = np.flatnonzero(held > 20)
-        chosen = np.random.default_rng(3).permutation(full)[:max_windows]
+        drawn = np.random.default_rng(3).permutation(np.flatnonzero(held > 20))
+        drawn = drawn[np.argsort(owner[drawn], kind="stable")]
+        turn = np.arange(len(drawn)) - np.searchsorted(owner[drawn], owner[drawn])
+        chosen = drawn[np.argsort(turn, kind="stable")][:max_windows]
         net.train(windows[chosen], labels[chosen], epochs)
     return net
 
@@ -140,7 +142,7 @@ def identify(documents: DataFrame, net: ByteNet) -> DataFrame:
 def fit_documents(documents: DataFrame, folds: int = 4, held_out: int = 2, max_rows: int = 3_000) -> ByteNet:
     """Train on a sample of at most about `max_rows` documents with a language, none of the held-out fold."""
     known = documents.where(fold("doc_id", folds) != held_out)
-    texts, languages, _ = labelled_sample(known, known, "lang", max_rows, max_chars=4_000)
+    texts, languages, _ = labelled_sample(known, known, "lang", max_rows)
     return fit(texts, languages)
 
 

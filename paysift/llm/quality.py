@@ -128,7 +128,7 @@ def score(documents: DataFrame, model: Embeddings) -> DataFrame:
 
 def fit_documents(documents: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, max_rows: int = 2_000) -> Embeddings:
     """Train on a sample of at most about `max_rows` documents with a quality label, none of the held-out fold."""
-    return fit(*labelled_sample(documents, labels.where(fold("doc_id", folds) != held_out), "quality", max_rows, max_chars=4_000))
+    return fit(*labelled_sample(documents, labels.where(fold("doc_id", folds) != held_out), "quality", max_rows))
 
 
 def document_quality(spark: SparkSession, tables_dir: str, accept: float = 0.7) -> DataFrame:

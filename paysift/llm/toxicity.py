@@ -50,9 +50,12 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def held_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Texts and the buckets they hold, each pair once."""
-    encoded = [t.encode() for t in texts]
-    bucket, first = words_of(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]))
-    pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(first)) << BUCKET_BITS | bucket)
+    found = [np.zeros(0, np.int64)]
+    for at in range(0, len(texts), 100):
+        encoded = [t.encode() for t in texts[at : at + 100]]
+        bucket, first = words_of(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]))
+        found.append(np.unique(np.repeat(np.arange(at, at + len(encoded)), np.diff(first)) << BUCKET_BITS | bucket))
+    pairs = np.concatenate(found)
     return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
 
 
@@ -161,7 +164,7 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
 
 def fit_documents(documents: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, max_rows: int = 3_000) -> tuple[np.ndarray, float]:
     """Train on a sample of at most about `max_rows` documents with a toxicity label, none of the held-out fold."""
-    texts, known, _ = labelled_sample(documents, labels.where(fold("doc_id", folds) != held_out), "toxic", max_rows, max_chars=8_000)
+    texts, known, _ = labelled_sample(documents, labels.where(fold("doc_id", folds) != held_out), "toxic", max_rows)
     return fit(texts, known)
 
 
