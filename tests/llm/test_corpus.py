@@ -213,7 +213,7 @@ def test_language_model_is_a_distribution_and_counts_words(spark):
     model = attention.fit([t for _, t in texts() if t], path)
     before, state = np.full(attention.SUBWORDS, 5), np.repeat(model.forward(np.array([[1, 5]]), 1)["h"][0], attention.SUBWORDS, 0)
     assert np.exp(model.output(state, before, np.arange(attention.SUBWORDS))[0]).sum() == pytest.approx(1, abs=1e-3)
-    rows = attention.score(documents(spark), documents(spark), model, path).collect()
+    rows = attention.score(documents(spark), attention.corpus_counts(documents(spark), path), model, path).collect()
     every = [[*WORD.findall((t or "").lower()), None] for _, t in texts()]
     counts = Counter(w for found in every for w in found)
     total, distinct = sum(counts.values()), len(counts)
@@ -226,7 +226,7 @@ def test_language_model_is_a_distribution_and_counts_words(spark):
 @needs_vocabulary
 def test_language_model_counts_pairs_of_all_whole_texts(spark):
     path = f"{FOLDER}/word_bpe_49k.json"
-    some = attention.fit_documents(documents(spark), path, max_rows=2, max_chars=50)
+    some = attention.fit_documents(documents(spark), attention.corpus_counts(documents(spark), path), path, max_rows=2, max_chars=50)
     whole = attention.fit([t or "" for _, t in texts()], path)
     assert np.allclose(some.high_after, whole.high_after) and np.allclose(some.low_after, whole.low_after)
 
@@ -257,6 +257,13 @@ def test_words_merged_together_equal_words_merged_alone():
     # Made-up texts: short, long, repeated, non-ASCII and empty words.
     texts = [b"", b" \n", b"a", b"the other mother bothered the others", b"x" * 41 + b" " + b"ab" * 700, "é中文 naïve é中文".encode(), b"\xff\x00 1,000.50"]
     alone = [b"".join(pieces._long(word) for word in text.split()) for text in texts]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
     for _ in range(2):  # the second time words are remembered
-        assert [ids[:-1].tobytes() for ids in pieces.encode(texts)] == alone
-        assert all(ids[-1] == pieces.end for ids in pieces.encode(texts))
+        spelled = attention.Spelled(data, offsets, pieces)
+        assert [ids[:-1].astype(np.uint16).tobytes() for ids in spelled.texts()] == alone
+        assert all(ids[-1] == pieces.end for ids in spelled.texts())
+    follow = Counter()
+    for ids in spelled.texts():
+        follow.update(zip([attention.SUBWORDS, *ids.tolist()], ids.tolist(), strict=False))
+    pairs, counts = attention.added(*spelled.pairs())
+    assert dict(zip(pairs.tolist(), counts.tolist(), strict=True)) == {a * attention.SUBWORDS + b: n for (a, b), n in follow.items()}
