@@ -115,6 +115,5 @@ def fraud_score_stream(spark: SparkSession, tables_dir: str, parts: int = PARTS)
     """Train the fraud score on the history, then score the live stream with it."""
     labelled = scoring.labelled_features(payments_with_previous(spark, tables_dir), tables.disputes(spark, tables_dir))
     model = scoring.train(labelled)
-    folder = _fed(spark, tables_dir, lambda records, out: screening.start_scoring(
-        records, model, f"{out}/scores", f"{out}/checkpoint", available_now=True), parts)
-    return spark.read.parquet(f"{folder}/scores")
+    folder = _fed(spark, tables_dir, lambda records, out: screening.start_scoring(records, model, out, available_now=True), parts)
+    return screening.read_scores(spark, folder)

@@ -4,40 +4,40 @@ One streaming query reads broker records, parses and validates them with the
 same expressions as batch ingestion, and classifies accepted payments per user
 in event time:
 
-* ``withWatermark(event_ts, lateness)`` sets the watermark; rows behind it are not
-  classified but recorded as late, however late they are;
-* ``applyInPandasWithState`` keyed by user_id: within a micro-batch a user's
-  rows are sorted by (event_ts, tx_id); the first row's predecessor is the
-  user's carried last row; after the batch the carried row becomes the user's
-  last row in that order, even when older than before.  The function only
-  attaches the predecessor; the verdict is the same Column expression as in
-  batch.  An event-time timer drops a user's state once the watermark passes
-  the carried event time plus the state TTL.  The state also remembers the ids
-  of rows not yet behind the watermark, so a record that is delivered again in a
-  later micro-batch is neither classified nor carried twice;
-* one ``foreachBatch`` sink persists the micro-batch and writes the
-  quarantine, alert and validated tables into that batch's own folder, then a
-  completion marker with the batch's counts.  A retried batch replaces its own
-  folder, so retries add no duplicates, and readers only see batches whose
-  marker exists.
+* the watermark is the latest event time of earlier micro-batches less the
+  allowed lateness; payments behind it are not classified but recorded as late,
+  however late they are;
+* within a micro-batch a user's payments are compared in order of (event_ts,
+  tx_id), the first one with the user's carried payment; after it the carried
+  payment is the last one in that order, even when older than before.  All
+  users of a micro-batch are ordered in one pass by the operators of the batch
+  jobs, which split hot accounts.  A carried payment is dropped once the
+  watermark passes its event time plus the state TTL;
+* a record that is delivered again, however late, is neither classified nor
+  carried twice;
+* the quarantine, alert and validated tables are written into the micro-batch's
+  own folder, then a completion marker with its counts.  A retried batch
+  writes a new folder, so retries add no duplicates, and readers only see
+  batches whose marker exists.
+
+What the stream keeps between micro-batches lies beside its checkpoint.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from decimal import Decimal
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paysift import config as C
 from paysift.functions import payload as P
-from paysift.operators import ingest, ledger, rules, scoring
+from paysift.operators import ingest, ledger, rules, scoring, sequence
 from paysift.sinks import files
+from paysift.streaming.intake import READ, take_in
+from paysift.streaming.journal import Journal, read_completed
 
 log = logging.getLogger("paysift.streaming")
 
@@ -47,8 +47,6 @@ OUTCOMES = "outcomes"
 CATEGORY_COUNTS = "category_counts"
 # Accepted rows the stream dropped as late, kept for reporting.
 LATE = "late_drops"
-# Column metadata by which Spark knows the watermark column.
-WATERMARK_KEY = "spark.watermarkDelayMs"
 # Columns of the per-batch outcome rows, as read back (table name in `ledger`).
 OUTCOME_SCHEMA = (
     "id long, user_id string, timestamp timestamp, amount decimal(14,2), merchant_category string, "
@@ -56,141 +54,72 @@ OUTCOME_SCHEMA = (
     "kafka_ts timestamp, batch_id long, attempt string, ledger string"
 )
 
-_PREV_SCHEMA = T.StructType(
-    [
-        T.StructField("tx_id", T.LongType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("event_ts", T.TimestampType()),
-        T.StructField("merchant_category", T.StringType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("kafka_ts", T.TimestampType()),
-        T.StructField("event_us", T.LongType()),
-        T.StructField("prev_tx_id", T.LongType()),
-        T.StructField("prev_event_us", T.LongType()),
-        T.StructField("prev_location", T.StringType()),
-        T.StructField("late", T.BooleanType()),
-    ]
-)
-# Carried per user: the last row's event time (epoch microseconds), location and id, all null
-# once expired; and event times and ids of the rows that are not behind the watermark.
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_event_us", T.LongType()),
-        T.StructField("last_location", T.StringType()),
-        T.StructField("last_tx_id", T.LongType()),
-        T.StructField("seen_event_us", T.ArrayType(T.LongType())),
-        T.StructField("seen_tx_id", T.ArrayType(T.LongType())),
-    ]
-)
+SCORES = "tx_id long, user_id string, event_ts timestamp, amount double, fraud_reason string, score double"
+_CARRIED = "tx_id long, user_id string, event_ts timestamp, location string"
+_MINUTE_MS = 60_000
 
 
-def _attach_previous(ttl_minutes: int):
-    ttl_ms = ttl_minutes * 60 * 1000
-    columns = [f.name for f in _PREV_SCHEMA.fields]
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        watermark_ms = max(0, state.getCurrentWatermarkMs())
-        last_us, last_loc, last_tx, seen_us, seen_tx = state.get if state.exists else (None, None, None, [], [])
-        seen = {tx: us for us, tx in zip(seen_us, seen_tx, strict=True) if us >= watermark_ms * 1000}
-        if state.hasTimedOut:
-            if seen:
-                state.update((None, None, None, list(seen.values()), list(seen)))
-                state.setTimeoutTimestamp(max(seen.values()) // 1000 + 1)
-            else:
-                state.remove()
-            return
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        # All of the user's rows of this micro-batch, in (event_ts, tx_id) order.
-        # Event time travels as epoch microseconds, independent of time zones.
-        rows = pd.concat(parts, ignore_index=True).drop_duplicates("tx_id")
-        rows = rows[~rows["tx_id"].isin(seen)].sort_values(["event_us", "tx_id"], kind="mergesort")
-        late = rows["event_us"] < watermark_ms * 1000
-        dropped = rows[late].assign(prev_tx_id=pd.NA, prev_event_us=pd.NA, prev_location=None, late=True)
-        rows = rows[~late].reset_index(drop=True)
-        if len(dropped):
-            yield dropped[columns]
-        if len(rows):
-            prev_tx = rows["tx_id"].shift(1).astype("Int64")
-            prev_us = rows["event_us"].shift(1).astype("Int64")
-            prev_loc = rows["location"].shift(1)
-            if last_us is not None:
-                prev_tx.iloc[0], prev_us.iloc[0], prev_loc.iloc[0] = last_tx, last_us, last_loc
-            yield rows.assign(prev_tx_id=prev_tx, prev_event_us=prev_us, prev_location=prev_loc, late=False)[columns]
-            last = rows.iloc[-1]
-            last_us, last_loc, last_tx = int(last["event_us"]), str(last["location"]), int(last["tx_id"])
-            seen.update(zip(rows["tx_id"].tolist(), rows["event_us"].tolist(), strict=True))
-        elif not state.exists:
+def _watermark_ms(latest_event_ms: int | None, params: C.RuleParams) -> int:
+    return max(0, (latest_event_ms or 0) - params.watermark_minutes * _MINUTE_MS)
+
+
+def _screen_batches(journal: Journal, params: C.RuleParams, write: Callable[[DataFrame, DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
+    """The step of a stream for each micro-batch.
+
+    `write` gets its payments, with prev_* columns, fraud_reason and late (then without a verdict); its
+    rejected records; its number; and the name of this attempt at it.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if journal.done(batch_id) or batch.isEmpty():
             return
-        state.update((last_us, last_loc, last_tx, list(seen.values()), list(seen)))
-        # The timer must lie after the current watermark, or Spark rejects it.
-        expires = last_us // 1000 + ttl_ms if last_us is not None else max(seen.values(), default=0) // 1000
-        state.setTimeoutTimestamp(max(expires, watermark_ms + 1))
+        attempt, before = files.new_run_id(), journal.facts.get("latest_event_ms")
+        arrived = take_in(journal, attempt, batch)
+        watermark = F.lit(_watermark_ms(before, params) * 1000)
+        payments = arrived.where("reject_reason is null").select(*ingest.PAYMENT_COLUMNS, "kafka_ts", F.lit(True).alias("fresh"))
+        late = F.unix_micros("event_ts") < watermark
+        carried = journal.state("carried", _CARRIED).withColumn("fresh", F.lit(False))
+        ordered = payments.where(~late).unionByName(carried, allowMissingColumns=True)
+        order = ("fresh", "event_ts", "tx_id")
+        # A carried payment comes first, wherever its event time lies; no other one is before the watermark.
+        rows, bucket = sequence.split_hot_keys(ordered, "user_id", F.when(F.col("fresh"), F.unix_micros("event_ts")).otherwise(watermark))
+        with_previous = sequence.previous_row(rows, key="user_id", order=order, carry=rules.PREV_CARRY, bucket=bucket).where("fresh")
+        classified = rules.classify(with_previous, params).withColumn("late", F.lit(False))
+        dropped = payments.where(late).withColumn("late", F.lit(True))
+        write(classified.unionByName(dropped, allowMissingColumns=True), arrived.where("reject_reason is not null"), batch_id, attempt)
+
+        latest = arrived.agg(F.max(F.unix_millis("event_ts"))).first()[0]
+        latest = max((x for x in (before, latest) if x is not None), default=None)
+        last = ordered.groupBy("user_id").agg(F.max(F.struct(*order, "location")).alias("last")).select("last.tx_id", "user_id", "last.event_ts", "last.location")
+        kept = F.unix_millis("event_ts") >= F.lit(_watermark_ms(latest, params) - params.state_ttl_minutes * _MINUTE_MS)
+        journal.write_state(attempt, "carried", last.where(kept))
+        journal.commit(batch_id, attempt, {"latest_event_ms": latest}, journal.spark.createDataFrame([], "ledger string"))
 
     return step
 
 
-def _classify_accepted(screened: DataFrame, params: C.RuleParams) -> DataFrame:
-    """Accepted rows with predecessor and verdict; rows behind the watermark come
-    out with late = true and no verdict."""
-    clocked = (
-        screened.filter(F.col("reject_reason").isNull())
-        .select(*ingest.PAYMENT_COLUMNS, "kafka_ts", F.unix_micros("event_ts").alias("event_us"))
-        .withColumn("clock", F.col("event_ts"))
-        .withWatermark("clock", f"{params.watermark_minutes} minutes")
-    )
-    # Spark silently drops rows whose watermark column lies behind the previous watermark. Once
-    # event times have moved the watermark, the column is emptied (keeping its mark as the watermark
-    # column), so that late rows reach the function, which reports them.
-    mark = clocked.schema["clock"].metadata or {WATERMARK_KEY: params.watermark_minutes * 60_000}
-    accepted = clocked.withColumn("clock", F.lit(None).cast("timestamp").alias("clock", metadata=mark))
-    with_prev = accepted.groupBy("user_id").applyInPandasWithState(
-        _attach_previous(params.state_ttl_minutes),
-        outputStructType=_PREV_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    classified = rules.classify(with_prev.withColumn("prev_event_ts", F.timestamp_micros("prev_event_us")), params)
-    return classified.withColumn("fraud_reason", F.when(~F.col("late"), F.col("fraud_reason"))).withColumn(
-        "is_fraud", F.col("fraud_reason").isNotNull()
-    )
+def start_scoring(records: DataFrame, model, folder: str, params: C.RuleParams = C.DEFAULT_RULES, available_now: bool = False):
+    """Score the live payment stream with a trained model next to the rule verdicts; returns the StreamingQuery.
 
+    Scores, state and checkpoint lie in `folder`; read_scores reads the scores.
+    """
+    def write(payments: DataFrame, _rejected: DataFrame, _batch_id: int, attempt: str) -> None:
+        scored = scoring.score(model, scoring.features(payments.where("not late"), params, keep=("fraud_reason",)))
+        scored.select("tx_id", "user_id", "event_ts", "amount", "fraud_reason", "score").write.parquet(f"{journal.folder}/scores/attempt={attempt}")
 
-def classified_stream(records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> DataFrame:
-    """Accepted payments of a record stream with prev_* columns, fraud_reason and is_fraud."""
-    return _classify_accepted(ingest.screen_records(records, barrier=True), params)
+    journal = Journal(records.sparkSession, folder)
+    writer = records.select(*READ).writeStream.foreachBatch(_screen_batches(journal, params, write)).option("checkpointLocation", f"{journal.folder}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_scoring(records: DataFrame, model, table_path: str, checkpoint_dir: str,
-                  params: C.RuleParams = C.DEFAULT_RULES, available_now: bool = False):
-    """Score the live payment stream with a trained model next to the rule verdicts,
-    appending (tx_id, user_id, event_ts, amount, fraud_reason, score) to a table."""
-    on_time = classified_stream(records, params).filter(~F.col("late"))
-    scored = scoring.score(model, scoring.features(on_time, params, keep=("fraud_reason",)))
-    writer = (
-        scored.select("tx_id", "user_id", "event_ts", "amount", "fraud_reason", "score")
-        .writeStream.format("parquet").outputMode("append")
-        .option("path", table_path).option("checkpointLocation", checkpoint_dir)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every on-time payment once, with its verdict and score, from completed micro-batches."""
+    return read_completed(spark, folder, "scores", SCORES)
 
 
-def screen_stream(
-    records: DataFrame, params: C.RuleParams = C.DEFAULT_RULES
-) -> DataFrame:
-    """Streaming DataFrame of screening outcomes, one row per record: routed ledger
-    rows (ledger = fraud_alerts / validated_transactions), accepted rows dropped
-    as late (ledger = late_drops) and rejects (ledger = quarantine, with value
-    and reject_reason)."""
-    screened = ingest.screen_records(records, barrier=True)
-    classified = _classify_accepted(screened, params)
-    routed = classified.select(
+def _outcomes(payments: DataFrame, rejected: DataFrame) -> DataFrame:
+    """One row per record: routed ledger rows (ledger = fraud_alerts / validated_transactions), payments dropped
+    as late (ledger = late_drops) and rejects (ledger = quarantine, with value and reject_reason)."""
+    routed = payments.select(
         F.col("tx_id").alias("id"),
         F.when(F.col("late"), F.lit(LATE)).otherwise(ledger.ledger_name(F.col("fraud_reason"))).alias("ledger"),
         "user_id",
@@ -204,67 +133,46 @@ def screen_stream(
         F.lit(None).cast("string").alias("reject_reason"),
         "kafka_ts",
     )
-    rejects = screened.filter(F.col("reject_reason").isNotNull()).select(
-        F.col("tx_id").alias("id"),
-        F.lit(QUARANTINE).alias("ledger"),
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("user_id", "string"), ("timestamp", "timestamp"), ("amount", "decimal(14,2)"),
-            ("merchant_category", "string"), ("location", "string"), ("fraud_reason", "string"),
-        )],
-        "tx_id",
-        "value",
-        "reject_reason",
-        "kafka_ts",
-    )
-    return routed.unionByName(rejects)
+    rejects = rejected.select(F.col("tx_id").alias("id"), F.lit(QUARANTINE).alias("ledger"), "tx_id", "value", "reject_reason", "kafka_ts")
+    return routed.unionByName(rejects, allowMissingColumns=True)
 
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                log.info("batch %s: no rows, nothing written", batch_id)
-                return
-            # Every attempt at a batch writes its own folder; the completion record
-            # names the attempt, so a retried batch replaces an earlier attempt for
-            # readers without deleting anything.
-            attempt = files.new_run_id()
-            rows = batch.dropDuplicates(["ledger", "id"])
-            counts = Observation(f"screening_batch_{batch_id}_{attempt}")
-            is_alert = F.col("ledger") == C.ALERT_LEDGER
-            is_valid = F.col("ledger") == C.VALIDATED_LEDGER
-            observed = rows.observe(
-                counts,
-                F.count(F.when(F.col("ledger") == QUARANTINE, 1)).alias("rejected"),
-                F.count(F.when(F.col("ledger") == LATE, 1)).alias("late"),
-                F.count(F.when(is_alert, 1)).alias("alerts"),
-                F.count(F.when(is_valid, 1)).alias("validated"),
-                F.coalesce(F.sum(F.when(is_alert, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("fraud_amount"),
-                F.coalesce(F.sum(F.when(is_valid, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias(
-                    "validated_amount"
-                ),
-            )
-            folder = f"batch_id={batch_id}/attempt={attempt}"
-            # All of the batch's outcomes in one write, one folder per table.
-            observed.write.mode("errorifexists").partitionBy("ledger").parquet(f"{out_dir}/{OUTCOMES}/{folder}")
-            stats = counts.get
-            log.info("batch %s attempt %s: %s", batch_id, attempt, stats)
-            if stats["alerts"]:
-                (
-                    rows.filter(is_alert).groupBy("merchant_category").agg(F.count(F.lit(1)).alias("fraud_attempts"))
-                    .coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{CATEGORY_COUNTS}/{folder}")
-                )
-            marker = batch.sparkSession.createDataFrame(
-                [(batch_id, attempt, stats["rejected"], stats["late"], stats["alerts"], stats["validated"],
-                  Decimal(stats["fraud_amount"]), Decimal(stats["validated_amount"]))],
-                "batch_id long, attempt string, rejected long, late long, alerts long, validated long, "
-                "fraud_amount decimal(38,2), validated_amount decimal(38,2)",
+        # Every attempt at a batch writes its own folder; the completion record
+        # names the attempt, so a retried batch replaces an earlier attempt for
+        # readers without deleting anything.
+        attempt = files.new_run_id()
+        counts = Observation(f"screening_batch_{batch_id}_{attempt}")
+        is_alert = F.col("ledger") == C.ALERT_LEDGER
+        is_valid = F.col("ledger") == C.VALIDATED_LEDGER
+        observed = batch.observe(
+            counts,
+            F.count(F.when(F.col("ledger") == QUARANTINE, 1)).alias("rejected"),
+            F.count(F.when(F.col("ledger") == LATE, 1)).alias("late"),
+            F.count(F.when(is_alert, 1)).alias("alerts"),
+            F.count(F.when(is_valid, 1)).alias("validated"),
+            F.coalesce(F.sum(F.when(is_alert, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("fraud_amount"),
+            F.coalesce(F.sum(F.when(is_valid, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("validated_amount"),
+        )
+        folder = f"batch_id={batch_id}/attempt={attempt}"
+        # All of the batch's outcomes in one write, one folder per table.
+        observed.write.mode("errorifexists").partitionBy("ledger").parquet(f"{out_dir}/{OUTCOMES}/{folder}")
+        stats = counts.get
+        log.info("batch %s attempt %s: %s", batch_id, attempt, stats)
+        if stats["alerts"]:
+            alerts = batch.sparkSession.read.parquet(f"{out_dir}/{OUTCOMES}/{folder}/ledger={C.ALERT_LEDGER}")
+            (
+                alerts.groupBy("merchant_category").agg(F.count(F.lit(1)).alias("fraud_attempts"))
+                .coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{CATEGORY_COUNTS}/{folder}")
             )
-            # Written last: a batch counts as complete only once both ledgers are written.
-            marker.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{COMPLETED}/{batch_id}-{attempt}")
-        finally:
-            batch.unpersist()
+        marker = batch.sparkSession.createDataFrame(
+            [(batch_id, attempt, stats["rejected"], stats["late"], stats["alerts"], stats["validated"],
+              Decimal(stats["fraud_amount"]), Decimal(stats["validated_amount"]))],
+            COMPLETION_SCHEMA,
+        )
+        # Written last: a batch counts as complete only once both ledgers are written.
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{COMPLETED}/{batch_id}-{attempt}")
 
     return write
 
@@ -282,12 +190,12 @@ def start_screening(
     The default trigger runs micro-batches back to back, alerting as soon as
     each completes; available_now processes what is there and stops.
     """
-    writer = (
-        screen_stream(records, params)
-        .writeStream.outputMode("append")
-        .foreachBatch(_write_batch(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
+    write = _write_batch(out_dir)
+    step = _screen_batches(
+        Journal(records.sparkSession, f"{checkpoint_dir}/screening"), params,
+        lambda payments, rejected, batch_id, _attempt: write(_outcomes(payments, rejected), batch_id),
     )
+    writer = records.select(*READ).writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -323,7 +231,7 @@ def completed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 def _committed(spark: SparkSession, out_dir: str, table_dir: str, empty_schema: str) -> DataFrame:
     done = completed_batches(spark, out_dir).select("batch_id", "attempt")
     try:
-        rows = spark.read.parquet(f"{out_dir}/{table_dir}")
+        rows = spark.read.schema(empty_schema).parquet(f"{out_dir}/{table_dir}")
     except Exception as err:
         if not _missing(err):
             raise

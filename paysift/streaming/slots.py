@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from paysift import config as C
 from paysift.functions import payload as P
-from paysift.operators import ingest, ledger, rules, sequence
+from paysift.operators import ledger, rules, sequence
 from paysift.operators.common import exact_sum
 from paysift.operators.stream_model import DEFAULT_SLOT_MINUTES
 from paysift.sinks import files
 from paysift.streaming import offsets
+from paysift.streaming.intake import READ, SCREENED, take_in
 from paysift.streaming.journal import Journal, read_completed, read_log
 
 QUARANTINE, LATE = "quarantine", "late_drops"
@@ -38,10 +39,6 @@ OUTCOMES = (
     "id long, ledger string, user_id string, timestamp timestamp, amount decimal(14,2), merchant_category string, location string, "
     "fraud_reason string, exact_amount double, kafka_ts timestamp, watermark timestamp, value binary, reject_reason string"
 )
-_SCREENED = (
-    "tx_id long, kafka_ts timestamp, value binary, user_id string, timestamp string, event_ts timestamp, merchant_category string, "
-    "amount double, location string, reject_reason string"
-)
 # `on_time`: the payment's slot is closed and it was not late; it waits for the watermark only.
 _WAITING = "tx_id long, user_id string, event_ts timestamp, merchant_category string, amount double, location string, kafka_ts timestamp, slot long, on_time boolean"
 _CARRIED = "tx_id long, user_id string, event_ts timestamp, location string"
@@ -70,11 +67,8 @@ class SlotScreening:
         """Take in a micro-batch, and screen what the slots that it closes hold."""
         if self.journal.done(batch_id) or batch.isEmpty():
             return
-        attempt, seen = files.new_run_id(), self.journal.state("seen", offsets.RANGES)
-        self.journal.write_state(attempt, "arrived", ingest.screen_records(offsets.unseen(batch, seen), barrier=True))
-        arrived = self.spark.read.schema(_SCREENED).parquet(f"{self.journal.folder}/state/{attempt}/arrived")
-        fresh = offsets.ranges(arrived.select(F.col("tx_id").alias("msg_id")))
-        self.journal.write_state(attempt, "seen", offsets.merged(seen.unionByName(fresh)))
+        attempt = files.new_run_id()
+        arrived = take_in(self.journal, attempt, batch)
         partition = F.shiftright("tx_id", offsets.PARTITION_BITS)
         latest = arrived.groupBy(partition.cast("string").alias("partition")).agg(F.max(F.unix_micros("kafka_ts")).alias("latest"))
         arrivals = dict(self.journal.facts.get("arrivals", {}))
@@ -87,7 +81,7 @@ class SlotScreening:
         attempt = files.new_run_id()
         self.journal.write_state(attempt, "seen", self.journal.state("seen", offsets.RANGES))
         arrivals = self.journal.facts.get("arrivals", {})
-        self._step(attempt, self.journal.batch_id, self.spark.createDataFrame([], _SCREENED), arrivals, _END)
+        self._step(attempt, self.journal.batch_id, self.spark.createDataFrame([], SCREENED), arrivals, _END)
 
     def _step(self, attempt: str, batch_id: int, arrived: DataFrame, arrivals: dict[str, int], open_slot: int) -> None:
         facts, params = self.journal.facts, self.params
@@ -115,7 +109,9 @@ class SlotScreening:
         carried = self.journal.state("carried", _CARRIED).withColumn("slot", F.lit(-1).cast("long"))
         ordered = ready.unionByName(carried, allowMissingColumns=True)
         order = ("event_ts", "tx_id") if self.event_order else ("slot", "event_ts", "tx_id")
-        rows, bucket = sequence.split_hot_keys(ordered, "user_id", F.unix_micros("event_ts") if self.event_order else F.col("slot"))
+        # The carried ones count as just before the first open slot, so that slices of a hot user's slots are no wider than its payments lie.
+        position = F.unix_micros("event_ts") if self.event_order else F.greatest("slot", F.lit(first_open - 1))
+        rows, bucket = sequence.split_hot_keys(ordered, "user_id", position)
         with_previous = sequence.previous_row(rows, key="user_id", order=order, carry=rules.PREV_CARRY, bucket=bucket)
         classified = rules.classify(with_previous.where("slot >= 0"), params)
 
@@ -152,7 +148,7 @@ def start(records: DataFrame, folder: str, params: C.RuleParams = C.DEFAULT_RULE
           event_order: bool = False, publish: Callable[[DataFrame], None] | None = None, available_now: bool = False):
     """Start or resume the screening stream in `folder`; returns the streaming query."""
     steps = SlotScreening(records.sparkSession, folder, params, slot_minutes, event_order, publish)
-    writer = records.writeStream.foreachBatch(steps.write_batch).option("checkpointLocation", f"{steps.journal.folder}/checkpoint")
+    writer = records.select(*READ).writeStream.foreachBatch(steps.write_batch).option("checkpointLocation", f"{steps.journal.folder}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

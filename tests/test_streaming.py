@@ -168,3 +168,13 @@ def test_readers_before_any_batch(spark):
     totals = screening.running_totals(spark, out).first()
     assert (totals.alert_rows, totals.validated_rows, totals.total_ingress_amount) == (0, 0, 0)
     assert screening.fraud_by_category(spark, out).count() == 0
+
+
+def test_copies_of_late_payments_count_once(spark):
+    # Payments made up for the test: the last one is late, and delivered twice more.
+    late = payment(2, "U2", "08:00:00", "x", 1.0, "Peru")
+    work = tempfile.mkdtemp(prefix="paysift-stream-", dir="/tmp")
+    write_batch_files(spark, os.path.join(work, "in"), [[payment(1, "U1", "12:00:00", "x", 1.0, "Peru")], [late], [late], [late]])
+    out = os.path.join(work, "out")
+    run_stream(spark, os.path.join(work, "in"), out, os.path.join(work, "ckpt"))
+    assert [r.tx_id for r in screening.read_outcomes(spark, out, screening.LATE).collect()] == [2]
