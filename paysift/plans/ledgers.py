@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysift import config as C
 from paysift.functions.timeutil import run_instant
 from paysift.operators import ingest, ledger, reports, rules
-from paysift.plans.screening import accepted_from, rejected_from, screened_records_checkpoint
+from paysift.plans.screening import accepted_from, classified_payments, rejected_from, screened_records_checkpoint
 from paysift.sinks import files
 from paysift.sources import tables
 
@@ -59,8 +59,8 @@ def batch_screening(
     run_id = run_id or files.new_run_id()
     created = F.lit(run_instant(as_of)).cast("timestamp")
     screened = screened_records_checkpoint(spark, tables_dir)
-    accepted = accepted_from(screened, distinct=False)
-    routed = ledger.route(rules.classify(rules.with_previous_event(accepted, dedupe=True), params))
+    accepted = accepted_from(screened)
+    routed = ledger.route(rules.classify(rules.with_previous_event(accepted), params))
     rejected = rejected_from(screened)
     ledger_rows = routed.select(
         *ledger.LEDGER_ROW_COLUMNS, created.alias("created_at"),
@@ -105,8 +105,7 @@ def read_batch_screening(spark: SparkSession, base: str, run_id: str, table: str
 
 def ledger_typing(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Classified payments in the ledgers' types, stamped with an insert time."""
-    accepted = ingest.parse_payloads(tables.tx_messages(spark, tables_dir))
-    return ledger.ledger_typing(rules.classify(rules.with_previous_event(accepted)), as_of)
+    return ledger.ledger_typing(classified_payments(spark, tables_dir), as_of)
 
 
 def ledger_reverify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,8 +141,8 @@ def ledger_backfill_merge(
     there, so backfills of several windows add up; else, and the first time, the exports.
     """
     screened = screened_records_checkpoint(spark, tables_dir)
-    accepted = accepted_from(screened, distinct=False)
-    routed = ledger.route(rules.classify(rules.with_previous_event(accepted, dedupe=True)))
+    accepted = accepted_from(screened)
+    routed = ledger.route(rules.classify(rules.with_previous_event(accepted)))
     if start is None or end is None:
         bounds = accepted.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).first()
         start = start or bounds["lo"]
