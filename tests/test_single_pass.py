@@ -19,3 +19,10 @@ def tables_dir(data_root):
 
 def test_typed_payments_are_not_parsed_again(spark, tables_dir):
     assert "from_json" not in plan(ledgers.ledger_typing(spark, tables_dir))
+
+
+def test_threshold_reads_parsed_amounts(spark, tables_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(backtest, "threshold_for_share", lambda payments, target: plans.append(plan(payments)))
+    analytics.high_value_threshold_for_share(spark, tables_dir)
+    assert "from_json" not in plans[0]
