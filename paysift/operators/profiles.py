@@ -340,40 +340,16 @@ def velocity(payments: DataFrame, window_seconds: int = 600, rows_per_bucket: in
     """Each payment with in_window = the same user's payments with event time in
     [event_ts - window, event_ts], both ends included (itself and ties counted).
 
-    Counted as (payments up to event_ts) - (payments before event_ts - window):
-    each payment's position in its user's order comes from the bucketed
-    position operator, and two as-of lookups find the position of the last
-    payment at or before each bound.  A hot account stays split over many
-    tasks and no row is copied between buckets.
+    A payment counts from its event time until the window has passed it, so the
+    count is a running sum of entries and exits in the user's order.  A hot
+    account stays split over many tasks.
     """
     window_us = window_seconds * C.MICROS_PER_SECOND
-    base = payments.select("tx_id", "user_id", "event_ts", F.unix_micros("event_ts").alias("_us"))
-    rows, bucket = sequence.split_hot_keys(base, "user_id", F.col("_us"), rows_per_bucket)
-    numbered = sequence.position(rows, "user_id", ("_us", "tx_id"), bucket, seq="_seq", total="_n")
-    real = numbered.select("user_id", "_us", F.lit(1).alias("_kind"), "tx_id", "_seq", F.lit(None).cast("long").alias("_for"))
-    # Probe 0 sorts before payments at the window's start; probe 2 after payments at the row's own time.
-    probes = numbered.select(
-        "user_id", (F.col("_us") - F.lit(window_us)).alias("_us"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("tx_id"), F.lit(None).cast("long").alias("_seq"), F.col("tx_id").alias("_for"),
-    ).unionByName(
-        numbered.select(
-            "user_id", "_us", F.lit(2).alias("_kind"),
-            F.lit(None).cast("long").alias("tx_id"), F.lit(None).cast("long").alias("_seq"), F.col("tx_id").alias("_for"),
-        )
-    )
-    both = real.unionByName(probes)
-    split, probe_bucket = sequence.split_hot_keys(both, "user_id", F.col("_us"), rows_per_bucket)
-    found = sequence.last_marked(
-        split, key="user_id", order=("_us", "_kind", "tx_id", "_for"), mark=F.col("_kind") == 1,
-        carry=("_seq",), bucket=probe_bucket, prefix="last",
-    ).filter(F.col("_kind") != 1)
-    bounds = found.groupBy(F.col("_for").alias("tx_id")).agg(
-        F.max(F.when(F.col("_kind") == 2, F.col("last_seq"))).alias("_upto"),
-        F.max(F.when(F.col("_kind") == 0, F.coalesce(F.col("last_seq"), F.lit(0)))).alias("_before"),
-    )
-    return base.join(bounds, "tx_id").select(
-        "tx_id", "user_id", "event_ts", (F.col("_upto") - F.col("_before")).cast("long").alias("in_window")
-    )
+    at = F.unix_micros("event_ts")
+    moves = F.array(F.struct(at.alias("_us"), F.lit(1).alias("_move")), F.struct((at + F.lit(window_us + 1)).alias("_us"), F.lit(-1).alias("_move")))
+    rows, bucket = sequence.split_hot_keys(payments.select("tx_id", "user_id", "event_ts", F.inline(moves)), "user_id", F.col("_us"), rows_per_bucket)
+    counted = sequence.running_sum(rows, "user_id", "_us", "_move", bucket, "in_window").where("_move = 1")
+    return counted.select("tx_id", "user_id", "event_ts", F.col("in_window").cast("long").alias("in_window"))
 
 
 def velocity_alerts(payments: DataFrame, limit: int = 5, window_seconds: int = 600) -> DataFrame:

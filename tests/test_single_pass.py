@@ -26,3 +26,7 @@ def test_threshold_reads_parsed_amounts(spark, tables_dir, monkeypatch):
     monkeypatch.setattr(backtest, "threshold_for_share", lambda payments, target: plans.append(plan(payments)))
     analytics.high_value_threshold_for_share(spark, tables_dir)
     assert "from_json" not in plans[0]
+
+
+def test_velocity_needs_no_join(spark, tables_dir):
+    assert "Join" not in plan(profiles.velocity(screening.parse_payloads(spark, tables_dir)))
