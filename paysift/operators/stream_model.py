@@ -71,7 +71,7 @@ def with_lateness(
     """Accepted payments with slot, watermark (W of their batch) and late flag."""
     rows = payments_with_arrival.withColumn("slot", slot_index(F.col("kafka_ts"), slot_minutes))
     marks = slot_watermarks(rows, slot_minutes=slot_minutes)
-    joined = rows.join(marks, "slot", "left").withColumn(
+    joined = rows.join(F.broadcast(marks), "slot", "left").withColumn(
         "watermark", watermark_of(F.col("_latest_before"), lateness_minutes)
     )
     return joined.withColumn("late", F.coalesce(F.col("event_ts") < F.col("watermark"), F.lit(False)))
@@ -85,23 +85,13 @@ def stream_classify(
     """Every accepted payment with slot, watermark, late flag and, when not late,
     the stream's predecessor and verdict (fraud_reason, is_fraud)."""
     rows = with_lateness(payments_with_arrival, params.watermark_minutes, slot_minutes)
-    kept, bucket = sequence.split_hot_keys(rows.filter(~F.col("late")), "user_id", F.col("slot"))
-    with_prev = sequence.previous_row(
-        kept,
-        key="user_id",
-        order=("slot", "event_ts", "tx_id"),
-        carry=rules.PREV_CARRY,
-        bucket=bucket,
-    ).select(*rows.columns, "prev_tx_id", "prev_event_ts", "prev_location")
-    classified = rules.classify(with_prev, params)
-    late = rows.filter(F.col("late")).select(
-        *rows.columns,
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("prev_tx_id", "bigint"), ("prev_event_ts", "timestamp"), ("prev_location", "string"),
-            ("fraud_reason", "string"), ("is_fraud", "boolean"),
-        )],
+    split, bucket = sequence.split_hot_keys(rows, "user_id", F.col("slot"))
+    with_prev = sequence.last_marked(
+        split, key="user_id", order=("slot", "event_ts", "tx_id"), mark=~F.col("late"), carry=rules.PREV_CARRY, bucket=bucket, prefix="prev_"
     )
-    return classified.unionByName(late)
+    classified = rules.classify(with_prev, params)
+    outcome = ("prev_tx_id", "prev_event_ts", "prev_location", "fraud_reason", "is_fraud")
+    return classified.select(*rows.columns, *(F.when(~F.col("late"), F.col(c)).alias(c) for c in outcome))
 
 
 def final_state(stream_rows: DataFrame, params: C.RuleParams = C.DEFAULT_RULES) -> DataFrame:
@@ -141,7 +131,7 @@ def late_rows_per_rule_set(
     """
     rows = payments_with_arrival.withColumn("slot", slot_index(F.col("kafka_ts"), slot_minutes))
     marks = slot_watermarks(rows, slot_minutes=slot_minutes)
-    behind = rows.join(marks, "slot", "left").select(
+    behind = rows.join(F.broadcast(marks), "slot", "left").select(
         "user_id", (F.unix_micros("_latest_before") - F.unix_micros("event_ts")).alias("_behind_us")
     )
 

@@ -30,3 +30,8 @@ def test_threshold_reads_parsed_amounts(spark, tables_dir, monkeypatch):
 
 def test_velocity_needs_no_join(spark, tables_dir):
     assert "Join" not in plan(profiles.velocity(screening.parse_payloads(spark, tables_dir)))
+
+
+def test_stream_verdicts_take_one_pass(spark, tables_dir):
+    payments = screening.parse_payloads(spark, tables_dir).withColumn("kafka_ts", screening.F.col("event_ts"))
+    assert "Union" not in plan(stream_model.stream_classify(payments))
