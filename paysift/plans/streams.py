@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from paysift import config as C
 from paysift.functions.timeutil import gap_seconds
-from paysift.operators import backtest, ledger, reports, stream_model
+from paysift.operators import backtest, ledger, reports, rules, stream_model
 from paysift.operators.common import exact_sum
 from paysift.plans.screening import (
     accepted_from,
-    classified_payments,
     parsed_payments_checkpoint,
     screened_records_checkpoint,
 )
@@ -54,18 +53,14 @@ def stream_late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_batch_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments whose stream verdict differs from the batch verdict, or that the stream dropped."""
-    screened = screened_records_checkpoint(spark, tables_dir)
-    streamed = stream_rows(spark, tables_dir, screened=screened).select(
-        "tx_id", "user_id", "event_ts", "kafka_ts", F.col("fraud_reason").alias("stream_reason"),
-        F.col("late").alias("dropped"),
-    )
-    batch = classified_payments(spark, tables_dir, screened=screened).select(
-        "tx_id", F.col("fraud_reason").alias("batch_reason")
+    # The batch verdict goes along with each payment, so the two need not be joined.
+    payments = accepted_from(screened_records_checkpoint(spark, tables_dir), with_kafka_ts=True)
+    batch = rules.classify(rules.with_previous_event(payments)).select(
+        "tx_id", "user_id", "event_ts", "kafka_ts", "amount", "location", F.col("fraud_reason").alias("batch_reason")
     )
-    return (
-        streamed.join(batch, "tx_id")
-        .filter(F.col("dropped") | ~F.col("batch_reason").eqNullSafe(F.col("stream_reason")))
-        .select("tx_id", "user_id", "event_ts", "kafka_ts", "batch_reason", "stream_reason", "dropped")
+    streamed = stream_model.stream_classify(batch)
+    return streamed.filter(F.col("late") | ~F.col("batch_reason").eqNullSafe(F.col("fraud_reason"))).select(
+        "tx_id", "user_id", "event_ts", "kafka_ts", "batch_reason", F.col("fraud_reason").alias("stream_reason"), F.col("late").alias("dropped")
     )
 
 
@@ -80,7 +75,7 @@ def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     screened = screened_records_checkpoint(spark, tables_dir)
     distinct = screened.select(
         "tx_id", stream_model.slot_index(F.col("kafka_ts"), slot_minutes).alias("slot"), "reject_reason"
-    ).dropDuplicates(["tx_id"])
+    )
     per_slot_records = distinct.groupBy("slot").agg(
         F.count(F.lit(1)).alias("records"), F.count("reject_reason").alias("rejected")
     )
