@@ -89,7 +89,12 @@ def train(labelled: DataFrame, seed: int = 42) -> PipelineModel:
             GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=30, seed=seed),
         ]
     )
-    return pipeline.fit(train_rows.withColumn("label", F.col("label").cast("double")))
+    # Fitting reads its rows many times; only what it needs of labelled payments is kept meanwhile.
+    kept = train_rows.select(*FEATURES, F.col("label").cast("double").alias("label")).persist()
+    try:
+        return pipeline.fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

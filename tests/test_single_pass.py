@@ -35,3 +35,12 @@ def test_velocity_needs_no_join(spark, tables_dir):
 def test_stream_verdicts_take_one_pass(spark, tables_dir):
     payments = screening.parse_payloads(spark, tables_dir).withColumn("kafka_ts", screening.F.col("event_ts"))
     assert "Union" not in plan(stream_model.stream_classify(payments))
+
+
+def test_training_rows_are_kept_while_fitting(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(scoring.Pipeline, "fit", lambda self, rows: kept.append(rows.is_cached))
+    # Feature values made up for the test.
+    rows = spark.createDataFrame([(*[1.0] * len(scoring.FEATURES), 1, False)], [*scoring.FEATURES, "label", "held_out"])
+    scoring.train(rows)
+    assert kept == [True]
