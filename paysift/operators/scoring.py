@@ -90,7 +90,9 @@ def train(labelled: DataFrame, seed: int = 42) -> PipelineModel:
         ]
     )
     # Fitting reads its rows many times; only what it needs of labelled payments is kept meanwhile.
-    kept = train_rows.select(*FEATURES, F.col("label").cast("double").alias("label")).persist()
+    # Each of the many steps runs a task per partition, so there are no more of these than cores.
+    kept = train_rows.select(*FEATURES, F.col("label").cast("double").alias("label"))
+    kept = kept.coalesce(kept.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         return pipeline.fit(kept)
     finally:
