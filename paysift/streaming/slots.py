@@ -96,7 +96,7 @@ class SlotScreening:
         earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)  # over slots, one row each
         marks = per_slot.select("slot", "latest", F.greatest(F.max("latest").over(earlier), F.lit(before).cast("long")).alias("earlier"))
         after = max((x for x in (before, per_slot.agg(F.max("latest")).first()[0]) if x is not None), default=None)
-        judged = closing.join(marks.drop("latest"), "slot", "left").withColumn("watermark", _micros_minus(F.col("earlier"), params.watermark_minutes))
+        judged = closing.join(F.broadcast(marks.drop("latest")), "slot", "left").withColumn("watermark", _micros_minus(F.col("earlier"), params.watermark_minutes))
         late = F.coalesce(F.col("event_ts") < F.col("watermark"), F.lit(False))
         on_time = judged.where(~late).drop("event", "earlier", "watermark").withColumn("on_time", F.lit(True))
 
