@@ -85,33 +85,55 @@ def index_entries(found: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     """
     n = len(found)
     missing = n // 5
-    place = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
-    often = frequent[place] == found if len(frequent) else np.zeros(n, bool)
-    rare = found[~often]
+    rare, common = _parted(found, frequent)
     # Similar sets of n and m share 4 (n + m) / 9 shingles or more.
     reach = 9 * (n - len(rare)) // 4 - n
     if len(rare) > missing or 5 * reach < 4 * n:
         return rare[: missing + 1], found[:0], len(rare), reach
-    common, need, entries = found[often], missing + 1 - len(rare), [found[:0]]
-    for band in {(-(-4 * n // 5)).bit_length(), n.bit_length()}:
-        if band <= SMALL_BAND:
-            entries.append(common[:need])
-            continue
-        group = (common % np.uint64((1 << band) // 20)).astype(np.int64)
-        first = np.zeros(len(common), bool)
-        first[np.unique(group, return_index=True)[1]] = True
-        prefix = int(np.searchsorted(np.cumsum(~first), need)) + 1
-        order = np.argsort(group[:prefix], kind="stable")
-        token, group = common[:prefix][order], group[:prefix][order]
-        lag = 1
-        while lag < prefix and (same := group[lag:] == group[:-lag]).any():
-            entries.append(mix(token[:-lag][same] * np.uint64(0x9E3779B97F4A7C15) + mix(token[lag:][same]) + np.uint64(band)))
-            lag += 1
-    return rare, np.unique(np.concatenate(entries)), len(rare), reach
+    bands = {(-(-4 * n // 5)).bit_length(), n.bit_length()}
+    return rare, np.unique(np.concatenate([_combined(common, missing + 1 - len(rare), band) for band in bands])), len(rare), reach
+
+
+def close_entries(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Those entries of frequent shingles that a set needs to meet similar sets of its size or above.
+
+    Of the smaller set of a similar pair at most a ninth is missing from the other one, so a shorter prefix will do.
+    Likewise its first n // 9 + 1 rare shingles are enough.
+    """
+    rare, common = _parted(found, frequent)
+    need = len(found) // 9 + 1 - len(rare)
+    return np.unique(_combined(common, need, len(found).bit_length())) if need > 0 else found[:0]
+
+
+def _parted(found: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rare and the frequent shingles of a set."""
+    place = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
+    often = frequent[place] == found if len(frequent) else np.zeros(len(found), bool)
+    return found[~often], found[often]
+
+
+def _combined(common: np.ndarray, need: int, band: int) -> np.ndarray:
+    """Entries of the frequent shingles in a prefix that has `need` more of them than groups."""
+    if band <= SMALL_BAND:
+        return common[:need]
+    group = (common % np.uint64((1 << band) // 20)).astype(np.int64)
+    first = np.zeros(len(common), bool)
+    first[np.unique(group, return_index=True)[1]] = True
+    prefix = int(np.searchsorted(np.cumsum(~first), need)) + 1
+    order = np.argsort(group[:prefix], kind="stable")
+    token, group = common[:prefix][order], group[:prefix][order]
+    lag, entries = 1, [common[:0]]
+    while lag < prefix and (same := group[lag:] == group[:-lag]).any():
+        entries.append(mix(token[:-lag][same] * np.uint64(0x9E3779B97F4A7C15) + mix(token[lag:][same]) + np.uint64(band)))
+        lag += 1
+    return np.concatenate(entries)
 
 
 def _nodes(documents: DataFrame, frequent: np.ndarray, words: int) -> DataFrame:
-    """Per document: row (unique), doc_id, n, key of its set; and where a task saw the set first, what `index_entries` says and its histogram."""
+    """Per document: row (unique), doc_id, n, key of its set; and where a task saw the set first, what `index_entries` says and its histogram.
+
+    Entries of frequent shingles begin with the `close` ones, see `close_entries`.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,24 +142,27 @@ def _nodes(documents: DataFrame, frequent: np.ndarray, words: int) -> DataFrame:
         number, seen = TaskContext.get().partitionId() << 40, set()
         for batch in batches:
             for block, data, offsets in text_blocks(batch):
-                keys, sizes, indexed, cells = [], [], [], []
+                keys, sizes, indexed, close, cells = [], [], [], [], []
                 for found in shingle_hashes(data, offsets, words):
                     keys.append(_key(found))
                     sizes.append(len(found))
                     new = keys[-1] is not None and keys[-1] not in seen
                     seen.add(keys[-1])
-                    indexed.append(index_entries(found, shared.value) if new else (None,) * 4)
+                    entries, common, rare, reach = index_entries(found, shared.value) if new else (None,) * 4
+                    first = close_entries(found, shared.value) if new and len(common) else found[:0]
+                    indexed.append((entries, np.concatenate([first, np.setdiff1d(common, first)]) if new else None, rare, reach))
+                    close.append(len(first))
                     cells.append(histogram(found) if new else None)
                 rows = np.arange(number, number + block.num_rows)
                 number += block.num_rows
                 entries, common, rare, reach = zip(*indexed, strict=True)
                 lists = [pa.array([None if x is None else x.view(np.int64) for x in each], pa.list_(pa.int64())) for each in (entries, common)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists, pa.array(rare, pa.int64()), pa.array(reach, pa.int64()), pa.array(cells, pa.binary())],
-                    names=["row", "doc_id", "n", "key", "entries", "common", "rare", "reach", "cells"])
+                    [pa.array(rows), block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists, pa.array(rare, pa.int64()), pa.array(reach, pa.int64()), pa.array(close, pa.int64()), pa.array(cells, pa.binary())],
+                    names=["row", "doc_id", "n", "key", "entries", "common", "rare", "reach", "close", "cells"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "row long, doc_id long, n long, key binary, entries array<long>, common array<long>, rare long, reach long, cells binary")
+        describe, "row long, doc_id long, n long, key binary, entries array<long>, common array<long>, rare long, reach long, close long, cells binary")
 
 
 def histogram(found: np.ndarray) -> bytes:
@@ -224,16 +249,18 @@ def near_duplicates(documents: DataFrame, words: int = WORDS) -> DataFrame:
     entry = Window.partitionBy("entry")
     ordered = entry.orderBy("n", "row")
     any_size = F.lit(2**40).alias("reach")  # sets that share a rare shingle may be similar whatever their other ones
-    index = nodes.select(F.explode("entries").alias("entry"), "n", "row", "rare", any_size).union(nodes.select(F.explode("common"), "n", "row", "rare", "reach"))
+    index = nodes.select(F.posexplode("entries").alias("place", "entry"), "n", "row", "rare", any_size, F.expr("n div 9 + 1").alias("close"))
+    index = index.union(nodes.select(F.posexplode("common"), "n", "row", "rare", "reach", "close")).withColumn("close", F.col("place") < F.col("close")).drop("place")
     index = index.select("*", F.lag("row").over(ordered).alias("before"), F.min(F.struct("rare", "n", "row")).over(entry).getField("row").alias("least"), F.lead("row").over(ordered).alias("after"))
     index = stored(index.where("before is not null or after is not null"))
     met = index.select(F.explode(F.array("before", "least")).alias("o"), "row").where("o != row").select(F.least("o", "row").alias("a"), F.greatest("o", "row").alias("b")).distinct()
     met = stored(met)
     links = stored(_links(met, nodes, documents, words))
-    grouped = index.select("entry", "n", "row", "reach").join(linked_groups(links).withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
+    grouped = index.select("entry", "n", "row", "reach", "close").join(linked_groups(links).withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     apart = grouped.select("*", (F.min("component").over(entry) != F.max("component").over(entry)).alias("apart")).where("apart").drop("apart")
-    other = apart.select("entry", F.col("n").alias("m"), F.col("row").alias("other"), F.col("component").alias("theirs"), F.col("reach").alias("their_reach"))
-    rest = apart.join(other, "entry").where("component < theirs and 5 * n >= 4 * m and 5 * m >= 4 * n and m <= reach and n <= their_reach")
+    other = apart.select("entry", F.col("n").alias("m"), F.col("row").alias("other"), F.col("component").alias("theirs"), F.col("reach").alias("their_reach"), F.col("close").alias("theirs_close"))
+    # The smaller set of a pair is met under its close entries, which spares most repeats of a pair; of equal sizes both are.
+    rest = apart.join(other, "entry").where("component < theirs and 5 * n >= 4 * m and 5 * m >= 4 * n and m <= reach and n <= their_reach and (close or n > m) and (theirs_close or m > n)")
     rest = rest.select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct().join(met, ["a", "b"], "left_anti")
     groups = linked_groups(links.union(_links(stored(rest), nodes, documents, words)))
 

@@ -101,6 +101,44 @@ def test_similar_sets_share_an_index_entry_whatever_is_frequent():
                 assert can_meet(x, y, frequent)
 
 
+def close_pair(x: np.ndarray, y: np.ndarray, frequent: np.ndarray) -> int:
+    """Under how many entries the join compares two sets: the smaller one's close entries, of equal sizes those of both."""
+    shared = 0
+    (rare_x, common_x, _, reach_x), (rare_y, common_y, _, reach_y) = (jaccard.index_entries(s, frequent) for s in (x, y))
+    if len(x) <= len(y):
+        rare_x, common_x = rare_x[: len(x) // 9 + 1], np.intersect1d(common_x, jaccard.close_entries(x, frequent))
+    if len(y) <= len(x):
+        rare_y, common_y = rare_y[: len(y) // 9 + 1], np.intersect1d(common_y, jaccard.close_entries(y, frequent))
+    if len(y) <= reach_x and len(x) <= reach_y:
+        shared = len(np.intersect1d(common_x, common_y))
+    return shared + len(np.intersect1d(rare_x, rare_y))
+
+
+def test_similar_sets_share_a_close_entry_whatever_is_frequent():
+    draw = np.random.default_rng(2)
+    for size in (1, 4, 9, 31, 33, 40, 130, 700):
+        for share in (0, 0.5, 0.95, 1):
+            for _ in range(30):
+                both = np.unique(draw.integers(0, 2**63, size, dtype=np.uint64))
+                room = len(both) // 4
+                left, right = draw.choice([(room // 2, room // 2), (0, room), (room // 3, room - room // 3)])  # equal sizes among them
+                x, y = (np.unique(np.concatenate([both, draw.integers(0, 2**63, n, dtype=np.uint64)])) for n in (left, right))
+                every = np.union1d(x, y)
+                frequent = np.sort(draw.choice(every, int(share * len(every)), replace=False))
+                assert close_pair(x, y, frequent) and close_pair(y, x, frequent)
+
+
+def test_much_edited_copies_are_compared_under_few_entries():
+    draw = np.random.default_rng(3)
+    text = np.unique(draw.integers(0, 2**63, 146, dtype=np.uint64))
+
+    def edited(count: int) -> np.ndarray:
+        return np.unique(np.concatenate([draw.permutation(text)[count:], draw.integers(0, 2**63, count, dtype=np.uint64)]))
+
+    met = [close_pair(edited(16), edited(5), text) for _ in range(200)]
+    assert max(met) <= 2
+
+
 def test_linked_groups_follow_chains(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 200), (300, 200), (5, 5)]
     found = dict(map(tuple, linked_groups(spark.createDataFrame(links, "a long, b long")).collect()))
