@@ -137,15 +137,17 @@ def location_switches_by_user(
         prefix="run_",
         include_current=True,
     )
-    run_lengths = runs.groupBy("user_id", "run_tx_id").agg(F.count(F.lit(1)).alias("_len"))
-    longest = run_lengths.groupBy("user_id").agg(F.max("_len").alias("longest_stay"))
-    counts = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.count(F.when(F.col("_switch"), 1)).alias("switches"),
-        F.count(F.when(F.col("_fast"), 1)).alias("fast_switches"),
+    # One pass: what is counted per stay adds up per user.
+    stays = runs.groupBy("user_id", "run_tx_id").agg(
+        F.count(F.lit(1)).alias("_len"),
+        F.count(F.when(F.col("_switch"), 1)).alias("_switches"),
+        F.count(F.when(F.col("_fast"), 1)).alias("_fasts"),
     )
-    return counts.join(longest, "user_id").select(
-        "user_id", "transactions", "switches", "fast_switches", F.col("longest_stay").cast("long")
+    return stays.groupBy("user_id").agg(
+        F.sum("_len").alias("transactions"),
+        F.sum("_switches").alias("switches"),
+        F.sum("_fasts").alias("fast_switches"),
+        F.max("_len").alias("longest_stay"),
     )
 
 

@@ -32,6 +32,11 @@ def test_velocity_needs_no_join(spark, tables_dir):
     assert "Join" not in plan(profiles.velocity(screening.parse_payloads(spark, tables_dir)))
 
 
+def test_stays_take_one_pass(spark, tables_dir):
+    with_previous = screening.payments_with_previous(spark, tables_dir)
+    assert plan(profiles.location_switches_by_user(with_previous)).count("Join") == plan(with_previous).count("Join")
+
+
 def test_stream_verdicts_take_one_pass(spark, tables_dir):
     payments = screening.parse_payloads(spark, tables_dir).withColumn("kafka_ts", screening.F.col("event_ts"))
     assert "Union" not in plan(stream_model.stream_classify(payments))
