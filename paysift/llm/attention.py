@@ -2,8 +2,8 @@
 
 Texts become lower-cased words, and words become subwords of the first merges of a public vocabulary,
 each ending in a mark, so subwords give back the words. The model starts from how often subwords follow each
-other in all training texts. Its weights, trained in numpy on a bounded sample, add what it gathers by
-attending from each subword to those before it within a window. A word that stands in the training texts
+other in all training texts. Its weights add what it gathers by attending from each subword to those before it
+within a window. They start from a bounded sample; then every task trains them on all its texts, and their mean is taken. A word that stands in the training texts
 also has a chance by how often it does. Windows overlap: the first part
 of each is context that the window before has scored, so each token is scored once. Next to it stands
 a base score from word counts over all training texts.
@@ -14,6 +14,7 @@ high one. That makes a proper distribution over all subwords at the cost of two
 
 from __future__ import annotations
 
+import copy
 import json
 import math
 import os
@@ -202,11 +203,14 @@ class Attention:
             total -= np.log(sums[-1])
         return total, chances, sums
 
-    def train(self, windows: np.ndarray, targets: np.ndarray, epochs: int = 3, rate: float = 0.03, batch: int = 64, seed: int = 3) -> None:
-        """Adam on windows of tokens and the tokens after each; negative targets are padding."""
-        draw, p = np.random.default_rng(seed), self.p
-        moment, square, step = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
-        steps = epochs * -(-len(windows) // batch)
+    def train(self, windows: np.ndarray, targets: np.ndarray, epochs: int = 3, rate: float = 0.03, batch: int = 64, seed: int = 3, past: dict | None = None) -> None:
+        """Adam on windows of tokens and the tokens after each; negative targets are padding.
+
+        `past`, at first empty, keeps Adam's averages from call to call; the rate then stays as it is.
+        """
+        draw, p, state = np.random.default_rng(seed), self.p, {} if past is None else past
+        moment, square = (state.setdefault(name, {k: np.zeros_like(v) for k, v in p.items()}) for name in ("moment", "square"))
+        step, steps = state.get("step", 0), epochs * -(-len(windows) // batch)
         for _ in range(epochs):
             order = draw.permutation(len(windows))
             for rows in np.split(order, range(batch, len(order), batch)):
@@ -234,13 +238,16 @@ class Attention:
                 for name, d in (("query", ds @ f["k"] * np.float32(WIDTH**-0.5)), ("key", ds.transpose(0, 2, 1) @ f["q"]), ("value", f["a"].transpose(0, 2, 1) @ dh)):
                     g[name] = flat.T @ d.reshape(-1, WIDTH)
                     dx += d @ p[name].T
-                np.add.at(g["token"], seen, dx)
+                order_seen = np.argsort(seen, axis=None, kind="stable")
+                tokens, first = np.unique(seen.ravel()[order_seen], return_index=True)
+                g["token"][tokens] = np.add.reduceat(dx.reshape(-1, WIDTH)[order_seen], first)
                 step += 1
-                now = rate * (1 - step / (steps + 1))
+                now = rate if past is not None else rate * (1 - step / (steps + 1))
                 for name, gradient in g.items():
                     moment[name] = 0.9 * moment[name] + 0.1 * gradient
                     square[name] = 0.99 * square[name] + 0.01 * gradient**2
                     p[name] -= now * (moment[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+        state["step"] = step
 
     def logs(self, texts: list[np.ndarray]) -> np.ndarray:
         """The natural log probability of every token, text by text."""
@@ -272,6 +279,19 @@ def windows_of(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return line[at + np.arange(-CONTEXT - 1, SCORED - 1)], target, owner
 
 
+def lines_of(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows side by side for training, with every token once: tokens before, and the tokens after each; -1 past a text's end."""
+    length = CONTEXT + SCORED
+    sizes = np.array([len(t) for t in texts])
+    room = -(-sizes // length) * length
+    first = np.cumsum(room) - room
+    at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    target, seen = np.full(room.sum(), -1, np.int64), np.full(room.sum() + 1, SUBWORDS, np.int64)
+    target[at] = seen[at + 1] = np.concatenate(texts)
+    seen[first] = SUBWORDS
+    return seen[:-1].reshape(-1, length), target.reshape(-1, length)
+
+
 def added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key once, with the sum of its counts."""
     order = np.argsort(keys, kind="stable")
@@ -418,15 +438,52 @@ def score(documents: DataFrame, counts: DataFrame, model: Attention, path: str,
     )
 
 
+#: Weights are added up as whole numbers of this size, so that the order of tasks changes nothing.
+GRAIN = 2.0**-24
+
+
+def trained_on_all(documents: DataFrame, model: Attention, path: str, rate: float = 0.004) -> Attention:
+    """Train the model's weights on every subword of all whole texts.
+
+    Each task trains a copy on its texts, a block at a time. The new weights are the copies' mean, each counting by
+    its windows. Null texts count as empty; without documents the model stays as it is.
+    """
+    held = documents.sparkSession.sparkContext.broadcast(model)
+    names = sorted(model.p)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net, pieces, past, count = copy.deepcopy(held.value), subwords(path), {}, 0
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch):
+                seen, target = lines_of(Spelled(data, offsets, pieces).texts())
+                net.train(seen, target, epochs=1, rate=rate, past=past)
+                count += len(seen)
+        if count:
+            weights = np.rint(np.concatenate([net.p[name].ravel() for name in names]).astype(np.float64) / GRAIN).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(weights)), "weight": weights * count, "n": np.full(len(weights), count)})
+
+    sums = documents.select("text").mapInArrow(learn, "place long, weight long, n long").groupBy("place").agg(
+        F.sum(F.col("weight").cast("decimal(38,0)")).alias("weight"), F.sum("n").alias("n")
+    )
+    means = sums.select("place", (F.col("weight").cast("double") / F.col("n") * GRAIN).alias("mean")).toArrow()  # one row for each weight of the model
+    if means.num_rows:
+        new = np.zeros(means.num_rows, np.float32)
+        new[means.column("place").to_numpy()] = means.column("mean").to_numpy()
+        ends = np.cumsum([model.p[name].size for name in names])
+        model.p = {name: part.reshape(model.p[name].shape) for name, part in zip(names, np.split(new, ends[:-1]), strict=True)}
+    return model
+
+
 def fit_documents(documents: DataFrame, counts: DataFrame, path: str, max_rows: int = 3_000, max_chars: int = SAMPLE_CHARS) -> Attention:
-    """Start from the subword pairs of all whole texts (`corpus_counts`), and train weights on a sample.
+    """Start from the subword pairs of all whole texts (`corpus_counts`), and train weights on all of them.
 
-    The sample has at most about `max_rows` whole texts, drawn by a hash of the id, with `max_chars` characters together.
+    So that the tasks' weights can be averaged, they start from the same ones. These come from a sample of at most about
+    `max_rows` whole texts, drawn by a hash of the id, with `max_chars` characters together.
     """
     share = max_rows / max(1, documents.count())
     drawn = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(1e6 * min(1, share)))
     texts = [row["_text"] for row in whole_texts(drawn.select("doc_id", F.col("text").alias("_text")).dropna(), max_chars)]
-    return fit(sorted(texts), path, pairs=pair_table(counts))
+    return trained_on_all(documents, fit(sorted(texts), path, pairs=pair_table(counts)), path)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

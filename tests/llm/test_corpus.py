@@ -269,6 +269,26 @@ def test_language_model_counts_pairs_of_all_whole_texts(spark):
     assert np.allclose(some.high_after, whole.high_after) and np.allclose(some.low_after, whole.low_after)
 
 
+@needs_vocabulary
+def test_language_model_weights_learn_from_texts_outside_the_first_sample(spark):
+    path = f"{FOLDER}/word_bpe_49k.json"
+    # Made-up texts in which a word tells which one follows two words later: pairs alone can't know.
+    rows = documents(spark, [(k, " ".join(["left and up", "right and down"][(k + j) % 2] for j in range(0, 400, 1 + k % 3))) for k in range(300)]).repartition(2)
+    counts = attention.corpus_counts(rows, path)
+    started = attention.fit([], path, pairs=attention.pair_table(counts))
+    trained = attention.fit_documents(rows, counts, path, max_rows=0)
+    before, after = (attention.score(rows, counts, model, path, known=0.01).agg({"score": "avg"}).first()[0] for model in (started, trained))
+    assert after > 0.8 * before
+
+
+def test_training_windows_hold_every_token_once():
+    texts = [np.arange(1, size + 1) for size in (1, 32, 33, 70)]
+    seen, target = attention.lines_of(texts)
+    assert target[target >= 0].tolist() == np.concatenate(texts).tolist()
+    real = (target >= 0) & (target != 1)
+    assert (seen[real] == target[real] - 1).all() and (seen[target == 1] == attention.SUBWORDS).all()
+
+
 def test_classifiers_learn_and_take_odd_rows(spark):
     english, german = ([" ".join(words(k, 80, s)) for k in range(150)] for s in ("the ing and tion wh", "sch ung über ein ßt"))
     net = language.fit([*english[:100], *german[:100]], ["en"] * 100 + ["de"] * 100)
