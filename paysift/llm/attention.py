@@ -36,10 +36,10 @@ SUBWORDS = DIGITS * DIGITS
 CONTEXT, SCORED, WIDTH = 8, 24, 24
 #: Windows that are scored together.
 BATCH = 128
-#: Words whose subwords a process remembers; longer words than LONG bytes are merged each time.
-WORDS, LONG = 200_000, 40
-#: Words that are merged together.
-MERGED = 4_096
+#: Words that are merged together; words of more than LONG bytes are merged alone.
+MERGED, LONG = 4_096, 40
+#: More than the places in a word that is merged with others.
+PLACES = 64
 
 
 class Subwords:
@@ -60,8 +60,7 @@ class Subwords:
         self.ranks = np.full(SUBWORDS * SUBWORDS, np.iinfo(np.int16).max, np.int16)
         pairs = np.array(list(self.merges.rank), np.int64).reshape(-1)
         self.ranks[pairs // self.merges.width * SUBWORDS + pairs % self.merges.width] = list(self.merges.rank.values())
-        self.made = np.array(self.merges.made, np.int64)
-        self.words: dict[bytes, bytes] = {}
+        self.made = np.array(self.merges.made, np.int32)
 
     def _long(self, word: bytes) -> bytes:
         ids: list[int] = []
@@ -72,37 +71,58 @@ class Subwords:
             ids += self.merges.merge(part)
         return np.array(ids, np.uint16).tobytes()
 
-    def _merge(self, words: list[bytes]) -> None:
-        """Remember the subwords of words: in each step every word merges its pair of lowest rank, the leftmost first."""
-        sizes = np.array([len(word) for word in words])
-        ids = np.full((len(words), sizes.max() + 1), self.none, np.int64)
-        ids[np.arange(ids.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(words), np.uint8)
-        ids[np.arange(len(words)), sizes - 1] += 256
-        rows, left = np.arange(len(words)), ids
-        place = np.arange(ids.shape[1] - 1)
-        while len(rows):
-            ranks = self.ranks[left[:, :-1] * SUBWORDS + left[:, 1:]]
-            at = ranks.argmin(1)
-            low = ranks[np.arange(len(at)), at]
-            live = low < len(self.made)
-            rows, left, at, low = rows[live], left[live], at[live], low[live]
-            left[:, :-1] = np.take_along_axis(left, place + (place > at[:, None]), 1)
-            left[:, -1] = self.none
-            left[np.arange(len(at)), at] = self.made[low]
-            ids[rows] = left
-        real = ids != self.none
-        found, ends = ids[real].astype(np.uint16).tobytes(), (2 * np.cumsum(real.sum(1))).tolist()
-        self.words.update(zip(words, (found[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
-
-    def of_words(self, words: list[bytes]) -> list[bytes]:
-        """The subwords of lower-cased words."""
-        if len(self.words) > WORDS:
-            self.words = {}
-        new = sorted((word for word in set(words).difference(self.words) if len(word) <= LONG), key=len)
-        for first in range(0, len(new), MERGED):
-            self._merge(new[first : first + MERGED])
-        known, long = self.words.get, self._long
-        return [known(word) or long(word) for word in words]
+    def _merge(self, ids: np.ndarray) -> np.ndarray:
+        """Merge words: in each step every word merges its pair of lowest rank, the leftmost first.
+
+        A column of `ids` is a word, filled up with `none`. As each step makes all of them one subword shorter, the columns
+        shrink with it.
+        """
+        done, column = np.full_like(ids, self.none), np.arange(ids.shape[1])
+        ranks = self.ranks[ids[:-1] * SUBWORDS + ids[1:]].astype(np.int32) * PLACES
+        while len(column):
+            place = np.arange(len(ranks), dtype=np.int32)[:, None]
+            low = (ranks + place).min(0, initial=len(self.made) * PLACES)
+            live = low < len(self.made) * PLACES
+            if not live.all():
+                done[: len(ids), column[~live]] = ids[:, ~live]
+                column, ids, ranks, low = column[live], ids[:, live], ranks[:, live], low[live]
+                if not len(column):
+                    break
+            rank, at = low // PLACES, low % PLACES
+            new, each = self.made[rank], np.arange(len(at))
+            after = place > at
+            ids, ranks = np.where(after, ids[1:], ids[:-1]), np.where(after[:-1], ranks[1:], ranks[:-1])
+            ids[at, each] = new
+            for left in (at - 1, at):
+                inside = np.flatnonzero((left >= 0) & (left < len(ranks)))
+                left = left[inside]
+                ranks[left, inside] = self.ranks[ids[left, inside] * SUBWORDS + ids[left + 1, inside]].astype(np.int32) * PLACES
+        return done
+
+    def of_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The subwords of lower-cased words, which are spans of `data`, one after another, and each word's number of them."""
+        sizes = ends - starts
+        order = np.argsort(sizes, kind="stable")
+        order, long = np.split(order, [np.searchsorted(sizes[order], LONG, "right")])
+        count, merged = np.zeros(len(sizes), np.int64), []
+        for at in range(0, len(order), MERGED):
+            words = order[at : at + MERGED]
+            place = np.arange(sizes[words[-1]] + 1)[:, None]
+            ids = np.where(place < sizes[words], data[np.minimum(starts[words] + place, len(data) - 1)], np.int32(self.none))
+            ids[sizes[words] - 1, np.arange(len(words))] += 256
+            ids = self._merge(ids).T
+            real = ids != self.none
+            count[words] = real.sum(1)
+            merged.append((words, ids[real]))
+        for word in long.tolist():
+            ids = np.frombuffer(self._long(data[starts[word] : ends[word]].tobytes()), np.uint16)
+            count[word] = len(ids)
+            merged.append((np.array([word]), ids))
+        found, first = np.zeros(count.sum(), np.int64), np.cumsum(count) - count
+        for words, ids in merged:
+            n = count[words]
+            found[np.repeat(first[words] - np.cumsum(n) + n, n) + np.arange(len(ids))] = ids
+        return found, count
 
 
 class Spelled:
@@ -116,14 +136,13 @@ class Spelled:
         lower = LOWER[data]
         starts, ends, first = word_spans(data, offsets, SPACE)
         word, at, place, n = np.unique(SpanHash(lower).of(starts, ends).view(np.int64), return_index=True, return_inverse=True, return_counts=True)
-        text, count = lower.tobytes(), len(offsets) - 1
-        spelled = subwords.of_words([text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+        count = len(offsets) - 1
+        ids, size = subwords.of_words(lower, starts[at], ends[at])
         self.first = first + np.arange(count + 1)
         self.items = np.full(len(place) + count, len(word))
         self.items[np.arange(len(place)) + np.repeat(np.arange(count), np.diff(first))] = place
         self.word, self.n = np.append(word, END_OF_TEXT), np.append(n, count)
-        self.ids = np.append(np.frombuffer(b"".join(spelled), np.uint16), np.uint16(subwords.end)).astype(np.int64)
-        self.size = np.array([*(len(x) // 2 for x in spelled), 1])
+        self.ids, self.size = np.append(ids, subwords.end), np.append(size, 1)
         self.start = np.cumsum(self.size) - self.size
 
     def tokens(self) -> tuple[np.ndarray, np.ndarray]:
@@ -185,11 +204,13 @@ class Attention:
     def count(self, pairs: np.ndarray, weight: float = 4.0) -> None:
         """Start both digits' logits from how often tokens follow each other (`pairs`, see `corpus_counts`), mixed with how often they occur."""
         pairs = pairs.reshape(SUBWORDS + 1, SUBWORDS)
-        alone = pairs.sum(0) + 0.05
-        pairs = (pairs + weight * alone / alone.sum()).reshape(SUBWORDS + 1, DIGITS, DIGITS)
-        high = pairs.sum(2)
-        self.high_after[:] = np.log(high / high.sum(1, keepdims=True))
-        self.low_after[:] = np.log(pairs / high[:, :, None]).reshape(-1, DIGITS)
+        alone = pairs.sum(0, dtype=np.float64) + 0.05
+        low_after = self.low_after.reshape(SUBWORDS + 1, DIGITS, DIGITS)
+        for at in range(0, SUBWORDS + 1, DIGITS):  # a part at a time takes little memory
+            part = (pairs[at : at + DIGITS] + weight * alone / alone.sum()).reshape(-1, DIGITS, DIGITS)
+            high = part.sum(2)
+            self.high_after[at : at + DIGITS] = np.log(high / high.sum(1, keepdims=True))
+            low_after[at : at + DIGITS] = np.log(part / high[:, :, None])
 
     def output(self, h: np.ndarray, before: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """Natural log probability of each target after each state and token; and of both digits, the unscaled chances and their sums."""
@@ -305,20 +326,21 @@ def fit(texts: list[str], path: str, max_windows: int = 30_000, pairs: np.ndarra
 
     `pairs` are the pair counts of all texts, where `texts` are only some of them.
     """
-    pieces, model, encoded, own = subwords(path), Attention(), [], np.zeros((SUBWORDS + 1) * SUBWORDS)
-    for block, data, offsets in text_blocks(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})):
+    pieces, model, windows, own = subwords(path), Attention(), [], None if pairs is not None else np.zeros((SUBWORDS + 1) * SUBWORDS)
+    for _, data, offsets in text_blocks(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})):
         spelled = Spelled(data, offsets, pieces)
-        encoded += spelled.texts()
+        windows.append([part.astype(np.int16) for part in windows_of(spelled.texts())[:2]])
         if pairs is None:
             own += np.bincount(*spelled.pairs(), len(own))
-    if encoded or pairs is not None:
+    if windows or pairs is not None:
         model.count(own if pairs is None else pairs)
-    if encoded:
-        seen, target, _ = windows_of(encoded)
+    if windows:
+        seen, target = map(np.concatenate, zip(*windows, strict=True))
         chosen = np.random.default_rng(1).permutation(len(seen))[:max_windows]
-        full = np.concatenate([seen[chosen, 1 : CONTEXT + 1], target[chosen]], 1)  # context tokens are learned from too
+        seen, target = seen[chosen].astype(np.int64), target[chosen].astype(np.int64)
+        full = np.concatenate([seen[:, 1 : CONTEXT + 1], target], 1)  # context tokens are learned from too
         full[full == SUBWORDS] = -1
-        model.train(seen[chosen], full)
+        model.train(seen, full)
     return model
 
 
@@ -375,12 +397,24 @@ def corpus_counts(documents: DataFrame, path: str) -> DataFrame:
 
 def pair_table(counts: DataFrame) -> np.ndarray:
     """The pair counts among `corpus_counts`. Their number has a fixed bound."""
-    found = counts.where("pair").select("key", "n").toArrow()
-    pairs = np.zeros((SUBWORDS + 1) * SUBWORDS, np.int64)
+    found = counts.where("pair").select(F.col("key").cast("int").alias("key"), F.col("n").cast("float").alias("n")).toArrow()
+    pairs = np.zeros((SUBWORDS + 1) * SUBWORDS, np.float32)
     pairs[found.column("key").to_numpy()] = found.column("n").to_numpy()
     return pairs
 
 
+def frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words of `counts` (word, n), at most HELD. Words of about the same frequency are all in or all out."""
+    size = F.round(10 * F.log2("n"))
+    held, least = 0, math.inf
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # ten rows for each doubling of n
+        held += row["count"]
+        if held > HELD:
+            break
+        least = row["size"]
+    return counts.where(size >= least)
+
+
 def score(documents: DataFrame, counts: DataFrame, model: Attention, path: str, known: float = KNOWN) -> DataFrame:
     """Score whole texts: the columns of `documents` but text, and n_tokens, n_known, train_tokens, base_score, score.
 
@@ -392,8 +426,9 @@ def score(documents: DataFrame, counts: DataFrame, model: Attention, path: str,
     """
     counts = counts.where("not pair").select(F.col("key").alias("word"), "n")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD).toPandas().sort_values("word")
-    held = documents.sparkSession.sparkContext.broadcast((top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), model))
+    top = frequent(counts).toArrow()
+    order = np.argsort(top.column("word").to_numpy())
+    held = documents.sparkSession.sparkContext.broadcast((top.column("word").to_numpy()[order], top.column("n").to_numpy()[order], model))
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     source = documents.drop(*new)
     others = [c for c in source.columns if c != "text"]

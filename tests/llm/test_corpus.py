@@ -281,6 +281,24 @@ def test_language_model_weights_learn_from_texts_outside_the_first_sample(spark)
     assert after > 0.8 * before
 
 
+@needs_vocabulary
+def test_language_model_scores_alike_however_few_words_every_task_holds(spark, monkeypatch):
+    path = f"{FOLDER}/word_bpe_49k.json"
+    counts = spark.createDataFrame([(k, 1 if k < 50 else k) for k in range(100)], "word long, n long")
+    model, all_counts = attention.fit([], path), attention.corpus_counts(documents(spark), path)
+
+    def scores():
+        return [tuple(row)[-5:] for row in attention.score(documents(spark), all_counts, model, path).orderBy("doc_id", "n_tokens", "base_score").collect()]
+
+    every = scores()
+    for most in (0, 7, 60):
+        monkeypatch.setattr(attention, "HELD", most)
+        found = sorted(row.word for row in attention.frequent(counts).collect())
+        assert len(found) <= most and found == list(range(100 - len(found), 100))
+        assert np.allclose(scores(), every)
+    assert len(found) == 50  # words that occur once are all in or all out
+
+
 def test_training_windows_hold_every_token_once():
     texts = [np.arange(1, size + 1) for size in (1, 32, 33, 70)]
     seen, target = attention.lines_of(texts)
